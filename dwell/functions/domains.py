@@ -19,7 +19,7 @@ scrub; it understands any scheme, credentials, queries and fragments.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import contains_whitespace, strip_whitespace
+from .text import STRIP_PATTERN, contains_whitespace, strip_whitespace
 
 MAX_DOMAIN_LENGTH = 255
 
@@ -67,3 +67,22 @@ def scrub_domain(raw: Column) -> Column:
     return F.when(
         (host != "") & host.contains(".") & ~contains_whitespace(host), host
     )
+
+
+# DuckDB forms of the same rules, used by the SQL cross-checks.
+
+def lowered_sql(x: str) -> str:
+    return f"lower(regexp_replace({x}, '{STRIP_PATTERN}', '', 'g'))"
+
+
+def normalize_domain_sql(x: str) -> str:
+    no_scheme = f"regexp_replace({lowered_sql(x)}, '^https?://', '')"
+    host = f"regexp_extract({no_scheme}, '^([^/:]*)', 1)"
+    return f"regexp_replace({host}, '^www\\.', '')"
+
+
+def domain_is_valid_sql(x: str) -> str:
+    return (
+        f"coalesce(contains({lowered_sql(x)}, '.') AND "
+        f"length({normalize_domain_sql(x)}) BETWEEN 1 AND {MAX_DOMAIN_LENGTH}, false)"
+    )

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.calendar import utc_date
-from ..functions.domains import domain_is_valid, normalize_domain, scrub_domain
+from ..functions.domains import (
+    domain_is_valid,
+    domain_is_valid_sql,
+    normalize_domain,
+    normalize_domain_sql,
+    scrub_domain,
+)
 
 EVENT_TYPES = ("active", "inactive")
 
@@ -118,3 +124,38 @@ def normalize_event_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     invalid = base.where(~F.col("valid")).select("id", F.col("domain").alias("raw"))
     return normalised, invalid
+
+
+# SQL cross-check (DuckDB, tables registered as views under their names):
+# the distinct clean events every time-based query starts from.
+CLEAN_EVENTS_SQL = f"""
+SELECT DISTINCT id, user_id, {normalize_domain_sql('domain')} AS domain, event_type,
+       epoch_us("timestamp") AS ts
+FROM attention_events
+WHERE id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
+  AND event_type IN ('active', 'inactive') AND {domain_is_valid_sql('domain')}
+"""
+
+NORMALIZE_DOMAINS_SQL = f"""
+SELECT id, raw,
+       CASE WHEN {domain_is_valid_sql('raw')} THEN {normalize_domain_sql('raw')} END AS domain,
+       {domain_is_valid_sql('raw')} AS valid
+FROM (SELECT DISTINCT id, domain AS raw FROM attention_events)
+"""
+
+DOMAIN_VARIANTS_SQL = f"""
+SELECT raw,
+       CASE WHEN {domain_is_valid_sql('raw')} THEN {normalize_domain_sql('raw')} END AS domain,
+       count(DISTINCT id) AS events, count(DISTINCT user_id) AS users,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM (SELECT domain AS raw, id, user_id, "timestamp" FROM attention_events)
+GROUP BY raw
+"""
+
+RESENT_EVENTS_SQL = """
+SELECT user_id, event_type, "timestamp", domain, count(*) AS copies, min(id) AS first_id,
+       list(id ORDER BY id) AS ids
+FROM (SELECT DISTINCT user_id, event_type, "timestamp", domain, id FROM attention_events)
+GROUP BY user_id, event_type, "timestamp", domain
+HAVING count(*) >= 2
+"""

@@ -39,3 +39,13 @@ def daily_domain_summary(events: DataFrame, max_visit_seconds: int | None = None
     """Daily domain summary of a raw stored event log."""
     visits = visits_of_log(events, max_visit_seconds, bucket_seconds)
     return summarize_slices(split_by_day(visits))
+
+
+def _summary_sql() -> str:
+    from .visits import summary_cte
+
+    return f"WITH {summary_cte()}\nSELECT user_id, domain, date, total_seconds, active_count FROM summary"
+
+
+# SQL cross-check (DuckDB): the daily domain summary of attention_events.
+DAILY_DOMAIN_SUMMARY_SQL = _summary_sql()

@@ -214,3 +214,70 @@ def split_by_day(visits: DataFrame) -> DataFrame:
         F.coalesce(F.unix_micros(slice_end) - F.unix_micros(slice_start), F.lit(0)).alias("micros"),
         (F.col("day") == start_day).alias("starts_visit"),
     )
+
+
+# SQL cross-check (DuckDB).  A different formulation from the plan above:
+# each active event looks up the earliest later event that ends it.
+# Times are epoch microseconds until the final projection.
+def _visits_cte() -> str:
+    from .event_log import CLEAN_EVENTS_SQL
+
+    return f"""
+ev AS ({CLEAN_EVENTS_SQL}),
+visits AS (
+  SELECT a.user_id, a.id AS visit_id, a.domain, a.ts AS start_us, nx.ts AS end_us,
+         CASE WHEN nx.event_type IS NULL THEN 'open'
+              WHEN nx.event_type = 'active' THEN 'switch' ELSE 'inactive' END AS end_reason
+  FROM ev a
+  LEFT JOIN LATERAL (
+    SELECT e.ts, e.event_type FROM ev e
+    WHERE e.user_id = a.user_id
+      AND (e.ts > a.ts OR (e.ts = a.ts AND e.id > a.id))
+      AND (e.event_type = 'active' OR e.domain = a.domain)
+    ORDER BY e.ts, e.id LIMIT 1
+  ) nx ON TRUE
+  WHERE a.event_type = 'active'
+)"""
+
+
+def _slices_cte() -> str:
+    day = MICROS_PER_DAY
+    return f"""
+days AS (
+  SELECT *, CAST(floor(start_us / {day}.0) AS BIGINT) AS first_day,
+         CASE WHEN end_us > start_us THEN CAST(floor((end_us - 1) / {day}.0) AS BIGINT)
+              ELSE CAST(floor(start_us / {day}.0) AS BIGINT) END AS last_day
+  FROM visits
+),
+slices AS (
+  SELECT visit_id, user_id, domain, day, day = first_day AS starts_visit,
+         greatest(start_us, day * {day}) AS slice_start_us,
+         CASE WHEN end_us IS NOT NULL THEN least(end_us, (day + 1) * {day}) END AS slice_end_us
+  FROM (SELECT *, unnest(generate_series(first_day, last_day)) AS day FROM days)
+)"""
+
+
+VISITS_SQL = f"""
+WITH {_visits_cte()}
+SELECT user_id, visit_id, domain, make_timestamp(start_us) AS start, make_timestamp(end_us) AS "end", end_reason
+FROM visits
+"""
+
+SPLIT_BY_DAY_SQL = f"""
+WITH {_visits_cte()}, {_slices_cte()}
+SELECT visit_id, user_id, domain, DATE '1970-01-01' + CAST(day AS INTEGER) AS date,
+       make_timestamp(slice_start_us) AS slice_start, make_timestamp(slice_end_us) AS slice_end,
+       coalesce(slice_end_us - slice_start_us, 0) AS micros
+FROM slices
+"""
+
+
+def summary_cte() -> str:
+    """``summary`` CTE: the daily domain summary of ``attention_events`` in DuckDB."""
+    return f"""{_visits_cte()}, {_slices_cte()},
+summary AS (
+  SELECT user_id, domain, DATE '1970-01-01' + CAST(day AS INTEGER) AS date,
+         CAST(floor(sum(coalesce(slice_end_us - slice_start_us, 0)) / 1000000) AS BIGINT) AS total_seconds,
+         count(*) FILTER (WHERE starts_visit) AS active_count
+  FROM slices GROUP BY user_id, domain, day
+)"""

@@ -77,3 +77,42 @@ def suggestions(profile: DataFrame, thresholds: SuggestionThresholds = Suggestio
     ]
     fired = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     return profile.select("user_id", "week_start", "domain", F.explode(fired).alias("rule"))
+
+
+def _profile_cte(weeks: int = DEFAULT_WEEKS) -> str:
+    from .visits import summary_cte
+
+    return f"""{summary_cte()},
+per_week AS (
+  SELECT user_id, domain, CAST(date_trunc('week', date) AS DATE) AS week_start,
+         sum(total_seconds) AS seconds, sum(active_count) AS visits
+  FROM summary GROUP BY ALL
+),
+indexed AS (
+  SELECT *, CAST((week_start - min(week_start) OVER (PARTITION BY user_id)) / 7 AS INTEGER) AS week_index,
+         sum(seconds) OVER (PARTITION BY user_id, week_start) AS user_week_seconds
+  FROM per_week
+),
+profile AS (
+  SELECT p.user_id, p.domain, p.week_start, p.seconds, p.visits, p.user_week_seconds, p.week_index,
+         CASE WHEN p.week_index > 0 THEN CAST(floor(coalesce(
+           (SELECT sum(q.seconds) FROM per_week q
+             WHERE q.user_id = p.user_id AND q.domain = p.domain
+               AND q.week_start >= p.week_start - INTERVAL {int(weeks) * 7} DAY
+               AND q.week_start < p.week_start), 0) / least({int(weeks)}, p.week_index)) AS BIGINT) END AS baseline
+  FROM indexed p
+)"""
+
+
+# SQL cross-checks (DuckDB) with the default parameters.
+HABIT_PROFILE_SQL = f"WITH {_profile_cte()}\nSELECT * FROM profile"
+
+SUGGESTIONS_SQL = f"""WITH {_profile_cte()}
+SELECT user_id, week_start, domain, 'dominant_domain' AS rule FROM profile
+ WHERE seconds >= 3600 AND 2 * seconds >= user_week_seconds
+UNION ALL
+SELECT user_id, week_start, domain, 'frequent_checking' FROM profile
+ WHERE visits >= 20 AND seconds < 60 * visits
+UNION ALL
+SELECT user_id, week_start, domain, 'rising_usage' FROM profile
+ WHERE baseline IS NOT NULL AND seconds >= 1.5 * baseline AND seconds - baseline >= 1800"""

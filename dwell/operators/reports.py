@@ -185,7 +185,11 @@ def domain_daily_popularity(summary: DataFrame) -> DataFrame:
 
 def uncategorized_domains(summary: DataFrame, mapping: DataFrame, categories: DataFrame) -> DataFrame:
     """Domains without a category, ranked by total time across all users."""
-    per_domain = summary.groupBy("domain").agg(
+    per_user = summary.groupBy("domain", "user_id").agg(
+        F.sum("total_seconds").alias("total_seconds"),
+        F.sum("active_count").alias("active_count"),
+    )
+    per_domain = per_user.groupBy("domain").agg(
         F.sum("total_seconds").alias("total_seconds"),
         F.sum("active_count").alias("active_count"),
         F.count(F.lit(1)).alias("users"),
@@ -238,3 +242,119 @@ def user_activity_summary(events: DataFrame, summary: DataFrame, users: DataFram
         F.coalesce(F.col("active_days"), F.lit(0)).cast("long").alias("active_days"),
         F.coalesce(F.col("total_seconds"), F.lit(0)).cast("long").alias("total_seconds"),
     )
+
+
+# SQL cross-checks (DuckDB).  Each starts from the ``summary`` CTE, the daily
+# domain summary of attention_events computed in DuckDB.
+def _with_summary(select: str, extra: str = "") -> str:
+    from .visits import summary_cte
+
+    return f"WITH {summary_cte()}{extra}\n{select}"
+
+
+_CATEGORY_CTE = """,
+lookup AS (
+  SELECT m.domain, c.name AS category
+  FROM domain_category_mapping m JOIN domain_categories c ON m.category_id = c.id
+),
+categorized AS (
+  SELECT s.*, coalesce(l.category, 'uncategorized') AS category
+  FROM summary s LEFT JOIN lookup l ON s.domain = l.domain
+)"""
+
+_WEEK = "CAST(date_trunc('week', date) AS DATE)"
+
+CATEGORIZE_EVENTS_SQL = _with_summary(
+    "SELECT user_id, domain, date, total_seconds, active_count, category FROM categorized", _CATEGORY_CTE
+)
+
+EXCLUDE_DELETED_USERS_SQL = _with_summary(
+    "SELECT user_id, domain, date, total_seconds, active_count FROM summary s "
+    "WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.id = s.user_id AND u.deleted_at IS NOT NULL)"
+)
+
+DOMAIN_TOTALS_SQL = _with_summary(
+    "SELECT user_id, domain, sum(total_seconds) AS total_seconds, sum(active_count) AS active_count, "
+    "min(date) AS first_date, max(date) AS last_date FROM summary GROUP BY user_id, domain"
+)
+
+DAILY_REPORT_SQL = _with_summary(
+    "SELECT user_id, date, sum(total_seconds) AS total_seconds, sum(active_count) AS active_count, "
+    "count(*) AS domains FROM summary GROUP BY user_id, date"
+)
+
+WEEKLY_REPORT_SQL = _with_summary(
+    f"SELECT user_id, {_WEEK} AS week_start, sum(total_seconds) AS total_seconds, "
+    "sum(active_count) AS active_count, count(DISTINCT domain) AS domains, count(DISTINCT date) AS days "
+    "FROM summary GROUP BY ALL"
+)
+
+CATEGORY_REPORT_DAILY_SQL = _with_summary(
+    "SELECT user_id, category, date, sum(total_seconds) AS total_seconds, sum(active_count) AS active_count, "
+    "count(*) AS domains FROM categorized GROUP BY user_id, category, date",
+    _CATEGORY_CTE,
+)
+
+CATEGORY_REPORT_WEEKLY_SQL = _with_summary(
+    f"SELECT user_id, category, {_WEEK} AS week_start, sum(total_seconds) AS total_seconds, "
+    "sum(active_count) AS active_count, count(DISTINCT domain) AS domains FROM categorized GROUP BY ALL",
+    _CATEGORY_CTE,
+)
+
+TOP_DOMAINS_DAILY_SQL = _with_summary(
+    "SELECT user_id, date, rank, domain, total_seconds, share FROM ("
+    " SELECT user_id, date, domain, total_seconds,"
+    "  CAST(row_number() OVER (PARTITION BY user_id, date ORDER BY total_seconds DESC, domain) AS INTEGER) AS rank,"
+    "  total_seconds / nullif(sum(total_seconds) OVER (PARTITION BY user_id, date), 0) AS share"
+    " FROM summary) WHERE rank <= 5"
+)
+
+TOP_DOMAINS_WEEKLY_SQL = _with_summary(
+    "SELECT user_id, week_start, rank, domain, total_seconds, share FROM ("
+    " SELECT user_id, week_start, domain, seconds AS total_seconds,"
+    "  CAST(row_number() OVER (PARTITION BY user_id, week_start ORDER BY seconds DESC, domain) AS INTEGER) AS rank,"
+    "  seconds / nullif(sum(seconds) OVER (PARTITION BY user_id, week_start), 0) AS share"
+    f" FROM (SELECT user_id, {_WEEK} AS week_start, domain, sum(total_seconds) AS seconds"
+    "       FROM summary GROUP BY ALL)) WHERE rank <= 5"
+)
+
+DAILY_ACTIVE_USERS_SQL = _with_summary(
+    "SELECT date, count(DISTINCT user_id) AS users, sum(total_seconds) AS total_seconds, "
+    "sum(active_count) AS active_count FROM summary GROUP BY date"
+)
+
+WEEKLY_ACTIVE_USERS_SQL = _with_summary(
+    f"SELECT {_WEEK} AS week_start, count(DISTINCT user_id) AS users, sum(total_seconds) AS total_seconds, "
+    "sum(active_count) AS active_count FROM summary GROUP BY ALL"
+)
+
+DOMAIN_DAILY_POPULARITY_SQL = _with_summary(
+    "SELECT domain, date, count(DISTINCT user_id) AS users, sum(total_seconds) AS total_seconds, "
+    "sum(active_count) AS active_count FROM summary GROUP BY domain, date"
+)
+
+UNCATEGORIZED_DOMAINS_SQL = _with_summary(
+    "SELECT domain, total_seconds, active_count, users,"
+    " CAST(row_number() OVER (ORDER BY total_seconds DESC, domain) AS INTEGER) AS rank FROM ("
+    "  SELECT domain, sum(total_seconds) AS total_seconds, sum(active_count) AS active_count,"
+    "         count(DISTINCT user_id) AS users"
+    "  FROM categorized WHERE category = 'uncategorized' GROUP BY domain)",
+    _CATEGORY_CTE,
+)
+
+USER_ACTIVITY_SUMMARY_SQL = _with_summary(
+    """SELECT ids.user_id,
+       u.id IS NOT NULL AS in_users,
+       coalesce(u.email IS NOT NULL, false) AS registered,
+       coalesce(u.deleted_at IS NOT NULL, false) AS deleted,
+       coalesce(e.events, 0) AS events, e.first_event, e.last_event,
+       coalesce(s.active_days, 0) AS active_days, coalesce(s.total_seconds, 0) AS total_seconds
+FROM (SELECT id AS user_id FROM users WHERE id IS NOT NULL
+      UNION SELECT user_id FROM attention_events WHERE user_id IS NOT NULL) ids
+LEFT JOIN users u ON u.id = ids.user_id
+LEFT JOIN (SELECT user_id, count(DISTINCT id) AS events, min("timestamp") AS first_event,
+                  max("timestamp") AS last_event FROM attention_events GROUP BY user_id) e
+       ON e.user_id = ids.user_id
+LEFT JOIN (SELECT user_id, count(DISTINCT date) AS active_days, sum(total_seconds) AS total_seconds
+           FROM summary GROUP BY user_id) s ON s.user_id = ids.user_id"""
+)

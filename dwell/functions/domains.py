@@ -29,11 +29,30 @@ def lowered(raw: Column) -> Column:
     return F.lower(strip_whitespace(raw))
 
 
+def _drop_prefix(text: Column, prefix: str) -> Column:
+    return F.when(text.startswith(prefix), F.substring(text, len(prefix) + 1, 1 << 30)).otherwise(text)
+
+
+def normalize_lowered(low: Column) -> Column:
+    """N from the already stripped and lower-cased text.
+
+    Plain string functions only: prefix tests, ``substring_index`` cuts.
+    """
+    no_scheme = F.when(low.startswith("http://"), F.substring(low, 8, 1 << 30)).when(
+        low.startswith("https://"), F.substring(low, 9, 1 << 30)
+    ).otherwise(low)
+    host = F.substring_index(F.substring_index(no_scheme, "/", 1), ":", 1)
+    return _drop_prefix(host, "www.")
+
+
 def normalize_domain(raw: Column) -> Column:
     """N(raw) without the validity test; see :func:`domain_is_valid`."""
-    no_scheme = F.regexp_replace(lowered(raw), r"^https?://", "")
-    host = F.regexp_extract(no_scheme, r"^([^/:]*)", 1)
-    return F.regexp_replace(host, r"^www\.", "")
+    return normalize_lowered(lowered(raw))
+
+
+def is_valid_lowered(low: Column, normalized: Column) -> Column:
+    ok = low.contains(".") & F.length(normalized).between(1, MAX_DOMAIN_LENGTH)
+    return F.coalesce(ok, F.lit(False))
 
 
 def domain_is_valid(raw: Column) -> Column:
@@ -41,9 +60,8 @@ def domain_is_valid(raw: Column) -> Column:
 
     NULL input gives false, never NULL.
     """
-    n = normalize_domain(raw)
-    ok = F.lower(strip_whitespace(raw)).contains(".") & F.length(n).between(1, MAX_DOMAIN_LENGTH)
-    return F.coalesce(ok, F.lit(False))
+    low = lowered(raw)
+    return is_valid_lowered(low, normalize_lowered(low))
 
 
 def valid_domain(raw: Column) -> Column:
@@ -63,7 +81,7 @@ def scrub_domain(raw: Column) -> Column:
     no_scheme = F.regexp_replace(text, r"^[a-z0-9+.\-]+://", "")
     no_credentials = F.regexp_replace(no_scheme, r"^[^/?#]*@", "")
     host = F.regexp_extract(no_credentials, r"^([^/?#:]*)", 1)
-    host = F.regexp_replace(host, r"^www\.", "")
+    host = _drop_prefix(host, "www.")
     return F.when(
         (host != "") & host.contains(".") & ~contains_whitespace(host), host
     )

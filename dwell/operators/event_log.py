@@ -16,8 +16,11 @@ from ..functions.calendar import utc_date
 from ..functions.domains import (
     domain_is_valid,
     domain_is_valid_sql,
+    is_valid_lowered,
+    lowered,
     normalize_domain,
     normalize_domain_sql,
+    normalize_lowered,
     scrub_domain,
 )
 
@@ -26,19 +29,41 @@ EVENT_TYPES = ("active", "inactive")
 EVENT_COLUMNS = ("id", "user_id", "domain", "event_type", "timestamp")
 
 
+def with_normalized_domain(events: DataFrame, column: str = "domain") -> DataFrame:
+    """Replace ``column`` by N(column) and add ``domain_valid``.
+
+    The lowered text and N are each computed once per row: the
+    projections are kept apart so the optimizer does not inline them
+    into every place they are used.
+    """
+    others = [c for c in events.columns if c != column]
+    low = events.select(*others, lowered(F.col(column)).alias("_low"))
+    normalized = low.select(*others, "_low", normalize_lowered(F.col("_low")).alias(column))
+    return normalized.select(
+        *others, column, is_valid_lowered(F.col("_low"), F.col(column)).alias("domain_valid")
+    )
+
+
+def candidate_events(events: DataFrame) -> DataFrame:
+    """Events with a known type, N(domain) and a ``domain_valid`` flag.
+
+    Rows with an invalid domain are still present.  Consumers that shuffle
+    anyway drop them after the shuffle (``build_visits`` does), because a
+    filter placed here would be pushed below the projection and evaluate
+    the domain rules once per reference instead of once per row.
+    """
+    typed = events.select(*EVENT_COLUMNS).where(
+        F.col("id").isNotNull()
+        & F.col("user_id").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("event_type").isin(*EVENT_TYPES)
+    )
+    return with_normalized_domain(typed)
+
+
 def clean_events(events: DataFrame) -> DataFrame:
     """Events fit for visit building: known type, valid domain, N(domain)."""
-    return (
-        events.select(*EVENT_COLUMNS)
-        .where(
-            F.col("id").isNotNull()
-            & F.col("user_id").isNotNull()
-            & F.col("timestamp").isNotNull()
-            & F.col("event_type").isin(*EVENT_TYPES)
-            & domain_is_valid(F.col("domain"))
-        )
-        .withColumn("domain", normalize_domain(F.col("domain")))
-    )
+    return candidate_events(events).where("domain_valid").drop("domain_valid")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import seconds_floor
-from .event_log import clean_events
+from .event_log import candidate_events
 from .visits import DEFAULT_BUCKET_SECONDS, build_visits, cap_visits, split_by_day
 
 SUMMARY_KEY = ("user_id", "domain", "date")
@@ -28,7 +28,7 @@ def summarize_slices(slices: DataFrame) -> DataFrame:
 def visits_of_log(events: DataFrame, max_visit_seconds: int | None = None,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Visits of a raw stored event log (cleaning and normalisation included)."""
-    visits = build_visits(clean_events(events), bucket_seconds=bucket_seconds)
+    visits = build_visits(candidate_events(events), bucket_seconds=bucket_seconds)
     if max_visit_seconds is not None:
         visits = cap_visits(visits, max_visit_seconds)
     return visits

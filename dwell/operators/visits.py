@@ -53,15 +53,19 @@ SLICE_COLUMNS = ("visit_id", "user_id", "domain", "date", "slice_start", "slice_
 def build_visits(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Visits of clean events (see ``event_log.clean_events``).
 
-    Input columns: ``id, user_id, domain, event_type, timestamp``; rows
-    sharing an id must be identical copies.  Output: ``VISIT_COLUMNS``.
+    Input columns: ``id, user_id, domain, event_type, timestamp`` and
+    optionally ``domain_valid``: rows where it is false are ignored (see
+    ``event_log.candidate_events``).  Rows sharing an id must be identical
+    copies.  Output: ``VISIT_COLUMNS``.
     """
     bucket_micros = int(bucket_seconds) * MICROS_PER_SECOND
-    is_active = F.col("event_type") == "active"
+    valid = F.col("domain_valid") if "domain_valid" in events.columns else F.lit(True)
     ev = events.select(
         "id", "user_id", "domain", "event_type", "timestamp",
         floor_div(F.unix_micros("timestamp"), bucket_micros).alias("bucket"),
+        valid.alias("domain_valid"),
     )
+    is_active = (F.col("event_type") == "active") & F.col("domain_valid")
 
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("timestamp", "id")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,7 +75,8 @@ def build_visits(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
         F.last(F.when(is_active, F.col("domain")), ignorenulls=True).over(running).alias("carried"),
     )
     kept = marked.where(
-        ~F.col("copy")
+        F.col("domain_valid")
+        & ~F.col("copy")
         & (is_active | F.col("carried").isNull() | (F.col("domain") == F.col("carried")))
     )
     led = kept.select(

@@ -1,6 +1,6 @@
 """Domain rules: the normalisation applied on upload and the privacy scrub.
 
-``normalize_domain`` (N) follows the upload validator step by step:
+``valid_domain`` (N) follows the upload validator step by step:
 
 1. strip surrounding white space and lower-case;
 2. the lowered text must contain a dot (tested before anything is cut);
@@ -33,26 +33,44 @@ def _drop_prefix(text: Column, prefix: str) -> Column:
     return F.when(text.startswith(prefix), F.substring(text, len(prefix) + 1, 1 << 30)).otherwise(text)
 
 
-def normalize_lowered(low: Column) -> Column:
-    """N from the already stripped and lower-cased text.
+def valid_domain(raw: Column) -> Column:
+    """N(raw) when the value is valid, else NULL (step by step).
 
-    Plain string functions only: prefix tests, ``substring_index`` cuts.
+    Prefix tests and ``substring_index`` cuts on the lowered text.  The
+    lowered text is referenced several times; inside one projection
+    Spark's code generation computes it once, so this is the fastest
+    form wherever the result is projected.
     """
-    no_scheme = F.when(low.startswith("http://"), F.substring(low, 8, 1 << 30)).when(
-        low.startswith("https://"), F.substring(low, 9, 1 << 30)
-    ).otherwise(low)
-    host = F.substring_index(F.substring_index(no_scheme, "/", 1), ":", 1)
-    return _drop_prefix(host, "www.")
+    low = lowered(raw)
+    no_scheme = (
+        F.when(low.startswith("http://"), F.substring(low, 8, 1 << 30))
+        .when(low.startswith("https://"), F.substring(low, 9, 1 << 30))
+        .otherwise(low)
+    )
+    host = _drop_prefix(F.substring_index(F.substring_index(no_scheme, "/", 1), ":", 1), "www.")
+    return F.when(low.contains(".") & F.length(host).between(1, MAX_DOMAIN_LENGTH), host)
 
 
-def normalize_domain(raw: Column) -> Column:
-    """N(raw) without the validity test; see :func:`domain_is_valid`."""
-    return normalize_lowered(lowered(raw))
+# Steps 2 to 6 as one anchored pattern over the lowered text.  The
+# lookahead is the dot test; the possessive ``?+`` groups remove at most
+# one scheme and one ``www.`` and never give them back; the capture is N,
+# which must be 1 to 255 characters and run up to the first ``/`` or
+# ``:`` (or the end).  Text that breaks a rule does not match, and
+# ``regexp_extract`` then returns ''.
+DOMAIN_PATTERN = (
+    r"^(?=[\s\S]*\.)(?:https?://)?+(?:www\.)?+"
+    rf"([^/:]{{1,{MAX_DOMAIN_LENGTH}}})(?:[/:]|\z)"
+)
 
 
-def is_valid_lowered(low: Column, normalized: Column) -> Column:
-    ok = low.contains(".") & F.length(normalized).between(1, MAX_DOMAIN_LENGTH)
-    return F.coalesce(ok, F.lit(False))
+def valid_domain_by_pattern(raw: Column) -> Column:
+    """N(raw) when valid, else NULL, with a single regular expression.
+
+    Same result as :func:`valid_domain`.  Use it where expressions are
+    not shared: in filters (the optimizer copies a projected expression
+    into a pushed-down predicate) and in lambdas of ``transform``.
+    """
+    return F.nullif(F.regexp_extract(lowered(raw), DOMAIN_PATTERN, 1), F.lit(""))
 
 
 def domain_is_valid(raw: Column) -> Column:
@@ -60,13 +78,7 @@ def domain_is_valid(raw: Column) -> Column:
 
     NULL input gives false, never NULL.
     """
-    low = lowered(raw)
-    return is_valid_lowered(low, normalize_lowered(low))
-
-
-def valid_domain(raw: Column) -> Column:
-    """N(raw) when the value is valid, else NULL."""
-    return F.when(domain_is_valid(raw), normalize_domain(raw))
+    return valid_domain_by_pattern(raw).isNotNull()
 
 
 def scrub_domain(raw: Column) -> Column:

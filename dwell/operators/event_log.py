@@ -14,14 +14,11 @@ from pyspark.sql import Window
 
 from ..functions.calendar import utc_date
 from ..functions.domains import (
-    domain_is_valid,
     domain_is_valid_sql,
-    is_valid_lowered,
-    lowered,
-    normalize_domain,
     normalize_domain_sql,
-    normalize_lowered,
     scrub_domain,
+    valid_domain,
+    valid_domain_by_pattern,
 )
 
 EVENT_TYPES = ("active", "inactive")
@@ -30,18 +27,10 @@ EVENT_COLUMNS = ("id", "user_id", "domain", "event_type", "timestamp")
 
 
 def with_normalized_domain(events: DataFrame, column: str = "domain") -> DataFrame:
-    """Replace ``column`` by N(column) and add ``domain_valid``.
-
-    The lowered text and N are each computed once per row: the
-    projections are kept apart so the optimizer does not inline them
-    into every place they are used.
-    """
+    """Replace ``column`` by N(column), NULL when invalid, and add ``domain_valid``."""
     others = [c for c in events.columns if c != column]
-    low = events.select(*others, lowered(F.col(column)).alias("_low"))
-    normalized = low.select(*others, "_low", normalize_lowered(F.col("_low")).alias(column))
-    return normalized.select(
-        *others, column, is_valid_lowered(F.col("_low"), F.col(column)).alias("domain_valid")
-    )
+    normalized = events.select(*others, valid_domain(F.col(column)).alias(column))
+    return normalized.select(*others, column, F.col(column).isNotNull().alias("domain_valid"))
 
 
 def candidate_events(events: DataFrame) -> DataFrame:
@@ -76,9 +65,8 @@ def normalize_domains(events: DataFrame) -> DataFrame:
     return distinct_events(events.select("id", "domain")).select(
         "id",
         F.col("domain").alias("raw"),
-        F.when(domain_is_valid(F.col("domain")), normalize_domain(F.col("domain"))).alias("domain"),
-        domain_is_valid(F.col("domain")).alias("valid"),
-    )
+        valid_domain(F.col("domain")).alias("domain"),
+    ).withColumn("valid", F.col("domain").isNotNull())
 
 
 def scrub_to_domains(events: DataFrame) -> DataFrame:
@@ -105,7 +93,7 @@ def domain_variants(events: DataFrame) -> DataFrame:
         )
         .select(
             "raw",
-            F.when(domain_is_valid(F.col("raw")), normalize_domain(F.col("raw"))).alias("domain"),
+            valid_domain(F.col("raw")).alias("domain"),
             "events",
             "users",
             "first_seen",
@@ -136,18 +124,20 @@ def normalize_event_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     domain, with ``event_date`` as its UTC date; and the ids and raw
     values of the rows set aside.
     """
+    # The one-pattern form: the validity filter below is pushed under the
+    # projection and evaluates the rule a second time.
     base = distinct_events(events.select(*EVENT_COLUMNS)).withColumn(
-        "valid", domain_is_valid(F.col("domain"))
+        "normalized", valid_domain_by_pattern(F.col("domain"))
     )
-    normalised = base.where("valid").select(
+    normalised = base.where(F.col("normalized").isNotNull()).select(
         "id",
         "user_id",
-        normalize_domain(F.col("domain")).alias("domain"),
+        F.col("normalized").alias("domain"),
         "event_type",
         "timestamp",
         utc_date(F.col("timestamp")).alias("event_date"),
     )
-    invalid = base.where(~F.col("valid")).select("id", F.col("domain").alias("raw"))
+    invalid = base.where(F.col("normalized").isNull()).select("id", F.col("domain").alias("raw"))
     return normalised, invalid
 
 

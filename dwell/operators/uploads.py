@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.batches import MAX_EVENTS_PER_BATCH, decode_events
 from ..functions.calendar import MICROS_PER_SECOND, floor_div, utc_date
-from ..functions.domains import MAX_DOMAIN_LENGTH, domain_is_valid, normalize_domain
+from ..functions.domains import MAX_DOMAIN_LENGTH, domain_is_valid, valid_domain
 from ..functions.identity import DEFAULT_ANONYMOUS_SALT, anonymous_user_id, canonical_user_id, header_is_uuid4
 from ..functions.timestamps import parse_event_time
 from .event_log import EVENT_TYPES
@@ -71,7 +71,7 @@ def domain_length_ok(e: Column) -> Column:
 
 
 def domain_format_ok(e: Column) -> Column:
-    return F.coalesce(domain_is_valid(domain_text(e)), F.lit(False))
+    return domain_is_valid(domain_text(e))
 
 
 def timestamp_present(e: Column) -> Column:
@@ -155,17 +155,25 @@ def validated_batches(batches: DataFrame, salt: str = DEFAULT_ANONYMOUS_SALT) ->
     )
 
 
+# The three functions below select rows of ``validated_batches`` with
+# generators (``inline``/``posexplode`` over an array that is empty or NULL
+# for the rows to drop) rather than with a filter.  The optimizer pushes a
+# filter below the projection that decodes and checks the body, where it
+# would decode every body a second time; a generator keeps that work in
+# the one projection.
+
 def rejected_batches(validated: DataFrame) -> DataFrame:
     """Quarantine rows: one per rejected batch and failing field."""
-    return validated.where(~F.col("accepted")).select(
-        "batch_id", "received_at", F.inline("rejections")
-    ).select("batch_id", "pos", "field", "code", "message", "received_at")
+    return validated.select("batch_id", "received_at", F.inline("rejections")).select(
+        "batch_id", "pos", "field", "code", "message", "received_at"
+    )
 
 
 def flatten_events(validated: DataFrame) -> DataFrame:
     """One row per event of an accepted batch, with its id, user, domain and time."""
-    rows = validated.where(F.col("accepted")).select(
-        "batch_id", "user_id", "received_at", F.posexplode("events").alias("pos", "e")
+    rows = validated.select(
+        "batch_id", "user_id", "received_at",
+        F.posexplode(F.when(F.col("accepted"), F.col("events"))).alias("pos", "e"),
     )
     e = F.col("e")
     return rows.select(
@@ -174,16 +182,25 @@ def flatten_events(validated: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         "user_id",
         e["event"].alias("event_type"),
-        normalize_domain(e["domain"]).alias("domain"),
+        valid_domain(e["domain"]).alias("domain"),
         event_time(e).alias("timestamp"),
     )
 
 
+def accepted_batches(validated: DataFrame) -> DataFrame:
+    """One row per accepted batch: ``batch_id, user_id, events, received_at``."""
+    receipt = F.struct(
+        F.col("batch_id"),
+        F.col("user_id"),
+        F.size("events").cast("long").alias("events"),
+        F.col("received_at"),
+    )
+    return validated.select(F.inline(F.when(F.col("accepted"), F.array(receipt))))
+
+
 def ingest_receipts(validated: DataFrame) -> DataFrame:
     """One row per accepted batch: its user and the number of events stored."""
-    return validated.where(F.col("accepted")).select(
-        "batch_id", "user_id", F.size("events").cast("long").alias("events"), "received_at"
-    )
+    return accepted_batches(validated)
 
 
 def rejection_counts(rejected: DataFrame) -> DataFrame:
@@ -246,9 +263,9 @@ def check_domain_length(batches: DataFrame) -> DataFrame:
 
 def check_domain_format(batches: DataFrame) -> DataFrame:
     e = F.col("e")
-    ok = domain_format_ok(e)
+    domain = valid_domain(domain_text(e))
     return element_rows(batches).select(
-        "batch_id", "pos", F.when(ok, normalize_domain(domain_text(e))).alias("domain"), ok.alias("ok")
+        "batch_id", "pos", domain.alias("domain"), domain.isNotNull().alias("ok")
     )
 
 

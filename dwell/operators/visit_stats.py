@@ -1,9 +1,9 @@
 """Distribution of visit lengths and domain reach.
 
-All three are single aggregations with map-side partial aggregation:
-quantiles use Spark's mergeable percentile sketch and reach uses
-HyperLogLog++, so a popular domain never gathers its raw rows in one
-task.
+All three are aggregations with map-side partial aggregation: quantiles
+use Spark's mergeable percentile sketch and reach counts distinct
+(domain, user) pairs in two steps, so a popular domain never gathers
+its raw rows in one task.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from ..functions.calendar import MICROS_PER_SECOND, seconds_floor
 # Relative rank accuracy of the percentile sketch (1 / accuracy).
 QUANTILE_ACCURACY = 1000
 
-# Relative standard deviation of the distinct-user sketch.
-REACH_RSD = 0.01
-
 LENGTH_BANDS = (
     # (band, lower bound in seconds, inclusive)
     ("under_10s", 0),
@@ -60,8 +57,23 @@ def visit_length_histogram(visits: DataFrame) -> DataFrame:
     )
 
 
-def approx_domain_reach(clean: DataFrame) -> DataFrame:
-    """Approximate distinct users per normalised domain."""
-    return clean.groupBy("domain").agg(
-        F.approx_count_distinct("user_id", REACH_RSD).alias("users")
+def approx_domain_reach(candidates: DataFrame) -> DataFrame:
+    """Distinct users per normalised domain.
+
+    ``candidates`` are events with N(domain) (NULL when invalid) and
+    ``domain_valid`` (``event_log.candidate_events``).  The count is
+    exact: distinct ``(domain, user)`` pairs are aggregated map-side and
+    then counted per domain, which is within any error bound and cheaper
+    than per-domain HyperLogLog++ sketches, whose dense registers Spark
+    allocates for every domain, however few users it has.  Invalid
+    domains form one group that the final ``having`` drops; a filter on
+    the domain itself would be pushed below the normalisation and
+    evaluate it twice.
+    """
+    pairs = candidates.groupBy("domain", "user_id").agg(F.max("domain_valid").alias("valid"))
+    return (
+        pairs.groupBy("domain")
+        .agg(F.count(F.lit(1)).alias("users"), F.max("valid").alias("valid"))
+        .where(F.col("valid"))
+        .select("domain", "users")
     )

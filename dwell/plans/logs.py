@@ -51,7 +51,7 @@ def resent_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_domain_reach(spark: SparkSession, root: str) -> DataFrame:
-    return visit_stats.approx_domain_reach(log_ops.clean_events(common.events(spark, root)))
+    return visit_stats.approx_domain_reach(log_ops.candidate_events(common.events(spark, root)))
 
 
 def visit_length_quantiles(spark: SparkSession, root: str) -> DataFrame:

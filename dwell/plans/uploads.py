@@ -95,7 +95,7 @@ def replayed_events(spark: SparkSession, root: str) -> DataFrame:
 
 def ensure_users(spark: SparkSession, root: str) -> DataFrame:
     """Users of accepted batches missing from ``users`` (the rows an ingest appends)."""
-    accepted = validated(spark, root).where("accepted")
+    accepted = ops.accepted_batches(validated(spark, root))
     return ingest_ops.new_users(accepted, common.users(spark, root))
 
 

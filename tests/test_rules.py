@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dwell.functions.domains import domain_is_valid, normalize_domain, scrub_domain, valid_domain
+from dwell.functions.domains import domain_is_valid, scrub_domain, valid_domain
 from dwell.functions.identity import anonymous_user_id, canonical_user_id, header_is_uuid4
 from dwell.functions.timestamps import parse_event_time
 
@@ -70,7 +70,7 @@ def test_domain_validity_never_null(spark):
 def test_case_and_padding_do_not_change_domain(spark):
     values = ["A.Test", " a.test\t", "WWW.A.TEST", "https://a.TEST/x"]
     df = one_column(spark, values)
-    assert {r.d for r in df.select(normalize_domain(F.col("v")).alias("d")).collect()} == {"a.test"}
+    assert {r.d for r in df.select(valid_domain(F.col("v")).alias("d")).collect()} == {"a.test"}
 
 
 def test_scrub_cases(spark):
@@ -173,3 +173,24 @@ def test_event_time_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after == [1743847200000000, 1743811200000000]
+
+
+def test_domain_forms_agree_on_cases(spark):
+    from dwell.functions.domains import valid_domain_by_pattern
+
+    df = one_column(spark, [raw for raw, _ in DOMAIN_CASES])
+    rows = df.select(valid_domain(F.col("v")).alias("a"), valid_domain_by_pattern(F.col("v")).alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+
+
+def test_domain_forms_agree_on_stored_log(spark, data_dir):
+    import os
+
+    from dwell.functions.domains import valid_domain_by_pattern
+
+    for folder in ("sf0.01", "odd"):
+        events = spark.read.parquet(os.path.join(data_dir, folder, "attention_events.parquet"))
+        both = events.select(
+            valid_domain(F.col("domain")).alias("a"), valid_domain_by_pattern(F.col("domain")).alias("b")
+        )
+        assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0

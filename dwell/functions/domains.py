@@ -19,7 +19,7 @@ scrub; it understands any scheme, credentials, queries and fragments.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import STRIP_PATTERN, contains_whitespace, strip_whitespace
+from .text import STRIP_PATTERN, WHITESPACE_CLASS, contains_whitespace, strip_whitespace
 
 MAX_DOMAIN_LENGTH = 255
 
@@ -116,3 +116,12 @@ def domain_is_valid_sql(x: str) -> str:
         f"coalesce(contains({lowered_sql(x)}, '.') AND "
         f"length({normalize_domain_sql(x)}) BETWEEN 1 AND {MAX_DOMAIN_LENGTH}, false)"
     )
+
+
+def scrub_domain_sql(x: str) -> str:
+    text = lowered_sql(x)
+    no_scheme = f"regexp_replace({text}, '^[a-z0-9+.\\-]+://', '')"
+    no_credentials = f"regexp_replace({no_scheme}, '^[^/?#]*@', '')"
+    host = f"regexp_replace(regexp_extract({no_credentials}, '^([^/?#:]*)', 1), '^www\\.', '')"
+    ws = WHITESPACE_CLASS
+    return f"CASE WHEN {host} <> '' AND contains({host}, '.') AND NOT regexp_matches({host}, '{ws}') THEN {host} END"

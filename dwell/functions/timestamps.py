@@ -63,3 +63,32 @@ def parse_event_time(text: Column, kind: Column) -> Column:
         F.when(kind == "string", parse_iso_text(text))
         .when(kind == "number", parse_epoch_number(text))
     )
+
+
+# DuckDB forms of the same rules (epoch microseconds), used by the SQL cross-checks.
+ISO_PATTERN_RE2 = ISO_PATTERN.replace(r"\z", "$")
+
+
+def parse_iso_text_sql(x: str) -> str:
+    def group(i: int) -> str:
+        return f"regexp_extract({x}, '{ISO_PATTERN_RE2}', {i})"
+
+    canonical = (
+        f"{group(1)} || ' ' || coalesce(nullif({group(2)}, ''), '00:00') || ':' "
+        f"|| coalesce(nullif({group(3)}, ''), '00') "
+        f"|| CASE WHEN {group(4)} <> '' THEN '.' || {group(4)} ELSE '' END "
+        f"|| CASE WHEN {group(5)} IN ('', 'z', 'Z') THEN '+00:00' ELSE {group(5)} END"
+    )
+    return f"CASE WHEN regexp_matches({x}, '{ISO_PATTERN_RE2}') THEN epoch_us(try_cast({canonical} AS TIMESTAMPTZ)) END"
+
+
+def parse_epoch_number_sql(x: str) -> str:
+    value = f"try_cast({x} AS DECIMAL(38, 6))"
+    micros = (
+        f"CAST(floor(CASE WHEN abs({value}) > {MILLISECONDS_THRESHOLD} THEN {value} * 1000 "
+        f"ELSE {value} * 1000000 END) AS BIGINT)"
+    )
+    return (
+        f"CASE WHEN abs({value}) < 100000000000000000 AND {micros} BETWEEN {MIN_MICROS} AND {MAX_MICROS} "
+        f"THEN {micros} END"
+    )

@@ -97,3 +97,44 @@ def audit_unique_key(table_name: str, table: DataFrame, column: str) -> DataFram
 
 def audit_all_unique_keys(tables: dict[str, DataFrame], keys=UNIQUE_KEYS) -> DataFrame:
     return reduce(DataFrame.unionByName, [audit_unique_key(t, tables[t], c) for t, c in keys])
+
+
+# SQL cross-checks (DuckDB).
+def _audit_columns_sql(rules=TABLE_RULES) -> str:
+    parts = []
+    for r in rules:
+        key = {"users": "id", "domain_categories": "id", "domain_category_mapping": "domain",
+               "attention_events": "id"}[r.table]
+        checks = [(c, "not_null", f"{c} IS NULL") for c in r.not_null]
+        checks += [(c, "max_length", f"length({c}) > {n}") for c, n in r.max_length]
+        checks += [
+            (c, "allowed_values", f"{c} NOT IN ({', '.join(repr(v) for v in values)})")
+            for c, values in r.allowed_values
+        ]
+        for column, rule, cond in checks:
+            parts.append(
+                f"SELECT '{r.table}' AS table_name, CAST({key} AS VARCHAR) AS row_key, "
+                f"'{column}' AS column_name, '{rule}' AS rule FROM {r.table} WHERE {cond}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_COLUMNS_SQL = _audit_columns_sql()
+
+AUDIT_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in UNIQUE_KEYS
+)
+
+AUDIT_FOREIGN_KEYS_SQL = """
+SELECT 'events_to_users' AS relation, user_id AS value, count(*) AS child_rows
+FROM attention_events WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+GROUP BY user_id
+UNION ALL
+SELECT 'mapping_to_categories', CAST(category_id AS VARCHAR), count(*)
+FROM domain_category_mapping
+WHERE category_id IS NOT NULL
+  AND CAST(category_id AS VARCHAR) NOT IN (SELECT CAST(id AS VARCHAR) FROM domain_categories WHERE id IS NOT NULL)
+GROUP BY category_id
+"""

@@ -174,3 +174,21 @@ FROM (SELECT DISTINCT user_id, event_type, "timestamp", domain, id FROM attentio
 GROUP BY user_id, event_type, "timestamp", domain
 HAVING count(*) >= 2
 """
+
+
+def _scrub_sql() -> str:
+    from ..functions.domains import scrub_domain_sql
+
+    return (
+        f"SELECT DISTINCT id, user_id, {scrub_domain_sql('domain')} AS domain, event_type, \"timestamp\" "
+        "FROM attention_events"
+    )
+
+
+SCRUB_TO_DOMAINS_SQL = _scrub_sql()
+
+NORMALIZE_EVENT_LOG_SQL = f"""
+SELECT DISTINCT id, user_id, {normalize_domain_sql('domain')} AS domain, event_type, "timestamp",
+       CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS event_date
+FROM attention_events WHERE {domain_is_valid_sql('domain')}
+"""

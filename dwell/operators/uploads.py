@@ -33,7 +33,7 @@ MESSAGES = {
     "user_id": "X-User-ID header is not a version 4 UUID",
     "body": "body is not a JSON object with a data array",
     "data": f"data must hold 1 to {MAX_EVENTS_PER_BATCH} events",
-    "event": "event must be the string 'active' or 'inactive'",
+    "event": "event must be the string active or inactive",
     "domain": f"domain must be a string of 1 to {MAX_DOMAIN_LENGTH} characters naming a dotted domain",
     "timestamp_type": "timestamp must be an ISO 8601 string or an epoch number",
     "timestamp_value": "timestamp is unreadable or lies after the time the batch was received",
@@ -330,3 +330,188 @@ def late_arrivals(batches: DataFrame) -> DataFrame:
             floor_div(F.max("lateness"), MICROS_PER_SECOND).alias("max_lateness_seconds"),
         )
     )
+
+
+# SQL cross-checks (DuckDB).  ``elements`` has one row per element of each
+# parsed body with the member texts, JSON kinds and per-element checks.
+_NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+def _kind_sql(kind: str) -> str:
+    return (
+        f"CASE WHEN {kind} = 'VARCHAR' THEN 'string' WHEN {kind} IN {_NUMBER_KINDS} THEN 'number' "
+        f"WHEN {kind} = 'BOOLEAN' THEN 'boolean' WHEN {kind} = 'NULL' THEN 'null' "
+        f"WHEN {kind} = 'OBJECT' THEN 'object' WHEN {kind} = 'ARRAY' THEN 'array' END"
+    )
+
+
+def _uploads_cte(salt: str = DEFAULT_ANONYMOUS_SALT) -> str:
+    from ..functions.domains import domain_is_valid_sql, normalize_domain_sql
+    from ..functions.identity import anonymous_user_id_sql, canonical_user_id_sql
+    from ..functions.timestamps import parse_epoch_number_sql, parse_iso_text_sql
+
+    members = []
+    for m in ("event", "domain", "timestamp"):
+        members.append(f"CASE WHEN json_type(e) = 'OBJECT' THEN json_type(e, '$.{m}') END AS {m}_t")
+        members.append(f"CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.{m}') END AS {m}_v")
+    return f"""
+b AS (SELECT DISTINCT batch_id, user_header, body, received_at FROM event_batches),
+p AS (
+  SELECT *,
+    CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data') = 'ARRAY', false)
+         ELSE false END AS parsed,
+    {canonical_user_id_sql('user_header')} AS resolved
+  FROM b
+),
+p2 AS (
+  SELECT *, CASE WHEN parsed THEN CAST(json_array_length(body, '$.data') AS BIGINT) END AS n_events,
+    CASE WHEN user_header IS NULL THEN {anonymous_user_id_sql('batch_id', salt)} ELSE resolved END AS user_id
+  FROM p
+),
+raw_elements AS (
+  SELECT batch_id, received_at, CAST(pos AS INTEGER) AS pos, json_extract(body, '$.data[' || pos || ']') AS e
+  FROM (SELECT *, unnest(range(n_events)) AS pos FROM p2 WHERE parsed)
+),
+typed AS (
+  SELECT batch_id, received_at, pos, {", ".join(members)} FROM raw_elements
+),
+elements AS (
+  SELECT *,
+    CASE WHEN event_t = 'VARCHAR' THEN event_v END AS event_text,
+    CASE WHEN domain_t = 'VARCHAR' THEN domain_v END AS domain_text,
+    coalesce(event_t = 'VARCHAR' AND event_v IN ('active', 'inactive'), false) AS event_ok,
+    CASE WHEN domain_t = 'VARCHAR' THEN length(domain_v) END AS domain_length,
+    CASE WHEN domain_t = 'VARCHAR' AND {domain_is_valid_sql('domain_v')} THEN {normalize_domain_sql('domain_v')} END
+      AS domain_n,
+    coalesce(timestamp_t = 'VARCHAR' OR timestamp_t IN {_NUMBER_KINDS}, false) AS ts_present,
+    CASE WHEN timestamp_t = 'VARCHAR' THEN {parse_iso_text_sql('timestamp_v')}
+         WHEN timestamp_t IN {_NUMBER_KINDS} THEN {parse_epoch_number_sql('timestamp_v')} END AS ts_us
+  FROM typed
+),
+checked AS (
+  SELECT *, coalesce(domain_length BETWEEN 1 AND {MAX_DOMAIN_LENGTH}, false) AND domain_n IS NOT NULL AS domain_ok,
+    coalesce(ts_us <= epoch_us(received_at), false) AS ts_ok
+  FROM elements
+),
+firsts AS (
+  SELECT batch_id,
+    min(pos) FILTER (WHERE NOT event_ok) AS event_pos,
+    min(pos) FILTER (WHERE NOT domain_ok) AS domain_pos,
+    min(pos) FILTER (WHERE NOT ts_ok) AS ts_pos,
+    arg_min(ts_present, pos) FILTER (WHERE NOT ts_ok) AS ts_first_present
+  FROM checked GROUP BY batch_id
+),
+rejections AS (
+  SELECT batch_id, CAST(NULL AS INTEGER) AS pos, 'user_id' AS field, '{INVALID_USER_ID}' AS code,
+         '{MESSAGES["user_id"]}' AS message FROM p2 WHERE user_header IS NOT NULL AND resolved IS NULL
+  UNION ALL
+  SELECT batch_id, NULL, 'body', '{VALIDATION_ERROR}', '{MESSAGES["body"]}' FROM p2 WHERE NOT parsed
+  UNION ALL
+  SELECT batch_id, NULL, 'data', '{VALIDATION_ERROR}', '{MESSAGES["data"]}' FROM p2
+   WHERE parsed AND n_events NOT BETWEEN 1 AND {MAX_EVENTS_PER_BATCH}
+  UNION ALL
+  SELECT batch_id, event_pos, 'event', '{VALIDATION_ERROR}', '{MESSAGES["event"]}' FROM firsts WHERE event_pos IS NOT NULL
+  UNION ALL
+  SELECT batch_id, domain_pos, 'domain', '{VALIDATION_ERROR}', '{MESSAGES["domain"]}' FROM firsts WHERE domain_pos IS NOT NULL
+  UNION ALL
+  SELECT batch_id, ts_pos, 'timestamp',
+         CASE WHEN ts_first_present THEN '{TIMESTAMP_ERROR}' ELSE '{VALIDATION_ERROR}' END,
+         CASE WHEN ts_first_present THEN '{MESSAGES["timestamp_value"]}' ELSE '{MESSAGES["timestamp_type"]}' END
+  FROM firsts WHERE ts_pos IS NOT NULL
+),
+accepted AS (SELECT * FROM p2 WHERE batch_id NOT IN (SELECT batch_id FROM rejections)),
+flat AS (
+  SELECT c.batch_id * {MAX_EVENTS_PER_BATCH} + c.pos AS id, c.batch_id, c.pos, a.user_id, c.event_text AS event_type,
+         c.domain_n AS domain, c.ts_us
+  FROM checked c JOIN accepted a ON a.batch_id = c.batch_id
+)"""
+
+
+def _with_uploads(select: str) -> str:
+    return f"WITH {_uploads_cte()}\n{select}"
+
+
+PARSE_TIMESTAMPS_SQL = _with_uploads(
+    "SELECT batch_id, pos, make_timestamp(ts_us) AS ts, ts_us IS NOT NULL AS ok FROM checked"
+)
+CHECK_NOT_FUTURE_SQL = _with_uploads(
+    "SELECT batch_id, pos, make_timestamp(ts_us) AS ts, make_timestamp(epoch_us(received_at)) AS as_of, ts_ok AS ok "
+    "FROM checked"
+)
+CHECK_EVENT_TYPE_SQL = _with_uploads("SELECT batch_id, pos, event_text AS event, event_ok AS ok FROM checked")
+CHECK_DOMAIN_LENGTH_SQL = _with_uploads(
+    "SELECT batch_id, pos, CAST(domain_length AS INTEGER) AS domain_length, "
+    f"coalesce(domain_length BETWEEN 1 AND {MAX_DOMAIN_LENGTH}, false) AS ok FROM checked"
+)
+CHECK_DOMAIN_FORMAT_SQL = _with_uploads(
+    "SELECT batch_id, pos, domain_n AS domain, domain_n IS NOT NULL AS ok FROM checked"
+)
+CHECK_BATCH_SIZE_SQL = _with_uploads(
+    "SELECT batch_id, CAST(n_events AS INTEGER) AS n_events, "
+    f"coalesce(n_events BETWEEN 1 AND {MAX_EVENTS_PER_BATCH}, false) AS ok FROM p2"
+)
+CHECK_REQUIRED_FIELDS_SQL = _with_uploads(
+    """SELECT p2.batch_id, p2.parsed AND f.failed_pos IS NULL AS ok, f.failed_pos
+FROM p2 LEFT JOIN (
+  SELECT batch_id, min(pos) AS failed_pos FROM checked
+  WHERE NOT (coalesce(event_t = 'VARCHAR', false) AND coalesce(domain_t = 'VARCHAR', false) AND ts_present)
+  GROUP BY batch_id) f ON f.batch_id = p2.batch_id"""
+)
+RESOLVE_USER_IDS_SQL = _with_uploads(
+    "SELECT batch_id, user_header, resolved AS user_id, resolved IS NOT NULL AS ok FROM p2 WHERE user_header IS NOT NULL"
+)
+ASSIGN_ANONYMOUS_IDS_SQL = _with_uploads("SELECT batch_id, user_id FROM p2 WHERE user_header IS NULL")
+REJECTED_BATCHES_SQL = _with_uploads("SELECT batch_id, pos, field, code, message FROM rejections")
+FLATTEN_EVENTS_SQL = _with_uploads(
+    "SELECT id, batch_id, pos, user_id, event_type, domain, make_timestamp(ts_us) AS timestamp FROM flat"
+)
+INGEST_RECEIPTS_SQL = _with_uploads(
+    "SELECT batch_id, user_id, n_events AS events, make_timestamp(epoch_us(received_at)) AS received_at FROM accepted"
+)
+REJECTION_COUNTS_SQL = _with_uploads(
+    """SELECT CAST(make_timestamp(epoch_us(b.received_at)) AS DATE) AS received_date, r.field, r.code,
+       count(DISTINCT r.batch_id) AS batches
+FROM rejections r JOIN b ON b.batch_id = r.batch_id GROUP BY ALL"""
+)
+LATE_ARRIVALS_SQL = _with_uploads(
+    """SELECT received_date, band, count(*) AS events, CAST(floor(max(lateness) / 1000000) AS BIGINT) AS max_lateness_seconds
+FROM (
+  SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS received_date,
+         epoch_us(received_at) - ts_us AS lateness,
+         CASE WHEN epoch_us(received_at) - ts_us < 0 THEN 'future'
+              WHEN epoch_us(received_at) - ts_us < 60000000 THEN 'under_1m'
+              WHEN epoch_us(received_at) - ts_us < 3600000000 THEN 'under_1h'
+              WHEN epoch_us(received_at) - ts_us < 86400000000 THEN 'under_1d'
+              WHEN epoch_us(received_at) - ts_us < 604800000000 THEN 'under_7d'
+              ELSE 'older' END AS band
+  FROM checked WHERE ts_us IS NOT NULL)
+GROUP BY received_date, band"""
+)
+def _replayed_sql() -> str:
+    from ..functions.domains import domain_is_valid_sql, normalize_domain_sql
+
+    return _with_uploads(
+        _REPLAYED_TEMPLATE.format(valid=domain_is_valid_sql("domain"), norm=normalize_domain_sql("domain"))
+    )
+
+
+_REPLAYED_TEMPLATE = (
+    """SELECT f.id, f.batch_id, s.stored_rows,
+       coalesce(s.event_type = f.event_type AND s.ts_us = f.ts_us AND s.domain = f.domain, false) AS same_content
+FROM flat f JOIN (
+  SELECT id, count(*) AS stored_rows, any_value(event_type) AS event_type, any_value(epoch_us("timestamp")) AS ts_us,
+         any_value(CASE WHEN {valid} THEN {norm} END) AS domain
+  FROM attention_events GROUP BY id) s ON s.id = f.id"""
+)
+
+REPLAYED_EVENTS_SQL = _replayed_sql()
+ENSURE_USERS_SQL = _with_uploads(
+    """SELECT user_id AS id, CAST(NULL AS VARCHAR) AS email, CAST(NULL AS VARCHAR) AS password,
+       make_timestamp(min(epoch_us(received_at))) AS created_at, CAST(NULL AS TIMESTAMP) AS deleted_at
+FROM accepted WHERE user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL) GROUP BY user_id"""
+)
+APPEND_EVENTS_SQL = _with_uploads(
+    """SELECT id, user_id, domain, event_type, make_timestamp(ts_us) AS timestamp,
+       CAST(make_timestamp(ts_us) AS DATE) AS event_date
+FROM flat WHERE id NOT IN (SELECT id FROM attention_events WHERE id IS NOT NULL)"""
+)

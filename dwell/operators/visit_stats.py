@@ -77,3 +77,29 @@ def approx_domain_reach(candidates: DataFrame) -> DataFrame:
         .where(F.col("valid"))
         .select("domain", "users")
     )
+
+
+def _stats_sql():
+    from .event_log import CLEAN_EVENTS_SQL
+    from .visits import VISITS_SQL
+
+    histogram = f"""
+SELECT domain, band, count(*) AS visits,
+       CAST(floor(sum(coalesce(epoch_us("end") - epoch_us(start), 0)) / 1000000) AS BIGINT) AS total_seconds
+FROM (
+  SELECT domain, "end", start,
+    CASE WHEN "end" IS NULL THEN 'open'
+         WHEN epoch_us("end") - epoch_us(start) < 10000000 THEN 'under_10s'
+         WHEN epoch_us("end") - epoch_us(start) < 60000000 THEN 'under_1m'
+         WHEN epoch_us("end") - epoch_us(start) < 600000000 THEN 'under_10m'
+         WHEN epoch_us("end") - epoch_us(start) < 3600000000 THEN 'under_1h'
+         WHEN epoch_us("end") - epoch_us(start) < 86400000000 THEN 'under_1d'
+         ELSE 'day_or_more' END AS band
+  FROM ({VISITS_SQL}))
+GROUP BY domain, band"""
+    reach = f"SELECT domain, count(DISTINCT user_id) AS users FROM ({CLEAN_EVENTS_SQL}) GROUP BY domain"
+    return histogram, reach
+
+
+# SQL cross-checks (DuckDB).  Reach is exact, which is within the allowed error.
+VISIT_LENGTH_HISTOGRAM_SQL, APPROX_DOMAIN_REACH_SQL = _stats_sql()

@@ -286,3 +286,17 @@ summary AS (
          count(*) FILTER (WHERE starts_visit) AS active_count
   FROM slices GROUP BY user_id, domain, day
 )"""
+
+
+def _capped_sql(max_visit_seconds: int = 3600) -> str:
+    limit = int(max_visit_seconds) * MICROS_PER_SECOND
+    return f"""
+WITH {_visits_cte()}
+SELECT user_id, visit_id, domain, make_timestamp(start_us) AS start,
+       make_timestamp(CASE WHEN end_us - start_us > {limit} THEN start_us + {limit} ELSE end_us END) AS "end",
+       CASE WHEN end_us - start_us > {limit} THEN 'capped' ELSE end_reason END AS end_reason
+FROM visits"""
+
+
+# SQL cross-check (DuckDB) with a one-hour cap.
+VISITS_CAPPED_SQL = _capped_sql(3600)

@@ -111,3 +111,45 @@ def weekly_digest(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce(F.col("suggestions"), F.lit(0)).cast("long").alias("suggestions"),
         )
     )
+
+
+def _weekly_digest_sql() -> str:
+    from ..operators.habits import _profile_cte
+    from ..operators.reports import _CATEGORY_CTE
+
+    return f"""WITH {_profile_cte()}{_CATEGORY_CTE},
+weekly AS (
+  SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start, sum(total_seconds) AS total_seconds,
+         sum(active_count) AS active_count, count(DISTINCT domain) AS domains
+  FROM summary GROUP BY ALL
+),
+top_domain AS (
+  SELECT user_id, week_start, arg_min(domain, (-seconds, domain)) AS top_domain
+  FROM (SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start, domain, sum(total_seconds) AS seconds
+        FROM summary GROUP BY ALL)
+  GROUP BY ALL
+),
+top_category AS (
+  SELECT user_id, week_start, arg_min(category, (-seconds, category)) AS top_category
+  FROM (SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start, category, sum(total_seconds) AS seconds
+        FROM categorized GROUP BY ALL)
+  GROUP BY ALL
+),
+fired AS (
+  SELECT user_id, week_start, count(*) AS suggestions FROM (
+    SELECT user_id, week_start FROM profile WHERE seconds >= 3600 AND 2 * seconds >= user_week_seconds
+    UNION ALL SELECT user_id, week_start FROM profile WHERE visits >= 20 AND seconds < 60 * visits
+    UNION ALL SELECT user_id, week_start FROM profile
+      WHERE baseline IS NOT NULL AND seconds >= 1.5 * baseline AND seconds - baseline >= 1800)
+  GROUP BY ALL
+)
+SELECT w.user_id, w.week_start, w.total_seconds, w.active_count, w.domains, d.top_domain, c.top_category,
+       coalesce(f.suggestions, 0) AS suggestions
+FROM weekly w
+LEFT JOIN top_domain d USING (user_id, week_start)
+LEFT JOIN top_category c USING (user_id, week_start)
+LEFT JOIN fired f USING (user_id, week_start)"""
+
+
+# SQL cross-check (DuckDB) with default parameters.
+WEEKLY_DIGEST_SQL = _weekly_digest_sql()

@@ -93,21 +93,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def init_tables(spark: SparkSession, root: str) -> list[str]:
     """Create every table of a store that does not exist yet, empty.
 
-    Returns the names of the tables that were created.  Existing tables
-    are never touched.
+    Tables get the layout the writers use: the event log partitioned by
+    ``event_date``, summaries by ``date`` and the quarantine by
+    ``received_date``.  Returns the names of the tables created; existing
+    tables are never touched.
     """
+    from pyspark.sql import functions as F
+
     created = []
     for name, schema in SCHEMAS.items():
         path = table_path(root, name)
         if table_exists(spark, path):
             continue
         empty = spark.createDataFrame([], schema)
-        writer = empty.write.mode("errorifexists")
         partition = PARTITION_COLUMNS.get(name)
-        if partition == "event_date":
-            empty = empty.withColumn("event_date", empty["timestamp"].cast("date"))
-            writer = empty.write.mode("errorifexists").partitionBy(partition)
-        elif partition is not None and partition in schema.fieldNames():
+        if partition and partition not in schema.fieldNames():
+            empty = empty.withColumn(partition, F.lit(None).cast("date"))
+        writer = empty.write.mode("errorifexists")
+        if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(path)
         created.append(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import seconds_floor
 from .event_log import candidate_events
-from .visits import DEFAULT_BUCKET_SECONDS, build_visits, cap_visits, split_by_day
+from .visits import DEFAULT_BUCKET_SECONDS, build_visits, cap_visits, daily_slice_totals, split_by_day
 
 SUMMARY_KEY = ("user_id", "domain", "date")
 SUMMARY_COLUMNS = ("user_id", "domain", "date", "total_seconds", "active_count")
@@ -36,9 +36,19 @@ def visits_of_log(events: DataFrame, max_visit_seconds: int | None = None,
 
 def daily_domain_summary(events: DataFrame, max_visit_seconds: int | None = None,
                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Daily domain summary of a raw stored event log."""
-    visits = visits_of_log(events, max_visit_seconds, bucket_seconds)
-    return summarize_slices(split_by_day(visits))
+    """Daily domain summary of a raw stored event log.
+
+    Without a cap the single-pass form (``visits.daily_slice_totals``) is
+    used; with a cap the visits are built, capped and split.
+    """
+    if max_visit_seconds is not None:
+        visits = visits_of_log(events, max_visit_seconds, bucket_seconds)
+        return summarize_slices(split_by_day(visits))
+    totals = daily_slice_totals(candidate_events(events), bucket_seconds=bucket_seconds)
+    return totals.groupBy(*SUMMARY_KEY).agg(
+        seconds_floor(F.sum("micros")).alias("total_seconds"),
+        F.sum("starts").cast("long").alias("active_count"),
+    )
 
 
 def _summary_sql() -> str:

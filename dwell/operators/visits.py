@@ -50,13 +50,17 @@ DEFAULT_BUCKET_SECONDS = 3600
 SLICE_COLUMNS = ("visit_id", "user_id", "domain", "date", "slice_start", "slice_end", "micros")
 
 
-def build_visits(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Visits of clean events (see ``event_log.clean_events``).
+# Kinds of the per-bucket facts (see ``_facts``).
+SLICE, FIRST_ACTIVE, PREFIX, TAIL = 0, 1, 2, 3
 
-    Input columns: ``id, user_id, domain, event_type, timestamp`` and
-    optionally ``domain_valid``: rows where it is false are ignored (see
-    ``event_log.candidate_events``).  Rows sharing an id must be identical
-    copies.  Output: ``VISIT_COLUMNS``.
+
+def _ordered_in_buckets(events: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Step 1: the kept rows of each (user, bucket), each with its successor.
+
+    Columns: ``id, user_id, domain, event_type, timestamp, bucket, us,
+    active, first_active, carried, next_ts, next_type``.  ``carried`` is
+    NULL exactly on the prefix rows (inactive events before the bucket's
+    first active).
     """
     bucket_micros = int(bucket_seconds) * MICROS_PER_SECOND
     valid = F.col("domain_valid") if "domain_valid" in events.columns else F.lit(True)
@@ -71,102 +75,216 @@ def build_visits(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = ev.select(
         "*",
+        is_active.alias("active"),
         F.coalesce(F.lag("id").over(in_bucket) == F.col("id"), F.lit(False)).alias("copy"),
         F.last(F.when(is_active, F.col("domain")), ignorenulls=True).over(running).alias("carried"),
+        F.sum(is_active.cast("int")).over(running).alias("actives_so_far"),
     )
     kept = marked.where(
         F.col("domain_valid")
         & ~F.col("copy")
-        & (is_active | F.col("carried").isNull() | (F.col("domain") == F.col("carried")))
+        & (F.col("active") | F.col("carried").isNull() | (F.col("domain") == F.col("carried")))
     )
-    led = kept.select(
-        "id", "user_id", "domain", "event_type", "timestamp", "bucket", "carried",
+    return kept.select(
+        "id", "user_id", "domain", "event_type", "timestamp", "bucket", "active", "carried",
+        (F.col("active") & (F.col("actives_so_far") == 1)).alias("first_active"),
+        F.unix_micros("timestamp").alias("us"),
         F.lead("timestamp").over(in_bucket).alias("next_ts"),
         F.lead("event_type").over(in_bucket).alias("next_type"),
     )
 
-    closed_here = led.where(is_active & F.col("next_ts").isNotNull()).select(
-        "user_id",
-        F.col("id").alias("visit_id"),
-        "domain",
-        F.col("timestamp").alias("start"),
-        F.col("next_ts").alias("end"),
-        F.when(F.col("next_type") == "active", F.lit("switch")).otherwise(F.lit("inactive")).alias("end_reason"),
-    )
 
-    # Step 2: one row per (user, bucket) with an active.
-    per_bucket = (
-        led.where(is_active)
-        .groupBy("user_id", "bucket")
-        .agg(
-            F.min(F.struct("timestamp", "id")).alias("first_active"),
-            F.max(F.when(F.col("next_ts").isNull(), F.struct("timestamp", "id", "domain"))).alias("tail"),
-        )
-    )
-    across = Window.partitionBy("user_id").orderBy("bucket")
-    tails = (
-        per_bucket.select(
-            "user_id", "bucket", "tail",
-            F.lead("bucket").over(across).alias("next_bucket"),
-            F.lead("first_active").over(across).alias("next_first"),
-        )
-        .where(F.col("tail").isNotNull())
-        .select(
-            "user_id", "bucket", "next_bucket", "next_first",
-            F.col("tail.domain").alias("domain"),
-            F.col("tail.id").alias("visit_id"),
-            F.col("tail.timestamp").alias("start"),
-            F.lit(0).alias("kind"),
-            F.lit(None).cast("timestamp").alias("prefix_ts"),
-        )
+def _end_reason(next_type):
+    return F.when(next_type == "active", F.lit("switch")).otherwise(F.lit("inactive"))
+
+
+def _fact(kind: int, domain, unit, micros=None, starts=None, first_us=None, prefix_us=None,
+          tail_us=None, tail_id=None):
+    def value(c, type_):
+        return (F.lit(None).cast(type_) if c is None else c.cast(type_))
+
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        value(domain, "string").alias("domain"),
+        value(unit, "long").alias("unit"),
+        value(micros, "long").alias("micros"),
+        value(starts, "long").alias("starts"),
+        value(first_us, "long").alias("first_us"),
+        value(prefix_us, "long").alias("prefix_us"),
+        value(tail_us, "long").alias("tail_us"),
+        value(tail_id, "long").alias("tail_id"),
     )
 
-    # Step 3: earliest prefix inactive per (user, bucket, domain).
-    prefix = (
-        led.where(~is_active & F.col("carried").isNull())
-        .groupBy("user_id", "bucket", "domain")
-        .agg(F.min("timestamp").alias("prefix_ts"))
-        .select(
-            "user_id", "bucket",
-            F.lit(None).cast("long").alias("next_bucket"),
-            F.lit(None).cast(per_bucket.schema["first_active"].dataType).alias("next_first"),
-            "domain",
-            F.lit(None).cast("long").alias("visit_id"),
-            F.lit(None).cast("timestamp").alias("start"),
-            F.lit(1).alias("kind"),
-            "prefix_ts",
-        )
+
+def _bucket_fact_list():
+    """Facts of one kept row that cross bucket boundaries (kinds 1 to 3)."""
+    prefix = ~F.col("active") & F.col("carried").isNull()
+    tail = F.col("active") & F.col("next_ts").isNull()
+    return [
+        F.when(F.col("first_active"), _fact(FIRST_ACTIVE, None, F.col("bucket"), first_us=F.col("us"))),
+        F.when(prefix, _fact(PREFIX, F.col("domain"), F.col("bucket"), prefix_us=F.col("us"))),
+        F.when(tail, _fact(TAIL, F.col("domain"), F.col("bucket"), tail_us=F.col("us"), tail_id=F.col("id"))),
+    ]
+
+
+def _explode_facts(led: DataFrame, facts: list) -> DataFrame:
+    """One row per non-NULL fact of each kept row (``explode`` stays in generated code)."""
+    return (
+        led.select("user_id", F.explode(F.array(*facts)).alias("f"))
+        .where(F.col("f").isNotNull())
+        .select("user_id", "f.*")
     )
-    # Descending bucket order: the rows before a tail are the later buckets;
-    # at equal bucket the tail sorts first so its own bucket's prefix is excluded.
-    later = (
-        Window.partitionBy("user_id", "domain")
-        .orderBy(F.col("bucket").desc(), F.col("kind").asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _aggregate_facts(facts: DataFrame) -> DataFrame:
+    """One row per (user, kind, domain, unit); every buffer is a long, so this
+    is a hash aggregation with map-side combining."""
+    return facts.groupBy("user_id", "kind", "domain", "unit").agg(
+        F.sum("micros").alias("micros"),
+        F.sum("starts").alias("starts"),
+        F.min("first_us").alias("first_us"),
+        F.min("prefix_us").alias("prefix_us"),
+        F.max("tail_us").alias("tail_us"),
+        F.max("tail_id").alias("tail_id"),
     )
-    matched = tails.unionByName(prefix).select(
+
+
+def _with_tail_ends(parts: DataFrame) -> DataFrame:
+    """Steps 2 and 3: attach to every tail fact its end from later buckets.
+
+    ``parts`` holds aggregated facts; rows of other kinds pass through
+    unchanged (slice facts have no bucket and are ignored by both
+    windows).  Both windows run in descending bucket order so that the
+    rows before a tail are the later buckets; at an equal bucket the tail
+    sorts first, which keeps its own bucket's first active and prefix out.
+    The second window's partitioning (user, domain) is satisfied by the
+    first's (user), so the facts are shuffled once.  Adds ``end_us`` and
+    ``end_reason`` (NULL on rows that are not tails).
+    """
+    is_tail = F.col("kind") == TAIL
+    bucket = F.when(F.col("kind") != SLICE, F.col("unit"))
+    rows = parts.select("*", bucket.alias("bucket"), is_tail.alias("is_tail"))
+    order = [F.col("bucket").desc_nulls_last(), F.col("is_tail").desc()]
+    by_user = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    by_domain = Window.partitionBy("user_id", "domain").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_next = rows.select(
+        "*",
+        F.last(
+            F.when(F.col("kind") == FIRST_ACTIVE, F.struct("bucket", "first_us")), ignorenulls=True
+        ).over(by_user).alias("next_active"),
+    ).select(
         "*",
         F.last(
-            F.when(F.col("kind") == 1, F.struct("bucket", "prefix_ts")), ignorenulls=True
-        ).over(later).alias("next_prefix"),
+            F.when(F.col("kind") == PREFIX, F.struct("bucket", "prefix_us")), ignorenulls=True
+        ).over(by_domain).alias("next_prefix"),
     )
     ends_on_prefix = F.col("next_prefix").isNotNull() & (
-        F.col("next_bucket").isNull() | (F.col("next_prefix.bucket") <= F.col("next_bucket"))
+        F.col("next_active").isNull() | (F.col("next_prefix.bucket") <= F.col("next_active.bucket"))
     )
-    resolved = matched.where(F.col("kind") == 0).select(
-        "user_id",
-        "visit_id",
-        "domain",
-        "start",
-        F.when(ends_on_prefix, F.col("next_prefix.prefix_ts"))
-        .otherwise(F.col("next_first.timestamp"))
-        .alias("end"),
+    end_us = F.when(ends_on_prefix, F.col("next_prefix.prefix_us")).otherwise(F.col("next_active.first_us"))
+    reason = (
         F.when(ends_on_prefix, F.lit("inactive"))
-        .when(F.col("next_bucket").isNotNull(), F.lit("switch"))
+        .when(F.col("next_active").isNotNull(), F.lit("switch"))
         .otherwise(F.lit("open"))
-        .alias("end_reason"),
     )
-    return closed_here.unionByName(resolved)
+    return with_next.select(
+        *parts.columns,
+        F.when(F.col("is_tail"), end_us).alias("end_us"),
+        F.when(F.col("is_tail"), reason).alias("end_reason"),
+    )
+
+
+def _resolve_tails(parts: DataFrame) -> DataFrame:
+    """Tail visits with their ends, from aggregated facts of kinds 1 to 3."""
+    return _with_tail_ends(parts.where(F.col("kind") != SLICE)).where(F.col("kind") == TAIL).select(
+        "user_id",
+        F.col("tail_id").alias("visit_id"),
+        "domain",
+        F.timestamp_micros("tail_us").alias("start"),
+        F.timestamp_micros("end_us").alias("end"),
+        "end_reason",
+    )
+
+
+def _day_slices(start_us, end_us, domain):
+    """Array of SLICE facts of the visit ``[start_us, end_us)`` (end NULL: open)."""
+    first_day = floor_div(start_us, MICROS_PER_DAY)
+    last_day = F.when(end_us > start_us, floor_div(end_us - F.lit(1), MICROS_PER_DAY)).otherwise(first_day)
+
+    def day_slice(day):
+        micros = F.when(
+            end_us.isNotNull(),
+            F.least(end_us, (day + 1) * F.lit(MICROS_PER_DAY)) - F.greatest(start_us, day * F.lit(MICROS_PER_DAY)),
+        ).otherwise(F.lit(0))
+        return _fact(SLICE, domain, day, micros=micros, starts=(day == first_day).cast("long"))
+
+    return F.transform(F.sequence(first_day, last_day), day_slice)
+
+
+def build_visits(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Visits of clean events (see ``event_log.clean_events``).
+
+    Input columns: ``id, user_id, domain, event_type, timestamp`` and
+    optionally ``domain_valid``: rows where it is false are ignored (see
+    ``event_log.candidate_events``).  Rows sharing an id must be identical
+    copies.  Output: ``VISIT_COLUMNS``.
+    """
+    led = _ordered_in_buckets(events, bucket_seconds)
+    closed_here = led.where(F.col("active") & F.col("next_ts").isNotNull()).select(
+        "user_id",
+        F.col("id").alias("visit_id"),
+        "domain",
+        F.col("timestamp").alias("start"),
+        F.col("next_ts").alias("end"),
+        _end_reason(F.col("next_type")).alias("end_reason"),
+    )
+    facts = _explode_facts(led, _bucket_fact_list())
+    return closed_here.unionByName(_resolve_tails(_aggregate_facts(facts)))
+
+
+def daily_slice_totals(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per (user, domain, date): summed slice micros and visits started.
+
+    The same result as splitting :func:`build_visits` by day and summing,
+    computed as one chain so the event window is evaluated once: every
+    kept row emits the day slices of the visit it closes inside its bucket
+    and its bucket facts; one hash aggregation combines them map-side; the
+    aggregated facts are shuffled by user (their number per user is
+    bounded by buckets, domains and days, not by events), the tails get
+    their ends, tails are split into days, and the final sum per (user,
+    domain, date) reuses the partitioning by user.  Columns: ``user_id,
+    domain, date, micros, starts``.
+    """
+    led = _ordered_in_buckets(events, bucket_seconds)
+    closed = F.col("active") & F.col("next_ts").isNotNull()
+    if MICROS_PER_DAY % (int(bucket_seconds) * MICROS_PER_SECOND) == 0:
+        # Buckets tile days, so a visit that ends inside its bucket is one slice.
+        only_slice = _fact(
+            SLICE, F.col("domain"), floor_div(F.col("us"), MICROS_PER_DAY),
+            micros=F.unix_micros("next_ts") - F.col("us"), starts=F.lit(1),
+        )
+        facts = _explode_facts(led, [F.when(closed, only_slice), *_bucket_fact_list()])
+    else:
+        slices = F.when(closed, _day_slices(F.col("us"), F.unix_micros("next_ts"), F.col("domain")))
+        facts = led.select(
+            "user_id",
+            F.explode(F.flatten(F.array_compact(F.array(slices, F.array(*_bucket_fact_list()))))).alias("f"),
+        ).where(F.col("f").isNotNull()).select("user_id", "f.*")
+    resolved = _with_tail_ends(_aggregate_facts(facts))
+    kept = F.when(F.col("kind") == SLICE, F.array(F.struct("domain", "unit", "micros", "starts"))).when(
+        F.col("kind") == TAIL,
+        F.transform(
+            _day_slices(F.col("tail_us"), F.col("end_us"), F.col("domain")),
+            lambda f: F.struct(f["domain"], f["unit"], f["micros"], f["starts"]),
+        ),
+    )
+    return resolved.select("user_id", F.explode(kept).alias("s")).select(
+        "user_id",
+        F.col("s.domain").alias("domain"),
+        F.date_from_unix_date(F.col("s.unit").cast("int")).alias("date"),
+        F.col("s.micros").alias("micros"),
+        F.col("s.starts").alias("starts"),
+    )
 
 
 def cap_visits(visits: DataFrame, max_visit_seconds: int) -> DataFrame:

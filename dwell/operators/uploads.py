@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.batches import MAX_EVENTS_PER_BATCH, decode_events
+from ..functions.batches import MAX_EVENTS_PER_BATCH, body_data, decode_events
 from ..functions.calendar import MICROS_PER_SECOND, floor_div, utc_date
-from ..functions.domains import MAX_DOMAIN_LENGTH, domain_is_valid, valid_domain
+from ..functions.domains import MAX_DOMAIN_LENGTH, domain_is_valid, valid_domain, valid_domain_by_pattern
 from ..functions.identity import DEFAULT_ANONYMOUS_SALT, anonymous_user_id, canonical_user_id, header_is_uuid4
 from ..functions.timestamps import parse_event_time
 from .event_log import EVENT_TYPES
@@ -86,12 +86,43 @@ def timestamp_ok(e: Column, as_of: Column) -> Column:
     return F.coalesce(event_time(e) <= as_of, F.lit(False))
 
 
-def _first_failure(events: Column, ok) -> Column:
+def _first_failure(checked: Column, ok) -> Column:
     """0-based position of the first element failing ``ok``; NULL when none fails."""
-    position = F.array_position(F.transform(events, lambda e: ~ok(e)), True)
+    position = F.array_position(F.transform(checked, lambda c: ~ok(c)), True)
     return F.when(position > 0, (position - 1).cast("int"))
 
 
+def check_element(e: Column) -> Column:
+    """The checks of one decoded element, each expensive step evaluated once.
+
+    Lambdas of ``transform`` are interpreted without sharing repeated
+    subexpressions, so the domain rule (in its one-pattern form) and the
+    time parser each appear exactly once here; ``domain_ok`` and
+    ``ts_ok`` are derived from these fields.  A NULL element fails every
+    check.
+    """
+    return F.struct(
+        e["event"].alias("event"),
+        F.when(e["event_kind"] == "string", e["event"]).alias("event_text"),
+        event_ok(e).alias("event_ok"),
+        F.length(domain_text(e)).cast("int").alias("domain_length"),
+        valid_domain_by_pattern(domain_text(e)).alias("domain"),
+        timestamp_present(e).alias("ts_present"),
+        event_time(e).alias("ts"),
+        F.coalesce(
+            (e["event_kind"] == "string") & (e["domain_kind"] == "string") & timestamp_present(e), F.lit(False)
+        ).alias("required_ok"),
+    )
+
+
+def element_domain_ok(c: Column) -> Column:
+    return F.coalesce(c["domain_length"].between(1, MAX_DOMAIN_LENGTH) & c["domain"].isNotNull(), F.lit(False))
+
+
+def element_ts_ok(c: Column, as_of: Column) -> Column:
+    return F.coalesce(c["ts"] <= as_of, F.lit(False))
+
+
 def _rejection(field: str, code: Column | str, pos: Column, message: Column | str) -> Column:
     return F.struct(
         F.lit(field).alias("field"),
@@ -101,20 +132,17 @@ def _rejection(field: str, code: Column | str, pos: Column, message: Column | st
     )
 
 
-def rejection_list(events: Column, header: Column, received_at: Column) -> Column:
-    """Array of ``(field, code, pos, message)``, one per failing field; empty when accepted."""
-    parsed = events.isNotNull()
-    size = F.size(events)
-    event_pos = _first_failure(events, event_ok)
-    domain_pos = _first_failure(events, lambda e: domain_length_ok(e) & domain_format_ok(e))
-    ts_pos = _first_failure(events, lambda e: timestamp_ok(e, received_at))
-    ts_element = F.element_at(events, ts_pos + 1)
-    ts_missing = ~timestamp_present(ts_element)
+def _rejection_list() -> Column:
+    """Array of ``(field, code, pos, message)`` from the columns of ``checked_batches``."""
+    parsed = F.col("checked").isNotNull()
+    header = F.col("user_header")
+    event_pos, domain_pos, ts_pos = F.col("event_pos"), F.col("domain_pos"), F.col("ts_pos")
+    ts_missing = ~F.col("ts_first_present")
     candidates = [
         F.when(header.isNotNull() & ~header_is_uuid4(header),
                _rejection("user_id", INVALID_USER_ID, F.lit(None), MESSAGES["user_id"])),
         F.when(~parsed, _rejection("body", VALIDATION_ERROR, F.lit(None), MESSAGES["body"])),
-        F.when(parsed & ~size.between(1, MAX_EVENTS_PER_BATCH),
+        F.when(parsed & ~F.size("checked").between(1, MAX_EVENTS_PER_BATCH),
                _rejection("data", VALIDATION_ERROR, F.lit(None), MESSAGES["data"])),
         F.when(parsed & event_pos.isNotNull(),
                _rejection("event", VALIDATION_ERROR, event_pos, MESSAGES["event"])),
@@ -136,18 +164,43 @@ def resolved_user(header: Column, batch_id: Column, salt: str) -> Column:
     return F.when(header.isNull(), anonymous_user_id(batch_id, salt)).otherwise(canonical_user_id(header))
 
 
-def validated_batches(batches: DataFrame, salt: str = DEFAULT_ANONYMOUS_SALT) -> DataFrame:
-    """Distinct batches with decoded events, their rejections and their user.
+def checked_batches(batches: DataFrame) -> DataFrame:
+    """Distinct batches with every element decoded and checked once.
 
-    Columns: ``batch_id, user_header, received_at, events, rejections,
-    accepted, user_id``.
+    Columns: ``batch_id, user_header, received_at, checked`` where
+    ``checked`` is NULL for a body without a data array, else one
+    :func:`check_element` struct per element.  Later steps only read
+    fields of these structs, so the parsers run once per element
+    whichever way the optimizer arranges the consumers.
     """
     decoded = distinct_batches(batches).select(
         "batch_id", "user_header", "received_at", decode_events(F.col("body")).alias("events")
     )
     return decoded.select(
+        "batch_id", "user_header", "received_at",
+        F.transform("events", check_element).alias("checked"),
+    )
+
+
+def validated_batches(batches: DataFrame, salt: str = DEFAULT_ANONYMOUS_SALT) -> DataFrame:
+    """Distinct batches with checked events, their rejections and their user.
+
+    Columns: ``batch_id, user_header, received_at, checked, rejections,
+    accepted, user_id``.
+    """
+    checked = checked_batches(batches)
+    positions = checked.select(
         "*",
-        rejection_list(F.col("events"), F.col("user_header"), F.col("received_at")).alias("rejections"),
+        _first_failure(F.col("checked"), lambda c: c["event_ok"]).alias("event_pos"),
+        _first_failure(F.col("checked"), element_domain_ok).alias("domain_pos"),
+        _first_failure(F.col("checked"), lambda c: element_ts_ok(c, F.col("received_at"))).alias("ts_pos"),
+    )
+    with_first = positions.select(
+        "*", F.element_at("checked", F.col("ts_pos") + 1)["ts_present"].alias("ts_first_present")
+    )
+    return with_first.select(
+        "batch_id", "user_header", "received_at", "checked",
+        _rejection_list().alias("rejections"),
     ).select(
         "*",
         (F.size("rejections") == 0).alias("accepted"),
@@ -172,18 +225,17 @@ def rejected_batches(validated: DataFrame) -> DataFrame:
 def flatten_events(validated: DataFrame) -> DataFrame:
     """One row per event of an accepted batch, with its id, user, domain and time."""
     rows = validated.select(
-        "batch_id", "user_id", "received_at",
-        F.posexplode(F.when(F.col("accepted"), F.col("events"))).alias("pos", "e"),
+        "batch_id", "user_id",
+        F.posexplode(F.when(F.col("accepted"), F.col("checked"))).alias("pos", "c"),
     )
-    e = F.col("e")
     return rows.select(
         (F.col("batch_id") * F.lit(MAX_EVENTS_PER_BATCH) + F.col("pos")).alias("id"),
         "batch_id",
         F.col("pos").cast("int").alias("pos"),
         "user_id",
-        e["event"].alias("event_type"),
-        valid_domain(e["domain"]).alias("domain"),
-        event_time(e).alias("timestamp"),
+        F.col("c.event").alias("event_type"),
+        F.col("c.domain").alias("domain"),
+        F.col("c.ts").alias("timestamp"),
     )
 
 
@@ -192,7 +244,7 @@ def accepted_batches(validated: DataFrame) -> DataFrame:
     receipt = F.struct(
         F.col("batch_id"),
         F.col("user_id"),
-        F.size("events").cast("long").alias("events"),
+        F.size("checked").cast("long").alias("events"),
         F.col("received_at"),
     )
     return validated.select(F.inline(F.when(F.col("accepted"), F.array(receipt))))
@@ -211,78 +263,64 @@ def rejection_counts(rejected: DataFrame) -> DataFrame:
 
 
 def element_rows(batches: DataFrame) -> DataFrame:
-    """One row per element of each parsed body: ``batch_id, pos, received_at, e``."""
-    decoded = distinct_batches(batches).select(
-        "batch_id", "received_at", decode_events(F.col("body")).alias("events")
-    )
-    return decoded.select("batch_id", "received_at", F.posexplode("events").alias("pos", "e")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    """One row per element of each parsed body: ``batch_id, pos, received_at, c``."""
+    return checked_batches(batches).select(
+        "batch_id", "received_at", F.posexplode("checked").alias("pos", "c")
+    ).withColumn("pos", F.col("pos").cast("int"))
 
 
 def check_required_fields(batches: DataFrame) -> DataFrame:
     """Per batch: are ``data`` and the three members present with the right JSON types?"""
-    def present(e: Column) -> Column:
-        return F.coalesce(
-            (e["event_kind"] == "string") & (e["domain_kind"] == "string") & timestamp_present(e),
-            F.lit(False),
-        )
-
-    decoded = distinct_batches(batches).select("batch_id", decode_events(F.col("body")).alias("events"))
-    failed = _first_failure(F.col("events"), present)
-    return decoded.select(
+    checked = checked_batches(batches)
+    failed = _first_failure(F.col("checked"), lambda c: c["required_ok"])
+    return checked.select(
         "batch_id",
-        (F.col("events").isNotNull() & failed.isNull()).alias("ok"),
+        (F.col("checked").isNotNull() & failed.isNull()).alias("ok"),
         failed.alias("failed_pos"),
     )
 
 
 def check_batch_size(batches: DataFrame) -> DataFrame:
-    decoded = distinct_batches(batches).select("batch_id", decode_events(F.col("body")).alias("events"))
-    n = F.when(F.col("events").isNotNull(), F.size("events")).cast("int")
+    decoded = distinct_batches(batches).select("batch_id", body_data(F.col("body")).alias("data"))
+    n = F.size("data").cast("int")
     return decoded.select(
         "batch_id",
-        n.alias("n_events"),
-        F.coalesce(n.between(1, MAX_EVENTS_PER_BATCH), F.lit(False)).alias("ok"),
+        F.when(F.col("data").isNotNull(), n).alias("n_events"),
+        F.coalesce(n.between(1, MAX_EVENTS_PER_BATCH) & F.col("data").isNotNull(), F.lit(False)).alias("ok"),
     )
 
 
 def check_event_type(batches: DataFrame) -> DataFrame:
-    e = F.col("e")
     return element_rows(batches).select(
-        "batch_id", "pos", F.when(e["event_kind"] == "string", e["event"]).alias("event"), event_ok(e).alias("ok")
+        "batch_id", "pos", F.col("c.event_text").alias("event"), F.col("c.event_ok").alias("ok")
     )
 
 
 def check_domain_length(batches: DataFrame) -> DataFrame:
-    e = F.col("e")
     return element_rows(batches).select(
-        "batch_id", "pos", F.length(domain_text(e)).cast("int").alias("domain_length"), domain_length_ok(e).alias("ok")
+        "batch_id", "pos", F.col("c.domain_length").alias("domain_length"),
+        F.coalesce(F.col("c.domain_length").between(1, MAX_DOMAIN_LENGTH), F.lit(False)).alias("ok"),
     )
 
 
 def check_domain_format(batches: DataFrame) -> DataFrame:
-    e = F.col("e")
-    domain = valid_domain(domain_text(e))
     return element_rows(batches).select(
-        "batch_id", "pos", domain.alias("domain"), domain.isNotNull().alias("ok")
+        "batch_id", "pos", F.col("c.domain").alias("domain"), F.col("c.domain").isNotNull().alias("ok")
     )
 
 
 def parse_timestamps(batches: DataFrame) -> DataFrame:
-    e = F.col("e")
     return element_rows(batches).select(
-        "batch_id", "pos", event_time(e).alias("ts"), F.coalesce(event_time(e).isNotNull(), F.lit(False)).alias("ok")
+        "batch_id", "pos", F.col("c.ts").alias("ts"), F.col("c.ts").isNotNull().alias("ok")
     )
 
 
 def check_not_future(batches: DataFrame, as_of: str | None = None) -> DataFrame:
     """``ok`` when the event time is at or before ``as_of`` (default: receipt time)."""
-    e = F.col("e")
     limit = F.col("received_at") if as_of is None else F.lit(as_of).cast("timestamp")
     return element_rows(batches).select(
-        "batch_id", "pos", event_time(e).alias("ts"), limit.alias("as_of"),
-        F.coalesce(event_time(e) <= limit, F.lit(False)).alias("ok"),
+        "batch_id", "pos", F.col("c.ts").alias("ts"), limit.alias("as_of"),
+        F.coalesce(F.col("c.ts") <= limit, F.lit(False)).alias("ok"),
     )
 
 
@@ -315,9 +353,7 @@ LATENESS_BANDS = (
 
 def late_arrivals(batches: DataFrame) -> DataFrame:
     """Events per receipt day and lateness band, with the largest lateness seen."""
-    rows = element_rows(batches).select(
-        "received_at", event_time(F.col("e")).alias("ts")
-    ).where(F.col("ts").isNotNull())
+    rows = element_rows(batches).select("received_at", F.col("c.ts").alias("ts")).where(F.col("ts").isNotNull())
     lateness = F.unix_micros("received_at") - F.unix_micros("ts")
     band = F.lit("future")
     for name, lower in LATENESS_BANDS[1:]:

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from ..operators import habits as habit_ops
 from ..operators import reports as ops
 from ..operators.summary import SUMMARY_COLUMNS
+from ..session import checkpoint_root
 from . import common
 
 
@@ -85,8 +86,15 @@ def suggestions(spark: SparkSession, root: str, weeks: int = habit_ops.DEFAULT_W
 
 
 def weekly_digest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per user and week: totals, top domain, top category, suggestions fired."""
-    summary = common.summary(spark, root)
+    """One row per user and week: totals, top domain, top category, suggestions fired.
+
+    Four reductions read the summary, each needing different columns, so
+    the optimizer would prune four different plans and build the visits
+    four times; the summary is checkpointed once (to the shared
+    ``spark.checkpoint.dir``) and the reductions read it.
+    """
+    checkpoint_root(spark)
+    summary = common.summary(spark, root).checkpoint(eager=True)
     weekly = ops.weekly_report(summary)
     top_domain = ops.top_domains(summary, "week", 1).select(
         "user_id", "week_start", F.col("domain").alias("top_domain")

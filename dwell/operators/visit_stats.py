@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import MICROS_PER_SECOND, seconds_floor
+from ..functions.calendar import MICROS_PER_SECOND, floor_div, seconds_floor
 
 # Relative rank accuracy of the percentile sketch (1 / accuracy).
 QUANTILE_ACCURACY = 1000
@@ -103,3 +103,67 @@ GROUP BY domain, band"""
 
 # SQL cross-checks (DuckDB).  Reach is exact, which is within the allowed error.
 VISIT_LENGTH_HISTOGRAM_SQL, APPROX_DOMAIN_REACH_SQL = _stats_sql()
+
+
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+
+
+def hourly_profile(visits: DataFrame) -> DataFrame:
+    """Seconds and visits per user, domain and UTC hour of day (0 to 23).
+
+    Closed visits are cut at UTC hour boundaries and each piece is added
+    to its hour of day; ``visits`` counts visits that start in that hour
+    (open visits count there with 0 seconds).  The number of pieces per
+    visit is its length in hours, which a cap bounds when clocks cannot
+    be trusted.  Partial sums are combined map-side per (user, domain,
+    hour), so a busy user yields at most 24 rows per domain.
+    """
+    start = F.unix_micros("start")
+    end = F.unix_micros("end")
+    first_hour = floor_div(start, MICROS_PER_HOUR)
+    last_hour = F.when(end > start, floor_div(end - F.lit(1), MICROS_PER_HOUR)).otherwise(first_hour)
+    pieces = visits.select(
+        "user_id", "domain", start.alias("s"), end.alias("e"), first_hour.alias("h0"),
+        F.explode(F.sequence(first_hour, last_hour)).alias("h"),
+    )
+    hour_start = F.col("h") * F.lit(MICROS_PER_HOUR)
+    micros = F.when(
+        F.col("e").isNotNull(),
+        F.least(F.col("e"), hour_start + F.lit(MICROS_PER_HOUR)) - F.greatest(F.col("s"), hour_start),
+    ).otherwise(F.lit(0))
+    return (
+        pieces.select(
+            "user_id", "domain",
+            F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hour"),
+            micros.alias("micros"),
+            (F.col("h") == F.col("h0")).cast("long").alias("starts"),
+        )
+        .groupBy("user_id", "domain", "hour")
+        .agg(seconds_floor(F.sum("micros")).alias("total_seconds"), F.sum("starts").alias("visits"))
+    )
+
+
+def _hourly_sql() -> str:
+    from .visits import _visits_cte
+
+    hour = MICROS_PER_HOUR
+    return f"""
+WITH {_visits_cte()},
+spans AS (
+  SELECT user_id, domain, start_us, end_us, CAST(floor(start_us / {hour}.0) AS BIGINT) AS h0,
+         CASE WHEN end_us > start_us THEN CAST(floor((end_us - 1) / {hour}.0) AS BIGINT)
+              ELSE CAST(floor(start_us / {hour}.0) AS BIGINT) END AS h1
+  FROM visits
+),
+pieces AS (SELECT *, unnest(generate_series(h0, h1)) AS h FROM spans)
+SELECT user_id, domain, CAST(((h % 24) + 24) % 24 AS INTEGER) AS hour,
+       CAST(floor(sum(CASE WHEN end_us IS NULL THEN 0
+                           ELSE least(end_us, (h + 1) * {hour}) - greatest(start_us, h * {hour}) END) / 1000000)
+            AS BIGINT) AS total_seconds,
+       count(*) FILTER (WHERE h = h0) AS visits
+FROM pieces GROUP BY user_id, domain, CAST(((h % 24) + 24) % 24 AS INTEGER)
+"""
+
+
+# SQL cross-check (DuckDB).
+HOURLY_PROFILE_SQL = _hourly_sql()

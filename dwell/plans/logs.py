@@ -78,3 +78,8 @@ def normalize_event_log(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(events_path).select(
         "id", "user_id", "domain", "event_type", "timestamp", F.col("event_date").cast("date")
     )
+
+
+def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds and visits per user, domain and UTC hour of day, over the whole log."""
+    return visit_stats.hourly_profile(visits_of_log(common.events(spark, root)))

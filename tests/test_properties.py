@@ -99,3 +99,32 @@ def test_visits_and_summary_match_brute_force(spark, seed, bucket_seconds):
         for r in daily_domain_summary(df, bucket_seconds=bucket_seconds).collect()
     }
     assert summary == brute_summary(expected)
+
+
+def brute_hourly(visits):
+    out = defaultdict(lambda: [0, 0])
+    for u, d, start, end, _ in visits.values():
+        out[(u, d, start.hour)][1] += 1
+        if end is None:
+            out[(u, d, start.hour)][0] += 0
+            continue
+        cursor = start
+        while cursor < end:
+            next_hour = cursor.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+            piece_end = min(end, next_hour)
+            out[(u, d, cursor.hour)][0] += (piece_end - cursor) // dt.timedelta(microseconds=1)
+            cursor = piece_end
+    return {k: (v[0] // 1_000_000, v[1]) for k, v in out.items()}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_hourly_profile_matches_brute_force(spark, seed):
+    from dwell.operators.visit_stats import hourly_profile
+
+    rows = random_log(100 + seed)
+    df = spark.createDataFrame(rows, SCHEMAS[EVENTS])
+    got = {
+        (r.user_id, r.domain, r.hour): (r.total_seconds, r.visits)
+        for r in hourly_profile(build_visits(clean_events(df))).collect()
+    }
+    assert got == brute_hourly(brute_visits(rows))

@@ -17,8 +17,6 @@ def floor_div(value: Column, divisor: int) -> Column:
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
 
 
 def utc_date(ts: Column) -> Column:

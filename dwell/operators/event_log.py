@@ -10,7 +10,6 @@ by id.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from ..functions.calendar import utc_date
 from ..functions.domains import (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.batches import MAX_EVENTS_PER_BATCH, body_data, decode_events
 from ..functions.calendar import MICROS_PER_SECOND, floor_div, utc_date
-from ..functions.domains import MAX_DOMAIN_LENGTH, domain_is_valid, valid_domain, valid_domain_by_pattern
+from ..functions.domains import MAX_DOMAIN_LENGTH, valid_domain_by_pattern
 from ..functions.identity import DEFAULT_ANONYMOUS_SALT, anonymous_user_id, canonical_user_id, header_is_uuid4
 from ..functions.timestamps import parse_event_time
 from .event_log import EVENT_TYPES
@@ -66,12 +66,8 @@ def domain_text(e: Column) -> Column:
     return F.when(e["domain_kind"] == "string", e["domain"])
 
 
-def domain_length_ok(e: Column) -> Column:
-    return F.coalesce(F.length(domain_text(e)).between(1, MAX_DOMAIN_LENGTH), F.lit(False))
 
 
-def domain_format_ok(e: Column) -> Column:
-    return domain_is_valid(domain_text(e))
 
 
 def timestamp_present(e: Column) -> Column:
@@ -82,8 +78,6 @@ def event_time(e: Column) -> Column:
     return parse_event_time(e["timestamp"], e["timestamp_kind"])
 
 
-def timestamp_ok(e: Column, as_of: Column) -> Column:
-    return F.coalesce(event_time(e) <= as_of, F.lit(False))
 
 
 def _first_failure(checked: Column, ok) -> Column:
@@ -373,14 +367,6 @@ def late_arrivals(batches: DataFrame) -> DataFrame:
 _NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
 
 
-def _kind_sql(kind: str) -> str:
-    return (
-        f"CASE WHEN {kind} = 'VARCHAR' THEN 'string' WHEN {kind} IN {_NUMBER_KINDS} THEN 'number' "
-        f"WHEN {kind} = 'BOOLEAN' THEN 'boolean' WHEN {kind} = 'NULL' THEN 'null' "
-        f"WHEN {kind} = 'OBJECT' THEN 'object' WHEN {kind} = 'ARRAY' THEN 'array' END"
-    )
-
-
 def _uploads_cte(salt: str = DEFAULT_ANONYMOUS_SALT) -> str:
     from ..functions.domains import domain_is_valid_sql, normalize_domain_sql
     from ..functions.identity import anonymous_user_id_sql, canonical_user_id_sql

@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ..functions.calendar import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, midnight, utc_date
+from ..functions.calendar import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div
 
 VISIT_COLUMNS = ("user_id", "visit_id", "domain", "start", "end", "end_reason")
 

@@ -24,9 +24,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
-def midnight(date: Column) -> Column:
-    """Instant of 00:00 UTC on a date."""
-    return F.timestamp_micros(F.unix_date(date).cast("long") * F.lit(MICROS_PER_DAY))
 
 
 def week_start(date: Column) -> Column:

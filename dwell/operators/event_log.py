@@ -38,7 +38,7 @@ def candidate_events(events: DataFrame) -> DataFrame:
     Rows with an invalid domain are still present.  Consumers that shuffle
     anyway drop them after the shuffle (``build_visits`` does), because a
     filter placed here would be pushed below the projection and evaluate
-    the domain rules once per reference instead of once per row.
+    the domain rules once per use of the column instead of once per row.
     """
     typed = events.select(*EVENT_COLUMNS).where(
         F.col("id").isNotNull()

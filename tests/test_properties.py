@@ -1,8 +1,9 @@
-"""Visits and the daily summary against a brute-force reference on random logs.
+"""Visits and the daily summary against a brute-force walk on random logs.
 
-The reference walks each user's events in order with an explicit state
-machine; the Spark plan must agree on every generated log, including
-timestamp ties, exact copies of rows, invalid domains and unknown types.
+The brute-force version walks each user's events in order with an
+explicit state machine; the Spark plan must agree on every generated log,
+including timestamp ties, exact copies of rows, invalid domains and
+unknown types.
 """
 
 import datetime as dt

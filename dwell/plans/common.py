@@ -10,22 +10,27 @@ from ..sources import tables
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored event log of ``root``."""
     return tables.read_table(spark, root, tables.EVENTS)
 
 
 def batches(spark: SparkSession, root: str) -> DataFrame:
+    """The upload envelopes of ``root``."""
     return tables.read_table(spark, root, tables.BATCHES)
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
+    """The user accounts of ``root``."""
     return tables.read_table(spark, root, tables.USERS)
 
 
 def mapping(spark: SparkSession, root: str) -> DataFrame:
+    """The domain to category lookup of ``root``."""
     return tables.read_table(spark, root, tables.CATEGORY_MAPPING)
 
 
 def categories(spark: SparkSession, root: str) -> DataFrame:
+    """The category names of ``root``."""
     return tables.read_table(spark, root, tables.CATEGORIES)
 
 

@@ -35,30 +35,37 @@ def daily_domain_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct event id: the raw domain, its normalised form when valid, and the validity flag."""
     return log_ops.normalize_domains(common.events(spark, root))
 
 
 def scrub_to_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Privacy scrub of the log: every domain value reduced to its bare host (NULL without one)."""
     return log_ops.scrub_to_domains(common.events(spark, root))
 
 
 def domain_variants(spark: SparkSession, root: str) -> DataFrame:
+    """How raw domain texts collapse onto normalised domains, with events, users and first and last use per variant."""
     return log_ops.domain_variants(common.events(spark, root))
 
 
 def resent_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events stored more than once under different ids because a client re-sent its batch."""
     return log_ops.resent_events(common.events(spark, root))
 
 
 def approx_domain_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users per normalised domain over the whole log."""
     return visit_stats.approx_domain_reach(log_ops.candidate_events(common.events(spark, root)))
 
 
 def visit_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of closed-visit length per domain (mergeable sketch)."""
     return visit_stats.visit_length_quantiles(visits_of_log(common.events(spark, root)))
 
 
 def visit_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and time per domain in fixed length bands, open visits included."""
     return visit_stats.visit_length_histogram(visits_of_log(common.events(spark, root)))
 
 

@@ -20,68 +20,83 @@ def categorize_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exclude_deleted_users(spark: SparkSession, root: str) -> DataFrame:
+    """The daily summary without the rows of soft-deleted users, for reporting."""
     return ops.exclude_deleted_users(common.summary(spark, root), common.users(spark, root)).select(*SUMMARY_COLUMNS)
 
 
 def domain_totals(spark: SparkSession, root: str, start_date: str | None = None,
                   end_date: str | None = None) -> DataFrame:
+    """Time and visits per user and domain over an inclusive date range (open ends when omitted)."""
     return ops.domain_totals(common.summary(spark, root), start_date, end_date)
 
 
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily usage per user: seconds, visits and number of domains."""
     return ops.daily_report(common.summary(spark, root))
 
 
 def weekly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly usage per user over Monday-based UTC weeks: seconds, visits, domains and active days."""
     return ops.weekly_report(common.summary(spark, root))
 
 
 def category_report_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds, visits and domains per user, category and day."""
     return ops.category_report(common.summary(spark, root), common.mapping(spark, root),
                                common.categories(spark, root), "day")
 
 
 def category_report_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds, visits and domains per user, category and week."""
     return ops.category_report(common.summary(spark, root), common.mapping(spark, root),
                                common.categories(spark, root), "week")
 
 
 def top_domains_daily(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Each user's ``k`` busiest domains per day with their share of the day."""
     return ops.top_domains(common.summary(spark, root), "day", k)
 
 
 def top_domains_weekly(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Each user's ``k`` busiest domains per week with their share of the week."""
     return ops.top_domains(common.summary(spark, root), "week", k)
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users with any attention per UTC day, with their total time and visits."""
     return ops.active_users(common.summary(spark, root), "day")
 
 
 def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users with any attention per Monday-based week, with their total time and visits."""
     return ops.active_users(common.summary(spark, root), "week")
 
 
 def domain_daily_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users, seconds and visits per domain and day."""
     return ops.domain_daily_popularity(common.summary(spark, root))
 
 
 def uncategorized_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Domains without a category ranked by total time, to guide extending the mapping."""
     return ops.uncategorized_domains(common.summary(spark, root), common.mapping(spark, root),
                                      common.categories(spark, root))
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per known user id: account state and overall activity in the log."""
     return ops.user_activity_summary(common.events(spark, root), common.summary(spark, root),
                                      common.users(spark, root))
 
 
 def habit_profile(spark: SparkSession, root: str, weeks: int = habit_ops.DEFAULT_WEEKS) -> DataFrame:
+    """Per user, domain and week: time, visits, the user's week total and a trailing baseline."""
     return habit_ops.habit_profile(common.summary(spark, root), weeks)
 
 
 def suggestions(spark: SparkSession, root: str, weeks: int = habit_ops.DEFAULT_WEEKS,
                 thresholds: habit_ops.SuggestionThresholds = habit_ops.SuggestionThresholds()) -> DataFrame:
+    """Habit-based suggestions: one row per rule that holds for a user, domain and week."""
     return habit_ops.suggestions(habit_ops.habit_profile(common.summary(spark, root), weeks), thresholds)
 
 

@@ -8,7 +8,7 @@ week it started, because that is how ``S`` splits it.
 Category lookups join the summary with the two fixed-size lookup tables
 (``domain_category_mapping`` and ``domain_categories``).  They are
 broadcast: their size does not grow with the event log, and
-``categorize`` checks it before it hints.
+``categorize`` checks the optimizer's size estimate before it hints.
 """
 
 from __future__ import annotations
@@ -22,8 +22,14 @@ from .ranking import global_row_number
 
 UNCATEGORIZED = "uncategorized"
 
-# Largest lookup, in rows, that is broadcast; larger lookups are shuffled.
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
+# Largest lookup, by the optimizer's size estimate, that is broadcast;
+# larger lookups are joined with a shuffle.
+MAX_BROADCAST_LOOKUP_BYTES = 64 * 1024 * 1024
+
+
+def estimated_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def with_week(summary: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def categorize(df: DataFrame, mapping: DataFrame, categories: DataFrame) -> Data
     A left join on a lookup with unique domains, so the row count is kept.
     """
     lookup = category_lookup(mapping, categories)
-    if mapping.count() <= MAX_BROADCAST_LOOKUP_ROWS:
+    if estimated_size_bytes(lookup) <= MAX_BROADCAST_LOOKUP_BYTES:
         lookup = F.broadcast(lookup)
     return df.join(lookup, "domain", "left").withColumn(
         "category", F.coalesce(F.col("category"), F.lit(UNCATEGORIZED))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import Encoder
+from .tokens import encoder
 
 #: Tokens that a task gathers before it fills windows (16 MB of ids).
 BUFFER_TOKENS = 1 << 22
@@ -138,12 +138,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(contents.value)
+        encode = encoder(contents.value).encode
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         rows, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                for row in packer.add(doc_id.as_py(), encoder.encode([text.as_py()])[0] + end):
+                for row in packer.add(doc_id.as_py(), encode([text.as_py()])[0] + end):
                     rows.append(row)
                     held += row[2]
                 if packer.tokens >= BUFFER_TOKENS:

@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import Encoder
+from .tokens import encoder
 
 #: Magic numbers of the seekable format: a skippable frame, and the end of a seek table.
 SEEK_FRAME, INDEX_FRAME, SEEKABLE = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
@@ -120,7 +120,7 @@ def write_frames(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder, writer = TaskContext.get().partitionId(), Encoder(contents.value), None
+        part, encode, writer = TaskContext.get().partitionId(), encoder(contents.value).encode, None
         path, ids_written = posixpath.join(folder, f"shard-{part:06d}-{uuid.uuid4().hex}.ids.zst"), 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
@@ -128,7 +128,7 @@ def write_frames(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
                     store, local = pyarrow.fs.FileSystem.from_uri(path)
                     store.create_dir(posixpath.dirname(local), recursive=True)
                     writer = FrameWriter(store.open_output_stream(local, compression=None))
-                ids = encoder.encode([text.as_py()])[0] + end
+                ids = encode([text.as_py()])[0] + end
                 writer.add(doc_id.as_py(), ids)
                 ids_written += len(ids) // 4
         if writer is not None:

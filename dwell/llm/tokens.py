@@ -40,14 +40,14 @@ def _stretches(text: str) -> Iterator[str]:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, one task at a time.
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
     Strings of special tokens in a text count as ordinary text.  At most
     ``max_words`` words are kept; frequent words come early, so later ones
     are encoded anew each time without much loss.
     """
 
-    def __init__(self, contents: str, max_words: int = 800_000):
+    def __init__(self, contents: str, max_words: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         from tokenizers import Tokenizer
 
@@ -76,3 +76,14 @@ class Encoder:
             known.update(found)
             return b"".join([known[word] for word in words])
         return b"".join([found[word] if word in found else known[word] for word in words])
+
+
+_encoders: dict[str, Encoder] = {}
+
+
+def encoder(contents: str) -> Encoder:
+    """The encoder of this Python worker, with the words that its earlier tasks have met."""
+    if contents not in _encoders:
+        _encoders.clear()
+        _encoders[contents] = Encoder(contents)
+    return _encoders[contents]

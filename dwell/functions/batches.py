@@ -10,6 +10,8 @@ element becomes a struct holding, for the three members, their text
 the kind is NULL for a missing member.  Unknown members are ignored.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,21 +46,53 @@ def _member_text(v: Column, kind: Column) -> Column:
     return F.when(kind != "null", v.cast("string"))
 
 
+def _whole(before: str, body: Column, after: str) -> Column:
+    return F.concat(F.lit(before), body, F.lit(after))
+
+
 def body_data(body: Column) -> Column:
-    """The ``data`` array of a body as ``array<variant>``, NULL when absent."""
-    return F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+    """The ``data`` array of a body as ``array<variant>``, NULL when absent.
+
+    The parser stops after the first JSON value, so the body is put inside an
+    array and inside an object: only a body that is one whole value is valid in both.
+    """
+    alone = F.try_parse_json(_whole("[", body, "]")).isNotNull()
+    return F.try_variant_get(F.when(alone, F.try_parse_json(_whole('{"body":', body, "}"))), "$.body.data", "array<variant>")
+
+
+def body_data_with_repeats(body: Column) -> Column:
+    """The ``data`` array of a body that repeats members, which a VARIANT cannot hold; NULL when it cannot be read.
+
+    Only the known members are read; of a repeated one the last counts.
+    """
+    members = ", ".join(f"{m}: variant" for m in EVENT_MEMBERS)
+    data = f"struct<data: array<struct<{members}>>>"
+    alone = F.from_json(_whole("[", body, "]"), f"array<{data}>")
+    return F.when(F.size(alone) == 1, F.from_json(_whole('{"body":', body, "}"), f"struct<body: {data}>")["body"]["data"])
+
+
+def _decoded(member: Callable[[str], Column]) -> Column:
+    """Struct of member texts and kinds, given how to get a member as VARIANT."""
+    fields = []
+    for name in EVENT_MEMBERS:
+        kind = json_kind(member(name))
+        fields += [_member_text(member(name), kind).alias(name), kind.alias(f"{name}_kind")]
+    return F.struct(*fields)
 
 
 def decode_element(e: Column) -> Column:
     """Struct of member texts and kinds; NULL when the element is not an object."""
-    fields = []
-    for member in EVENT_MEMBERS:
-        v = F.try_variant_get(e, f"$.{member}", "variant")
-        kind = json_kind(v)
-        fields += [_member_text(v, kind).alias(member), kind.alias(f"{member}_kind")]
-    return F.when(json_kind(e) == "object", F.struct(*fields))
+    return F.when(json_kind(e) == "object", _decoded(lambda name: F.try_variant_get(e, f"$.{name}", "variant")))
 
 
 def decode_events(body: Column) -> Column:
-    """``array<struct>`` of decoded elements, NULL unless the body has a data array."""
-    return F.transform(body_data(body), decode_element)
+    """``array<struct>`` of decoded elements, NULL unless the body is one JSON object with a data array."""
+    return F.coalesce(
+        F.transform(body_data(body), decode_element),
+        F.transform(body_data_with_repeats(body), lambda e: F.when(e.isNotNull(), _decoded(lambda name: e[name]))),
+    )
+
+
+def event_count(body: Column) -> Column:
+    """Number of elements of ``data``, NULL unless the body is one JSON object with a data array."""
+    return F.coalesce(F.array_size(body_data(body)), F.array_size(body_data_with_repeats(body)))

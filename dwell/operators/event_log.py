@@ -55,8 +55,8 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id (rows sharing an id are copies)."""
-    return events.dropDuplicates(["id"])
+    """One row per event id: rows sharing an id are copies, equal in every column."""
+    return events.distinct()
 
 
 def normalize_domains(events: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ def categorize(df: DataFrame, mapping: DataFrame, categories: DataFrame) -> Data
     A left join on a lookup with unique domains, so the row count is kept.
     """
     lookup = category_lookup(mapping, categories)
-    if estimated_size_bytes(lookup) <= MAX_BROADCAST_LOOKUP_BYTES:
+    # The estimate of a join is the product of its sides; the lookup holds at most their sum.
+    if estimated_size_bytes(mapping) + estimated_size_bytes(categories) <= MAX_BROADCAST_LOOKUP_BYTES:
         lookup = F.broadcast(lookup)
     return df.join(lookup, "domain", "left").withColumn(
         "category", F.coalesce(F.col("category"), F.lit(UNCATEGORIZED))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.batches import MAX_EVENTS_PER_BATCH, body_data, decode_events
+from ..functions.batches import MAX_EVENTS_PER_BATCH, decode_events, event_count
 from ..functions.calendar import MICROS_PER_SECOND, floor_div, utc_date
 from ..functions.domains import MAX_DOMAIN_LENGTH, valid_domain_by_pattern
 from ..functions.identity import DEFAULT_ANONYMOUS_SALT, anonymous_user_id, canonical_user_id, header_is_uuid4
@@ -275,13 +275,10 @@ def check_required_fields(batches: DataFrame) -> DataFrame:
 
 
 def check_batch_size(batches: DataFrame) -> DataFrame:
-    decoded = distinct_batches(batches).select("batch_id", body_data(F.col("body")).alias("data"))
-    n = F.size("data").cast("int")
-    return decoded.select(
-        "batch_id",
-        F.when(F.col("data").isNotNull(), n).alias("n_events"),
-        F.coalesce(n.between(1, MAX_EVENTS_PER_BATCH) & F.col("data").isNotNull(), F.lit(False)).alias("ok"),
-    )
+    """Per batch: the number of events, NULL without a data list, and whether it is allowed."""
+    counted = distinct_batches(batches).select("batch_id", event_count(F.col("body")).cast("int").alias("n_events"))
+    return counted.select(
+        "batch_id", "n_events", F.coalesce(F.col("n_events").between(1, MAX_EVENTS_PER_BATCH), F.lit(False)).alias("ok"))
 
 
 def check_event_type(batches: DataFrame) -> DataFrame:

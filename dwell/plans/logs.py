@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ..operators import event_log as log_ops
 from ..operators import visit_stats
+from ..operators.ingest import with_event_date
 from ..operators.summary import SUMMARY_COLUMNS, visits_of_log
 from ..operators.visits import SLICE_COLUMNS, VISIT_COLUMNS, split_by_day as split_visits
+from ..session import fixed
 from ..sources import tables
 from . import common
 
@@ -79,12 +81,12 @@ def normalize_event_log(spark: SparkSession, root: str, out: str | None = None)
     """
     store = common.output_folder(spark, out, "normalized-log")
     normalised, invalid = log_ops.normalize_event_log(common.events(spark, root))
-    events_path = tables.table_path(store, tables.EVENTS)
-    normalised.write.mode("overwrite").partitionBy("event_date").parquet(events_path)
+    # Both are fixed first, since the rewritten log may replace the one they are made from.
+    normalised, invalid = fixed(normalised), fixed(invalid)
+    tables.write_dated(normalised, tables.table_path(store, tables.EVENTS), "overwrite", "event_date", "id")
     invalid.write.mode("overwrite").parquet(tables.table_path(store, tables.INVALID_EVENTS))
-    return spark.read.parquet(events_path).select(
-        "id", "user_id", "domain", "event_type", "timestamp", F.col("event_date").cast("date")
-    )
+    return with_event_date(tables.read_stored(spark, store, tables.EVENTS).select(
+        "id", "user_id", "domain", "event_type", "timestamp"))
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ..functions.calendar import utc_date
 from ..functions.identity import DEFAULT_ANONYMOUS_SALT
 from ..operators import ingest as ingest_ops
 from ..operators import uploads as ops
+from ..session import fixed
 from ..sources import tables
 from . import common
 
@@ -76,11 +77,12 @@ def rejected_batches(spark: SparkSession, root: str, out: str | None = None) ->
     """
     store = common.output_folder(spark, out, "quarantine")
     path = tables.table_path(store, tables.REJECTIONS)
-    ops.rejected_batches(validated(spark, root)).select(
+    rows = ops.rejected_batches(validated(spark, root)).select(
         "batch_id", "pos", "field", "code", "message",
         utc_date(F.col("received_at")).alias("received_date"),
-    ).write.mode("overwrite").partitionBy("received_date").parquet(path)
-    return spark.read.parquet(path).select("batch_id", "pos", "field", "code", "message")
+    )
+    tables.write_dated(rows, path, "overwrite", "received_date", "batch_id")
+    return tables.read_stored(spark, store, tables.REJECTIONS).select("batch_id", "pos", "field", "code", "message")
 
 
 def flatten_events(spark: SparkSession, root: str) -> DataFrame:
@@ -109,16 +111,22 @@ def replayed_events(spark: SparkSession, root: str) -> DataFrame:
     return ingest_ops.replayed_events(incoming, common.events(spark, root))
 
 
-def ensure_users(spark: SparkSession, root: str) -> DataFrame:
-    """Users of accepted batches missing from ``users`` (the rows an ingest appends)."""
-    accepted = ops.accepted_batches(validated(spark, root))
-    return ingest_ops.new_users(accepted, common.users(spark, root))
+def ensure_users(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the users of accepted batches that ``store`` lacks to its users; returns the new rows.
 
+    Without ``store``, a new store is made from ``root``'s tables.
+    """
+    accepted = fixed(ops.accepted_batches(validated(spark, root)))
+    return ingest_ops.append_users(accepted, store or seeded_store(spark, root))
+
+
+def append_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append accepted events whose id ``store`` lacks to its event log; returns the new rows.
 
-def append_events(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted events whose id the stored log lacks (the rows an ingest appends)."""
+    Without ``store``, a new store is made from ``root``'s tables.
+    """
     incoming = ops.flatten_events(validated(spark, root)).drop("batch_id", "pos")
-    return ingest_ops.unseen_events(incoming, common.events(spark, root)).select(*ingest_ops.APPENDED_COLUMNS)
+    return ingest_ops.append_events(incoming, store or seeded_store(spark, root))
 
 
 def seed_store(spark: SparkSession, root: str, store: str) -> None:
@@ -128,9 +136,15 @@ def seed_store(spark: SparkSession, root: str, store: str) -> None:
     quarantine table starts empty.
     """
     common.users(spark, root).write.mode("errorifexists").parquet(tables.table_path(store, tables.USERS))
-    ingest_ops.with_event_date(common.events(spark, root)).write.mode("errorifexists").partitionBy(
-        "event_date"
-    ).parquet(tables.table_path(store, tables.EVENTS))
+    tables.write_dated(ingest_ops.with_event_date(common.events(spark, root)),
+                       tables.table_path(store, tables.EVENTS), "errorifexists", "event_date", "id")
+
+
+def seeded_store(spark: SparkSession, root: str) -> str:
+    """A new store under ``spark.checkpoint.dir`` with ``root``'s users and event log."""
+    store = common.output_folder(spark, None, "store")
+    seed_store(spark, root, store)
+    return store
 
 
 def ingest_batches(spark: SparkSession, root: str, store: str | None = None,
@@ -140,8 +154,4 @@ def ingest_batches(spark: SparkSession, root: str, store: str | None = None,
     Without ``store``, a new store is made under ``spark.checkpoint.dir``
     and seeded with ``root``'s users and event log.
     """
-    if store is None:
-        store = common.output_folder(spark, None, "store")
-        seed_store(spark, root, store)
-    appended = ingest_ops.ingest(spark, common.batches(spark, root), store, salt)
-    return appended.select(*ingest_ops.APPENDED_COLUMNS)
+    return ingest_ops.ingest(common.batches(spark, root), store or seeded_store(spark, root), salt)

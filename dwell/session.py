@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def fixed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    Every later step reads the same rows, even when the tables behind them
+    change or an executor is lost.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -82,6 +82,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table that this package writes, with its declared columns.
+
+    A partitioned table without rows has no files to infer columns from, so
+    the schema is given.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def write_dated(rows: DataFrame, path: str, mode: str, *order: str) -> None:
+    """Write ``rows`` partitioned by the date column ``order[0]``.
+
+    Rows are dealt out by ranges of ``order`` first, so that each task writes
+    to few dates and a busy date is shared by several tasks.
+    """
+    rows.repartitionByRange(*order).write.mode(mode).partitionBy(order[0]).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, checked through the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -33,7 +33,7 @@ def start_ingest_stream(spark: SparkSession, source: str, store: str, checkpoint
     """Start the ingest query; ``available_now`` processes what exists and stops."""
 
     def ingest_micro_batch(batch: DataFrame, epoch_id: int) -> None:
-        ingest(spark, batch, store, salt, run_id=f"epoch-{epoch_id}")
+        ingest(batch, store, salt)
 
     writer = read_envelope_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
         ingest_micro_batch

@@ -18,24 +18,22 @@ from dwell.operators.visits import build_visits
 from dwell.sources.tables import EVENTS, SCHEMAS
 
 BASE = dt.datetime(2025, 4, 5, 22, 0, tzinfo=dt.timezone.utc)
-DOMAINS = ["a.test", "B.test", "www.c.test", "https://a.test/x", "localhost", "d.test:8080"]
-
-
-def normalized(raw):
-    v = raw.strip().lower()
-    if "." not in v:
-        return None
-    v = v[7:] if v.startswith("http://") else v[8:] if v.startswith("https://") else v
-    v = v.split("/")[0].split(":")[0]
-    v = v[4:] if v.startswith("www.") else v
-    return v if 1 <= len(v) <= 255 else None
+# Domain texts as sent, and what each counts as.
+DOMAINS = {
+    "a.test": "a.test",
+    "B.test": "b.test",
+    "www.c.test": "c.test",
+    "https://a.test/x": "a.test",
+    "localhost": None,
+    "d.test:8080": "d.test",
+}
 
 
 def brute_visits(rows):
     by_user = defaultdict(dict)
     for i, u, d, t, ts in rows:
-        if t in ("active", "inactive") and normalized(d) is not None:
-            by_user[u][i] = (ts, i, normalized(d), t)
+        if t in ("active", "inactive") and DOMAINS[d] is not None:
+            by_user[u][i] = (ts, i, DOMAINS[d], t)
     visits = {}
     for u, events in by_user.items():
         ordered = sorted(events.values())
@@ -75,7 +73,7 @@ def random_log(seed, n=60):
         user = rng.choice(["u1", "u2", "u3"])
         ts = BASE + dt.timedelta(seconds=rng.choice([0, 1, 30, 600, 3600, 7200]) * rng.randint(0, 40))
         kind = rng.choice(["active", "active", "inactive", "inactive", "ACTIVE"])
-        rows.append((i, user, rng.choice(DOMAINS), kind, ts))
+        rows.append((i, user, rng.choice(list(DOMAINS)), kind, ts))
     rows += rng.sample(rows, 5)  # exact copies of some rows
     return rows
 

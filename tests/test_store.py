@@ -16,6 +16,7 @@ from dwell.operators import summary_store
 from dwell.operators.summary import SUMMARY_COLUMNS, daily_domain_summary
 from dwell.operators.uploads import rejected_batches, validated_batches
 from dwell.plans import common
+from dwell.plans import uploads as upload_jobs
 from dwell.plans.uploads import append_events, ensure_users, seed_store
 from dwell.sources import tables
 from dwell.sources.tables import EVENTS, SCHEMAS
@@ -41,7 +42,7 @@ def test_ingest_is_replay_safe(spark, data_dir):
     expected_events = rows_of(append_events(spark, root), ["id", "user_id", "domain", "event_type", "timestamp"])
     expected_users = rows_of(ensure_users(spark, root), ["id", "created_at"])
 
-    appended = ingest_ops.ingest(spark, common.batches(spark, root), store)
+    appended = ingest_ops.ingest(common.batches(spark, root), store)
     assert rows_of(appended, ["id", "user_id", "domain", "event_type", "timestamp"]) == expected_events
     users = spark.read.parquet(tables.table_path(store, tables.USERS))
     assert users.count() == common.users(spark, root).count() + len(expected_users)
@@ -49,7 +50,7 @@ def test_ingest_is_replay_safe(spark, data_dir):
     expected_quarantine = rejected_batches(validated_batches(common.batches(spark, root)))
     assert rows_of(quarantine, ["batch_id", "field", "code"]) == rows_of(expected_quarantine, ["batch_id", "field", "code"])
 
-    again = ingest_ops.ingest(spark, common.batches(spark, root), store)
+    again = ingest_ops.ingest(common.batches(spark, root), store)
     assert again.count() == 0
     assert spark.read.parquet(tables.table_path(store, tables.USERS)).count() == users.count()
     assert spark.read.parquet(tables.table_path(store, tables.REJECTIONS)).count() == quarantine.count()
@@ -67,11 +68,10 @@ def test_refresh_equals_rebuild(spark, data_dir):
     summary_store.rebuild(spark.read.parquet(tables.table_path(store, EVENTS)), path, built_at)
     before = {(r.user_id, r.domain, r.date): r for r in summary_store.read_summaries(spark, path).collect()}
 
-    appended = ingest_ops.ingest(spark, common.batches(spark, root), store)
+    appended = ingest_ops.ingest(common.batches(spark, root), store)
     touched = {r.user_id for r in appended.select("user_id").distinct().collect()}
     all_events = spark.read.parquet(tables.table_path(store, EVENTS))
-    summary_store.refresh(spark, all_events, appended.select("user_id"), path, refreshed_at,
-                          staging_root=posixpath.join(store, "_staging"))
+    summary_store.refresh(spark, all_events, appended.select("user_id"), path, refreshed_at)
     after = summary_store.read_summaries(spark, path)
     full = daily_domain_summary(all_events)
     assert rows_of(after, SUMMARY_COLUMNS) == rows_of(full, SUMMARY_COLUMNS)
@@ -92,8 +92,7 @@ def test_refresh_deletes_emptied_days(spark):
     summary_store.rebuild(spark.read.parquet(events_path), path, dt.datetime(2025, 4, 8))
     spark.createDataFrame([timeline.LATE_EVENT], SCHEMAS[EVENTS]).write.mode("append").parquet(events_path)
     late_user = spark.createDataFrame([(timeline.B,)], "user_id string")
-    summary_store.refresh(spark, spark.read.parquet(events_path), late_user, path, dt.datetime(2025, 4, 9),
-                          staging_root=posixpath.join(store, "_staging"))
+    summary_store.refresh(spark, spark.read.parquet(events_path), late_user, path, dt.datetime(2025, 4, 9))
     got = {(r.user_id, r.domain, r.date.isoformat()): (r.total_seconds, r.active_count)
            for r in summary_store.read_summaries(spark, path).collect()}
     expected = dict(timeline.SUMMARY)
@@ -102,6 +101,65 @@ def test_refresh_deletes_emptied_days(spark):
     assert got == expected
 
 
+BODY = '{"data": [{"event": "active", "domain": "a.test", "timestamp": "2026-04-20T10:00:00Z"}]}'
+RECEIVED = dt.datetime(2026, 4, 21, tzinfo=dt.timezone.utc)
+
+
+def envelopes(spark, *bodies):
+    """One envelope per body, made up for the test."""
+    return spark.createDataFrame([(10**14 + k, None, body, RECEIVED) for k, body in enumerate(bodies)], SCHEMAS[tables.BATCHES])
+
+
+def test_ingest_into_a_new_store(spark):
+    store = new_folder()
+    tables.init_tables(spark, store)
+    clean = envelopes(spark, BODY, BODY)
+    assert ingest_ops.ingest(clean, store).count() == 2
+    assert ingest_ops.ingest(clean, store).count() == 0
+    assert ingest_ops.ingest(envelopes(spark, BODY, BODY, "{}"), store).count() == 0
+    assert tables.read_stored(spark, store, tables.REJECTIONS).count() == 1
+
+
+def test_quarantine_without_rejections(spark):
+    root = new_folder()
+    envelopes(spark, BODY).write.parquet(tables.table_path(root, tables.BATCHES))
+    assert upload_jobs.rejected_batches(spark, root).count() == 0
+
+
+def test_added_users_and_events_are_stored_once(spark):
+    root, store = new_folder(), new_folder()
+    tables.init_tables(spark, store)
+    envelopes(spark, BODY, BODY).write.parquet(tables.table_path(root, tables.BATCHES))
+    for job, name in ((ensure_users, tables.USERS), (append_events, EVENTS)):
+        added = job(spark, root, store)
+        assert added.count() == 2
+        assert rows_of(tables.read_stored(spark, store, name), ["id"]) == rows_of(added, ["id"])
+        assert job(spark, root, store).count() == 0
+
+
+def test_a_stored_id_is_never_appended_again(spark):
+    stored = spark.createDataFrame([(7, "u", "a.test", "active", timeline.ts("2025-01-01 00:00:00"))], SCHEMAS[EVENTS])
+    moved = spark.createDataFrame([(7, "u", "a.test", "active", timeline.ts("2025-03-01 00:00:00"))], SCHEMAS[EVENTS])
+    assert ingest_ops.unseen_events(moved, stored).count() == 0
+
+
+def test_refresh_without_new_events_and_with_many_emptied_days(spark):
+    store, day = new_folder(), dt.datetime(2025, 4, 8)
+    path = tables.table_path(store, tables.SUMMARIES)
+    start, end = timeline.ts("2024-01-01 12:00:00"), timeline.ts("2024-03-01 12:00:00")
+    rows = [(1, "u", "a.test", "active", start), (2, "u", "a.test", "inactive", end)]
+    events = spark.createDataFrame(rows, SCHEMAS[EVENTS])
+    summary_store.rebuild(events, path, day)
+    assert summary_store.read_summaries(spark, path).count() == 61
+    users = spark.createDataFrame([("u",)], "user_id string")
+    summary_store.refresh(spark, events, users.limit(0), path, day)
+    late = spark.createDataFrame([*rows, (3, "u", "b.test", "active", start + dt.timedelta(minutes=1))], SCHEMAS[EVENTS])
+    summary_store.refresh(spark, late, users, path, day)
+    got = rows_of(summary_store.read_summaries(spark, path), SUMMARY_COLUMNS)
+    assert got == rows_of(daily_domain_summary(late), SUMMARY_COLUMNS)
+    assert {r[2] for r in got} == {start.date()}
+
+
 def _arrive(df, folder, parts):
     ordered = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark").sql.Window.orderBy("id")))
     for p in range(1, parts + 1):
@@ -113,7 +171,7 @@ def test_ingest_stream_matches_batch_across_restart(spark, data_dir):
     batch_store, stream_store = new_folder(), new_folder()
     seed_store(spark, root, batch_store)
     seed_store(spark, root, stream_store)
-    expected = ingest_ops.ingest(spark, common.batches(spark, root), batch_store)
+    expected = ingest_ops.ingest(common.batches(spark, root), batch_store)
 
     work = new_folder()
     source, checkpoint = posixpath.join(work, "source"), posixpath.join(work, "checkpoint")
@@ -151,6 +209,21 @@ def test_summaries_stream_matches_batch(spark, data_dir):
     assert rows_of(got, SUMMARY_COLUMNS) == rows_of(daily_domain_summary(events), SUMMARY_COLUMNS)
 
 
+def test_visit_state_keeps_neighbouring_large_ids(spark):
+    work, base = new_folder(), 18_000_000_000_000_001
+    source, checkpoint = posixpath.join(work, "events"), posixpath.join(work, "checkpoint")
+    at = timeline.ts("2025-04-05 10:00:00")
+    events = [(base + k, "u", "a.test", ("active", "inactive")[k % 2], at + dt.timedelta(seconds=k)) for k in range(20)]
+    flush = (base + 99, "u", "flush.test", "inactive", at + dt.timedelta(days=3))
+    for rows in (events, [flush]):
+        spark.createDataFrame(rows, SCHEMAS[EVENTS]).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(SCHEMAS[EVENTS]).option("maxFilesPerTrigger", 1).parquet(source)
+    closed_visits_stream(stream, delay="1 hour").writeStream.format("memory").queryName("large_ids").option(
+        "checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start().awaitTermination()
+    got = {r.visit_id: r.end_reason for r in spark.sql("SELECT * FROM large_ids").collect()}
+    assert got == {base + k: "inactive" for k in range(0, 20, 2)}
+
+
 def test_visits_stream_emits_closed_visits(spark):
     work = new_folder()
     source, checkpoint = posixpath.join(work, "events"), posixpath.join(work, "checkpoint")

@@ -115,3 +115,16 @@ def test_late_arrival_bands(spark):
     assert bands["under_1d"].max_lateness_seconds == 7200
     assert bands["under_1m"].max_lateness_seconds == 0
     assert bands["future"].max_lateness_seconds == -1
+
+
+def test_bodies_are_read_as_one_whole_value(spark):
+    """The bodies are made up for the test: damaged ones and one that repeats unknown members."""
+    event = '{"event": "active", "domain": "a.test", "timestamp": "2026-04-20T10:00:00Z", "x": 1, "x": 2}'
+    good = '{"y": 1, "y": 2, "data": [%s]}' % event
+    bodies = {1: good, 2: good + " trailing", 3: good + "}", 4: good + good, 5: good + "," + good, 6: '{"data": []}],['}
+    received = dt.datetime(2026, 4, 21, tzinfo=dt.timezone.utc)
+    batches = spark.createDataFrame([(k, None, b, received) for k, b in bodies.items()], SCHEMAS[BATCHES])
+    assert {r.batch_id for r in uploads.parse_batches(batches).where("parsed").collect()} == {1}
+    validated = uploads.validated_batches(batches)
+    assert {(r.batch_id, r.field) for r in uploads.rejected_batches(validated).collect()} == {(k, "body") for k in range(2, 7)}
+    assert [r.id for r in uploads.flatten_events(validated).collect()] == [100]

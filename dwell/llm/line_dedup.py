@@ -5,9 +5,11 @@ at least ``least_words`` = 5 words take part, so two lines that count as
 equal share four fifths of their words; shorter ones say too little.
 
 1. Equal lines meet by the hash of their words; the earliest stays.
-2. Two lines one edit apart have the same first or the same last words.
-   Lines that share neither with another line have no partner.
-3. The others emit their deletion neighbourhood: the line itself and every
+2. Two lines one edit apart share the first or the last half of their words.
+   The halves that several lines share go into a bit set of fixed size, and
+   only lines that hit it can have a partner.  A false hit costs some work and
+   changes no result.
+3. These lines emit their deletion neighbourhood: the line itself and every
    variant with one word left out, as hashed keys.  Lines with the same
    variant at the same place differ in one word; a line that equals another's
    variant is that line with a word left out.
@@ -21,55 +23,50 @@ A line goes if an earlier line is equal or one edit away.  "Earlier" follows
 from __future__ import annotations
 
 from collections.abc import Iterator
+from struct import unpack
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from .tables import free_name
+from .tables import free_name, settle
 
 #: Place of a line in the corpus, for "earlier".
 PLACE = ["doc", "print", "line"]
-PLACE_TYPE = "struct<doc: long, print: long, line: int>"
+#: Size of the set of shared halves: 2 ** 27 bits are 16 MB, enough for some ten million halves.
+SET_BITS = 27
 
 
-def _hash(words: list[bytes], seed: int = 0) -> int:
-    """Signed 64-bit hash of a run of words."""
-    value = xxhash.xxh3_64_intdigest(b" ".join(words), seed)
-    return value - (1 << 64) if value >> 63 else value
+def halves(words: list[bytes]) -> list[int]:
+    """Hashes of the first and the last words; two lines one edit apart have one of them in common.
 
-
-def end_keys(words: list[bytes]) -> list[int]:
-    """Hashes of the first and the last words, as many as two lines one edit apart must share at one end.
-
-    The number of words is a power of two below half the line.  Where a line
-    one word shorter would use fewer, both numbers are used.
+    The number of words is half the line's, or half that of a line one word shorter.
     """
-    def width(n: int) -> int:
-        return 1 << (((n - 1) // 2).bit_length() - 1)
-
-    widths = {width(len(words)), width(max(3, len(words) - 1))}
-    return [h for w in sorted(widths) for h in (_hash(words[:w], 2 * w), _hash(words[-w:], 2 * w + 1))]
+    n = len(words)
+    found = []
+    for width in {(n - 1) // 2, (n - 2) // 2}:
+        found.append(unpack("<q", xxh3_64_digest(b" ".join(words[:width]), 1))[0])
+        found.append(unpack("<q", xxh3_64_digest(b" ".join(words[-width:]), 2))[0])
+    return found
 
 
-def variants(words: list[bytes]) -> list[tuple[int, int]]:
-    """The deletion neighbourhood as (key, side).
+def variants(words: list[bytes]) -> tuple[np.ndarray, list[int]]:
+    """The deletion neighbourhood as keys and their sides.
 
     Side 0 is the line itself and side 1 a variant that may equal another line;
     side 2 is a variant tied to the place of the missing word.
     """
-    joined, starts, at = b" ".join(words) + b" ", [], 0
-    for word in words:
-        starts.append(at)
-        at += len(word) + 1
-    starts.append(at)
-    out = [(_hash([joined]), 0)]
-    for k in range(len(words)):
-        rest = joined[:starts[k]] + joined[starts[k + 1]:]
-        out += [(_hash([rest]), 1), (_hash([rest], k + 1), 2)]
-    return out
+    line = b" ".join(words) + b" "
+    keys, start = [xxh3_64_digest(line)], 0
+    for k, word in enumerate(words):
+        end = start + len(word) + 1
+        rest = line[:start] + line[end:]
+        keys += (xxh3_64_digest(rest), xxh3_64_digest(rest, k + 1))
+        start = end
+    return np.frombuffer(b"".join(keys), "<i8"), [0, *(1, 2) * len(words)]
 
 
 def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
@@ -82,77 +79,102 @@ def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
     return a[same + 1:] == b[same + (len(a) == len(b)):]
 
 
-def _line_facts(least_words: int):
+def _lines(batch: pa.RecordBatch, least_words: int) -> Iterator[tuple[int | None, int, int, list[bytes]]]:
+    """Place and lower-cased words of each line of a batch of texts that is long enough."""
+    for doc, seal, text in zip(*(column.to_pylist() for column in batch.columns)):
+        for number, line in enumerate(text.encode().lower().split(b"\n")):
+            words = line.split()
+            if len(words) >= least_words:
+                yield doc, seal, number, words
+
+
+def _batch(names: list[str], types: list[pa.DataType], columns: list[list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def _facts(texts: DataFrame, least_words: int) -> DataFrame:
+    """Place, 128-bit hash and halves of every line."""
     def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, seal, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                for number, line in enumerate(text.encode().lower().split(b"\n")):
-                    words = line.split()
-                    if len(words) >= least_words:
-                        rows.append((doc, seal, number, _hash(words), _hash(words, 1), end_keys(words)))
-            columns = list(zip(*rows)) or [[]] * 6
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*PLACE, "h1", "h2", "ends"])
-    return facts
-
-
-def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for doc, seal, text, numbers in zip(*(batch.column(k).to_pylist() for k in range(4))):
-            lines = text.encode().lower().split(b"\n")
-            for number in numbers:
-                words = lines[number].split()
-                rows += [(key, side, doc, seal, number, b" ".join(words)) for key, side in variants(words)]
-                if len(rows) > 50_000:
-                    yield _variant_batch(rows)
-                    rows = []
-        yield _variant_batch(rows)
-
-
-def _variant_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[]] * 6
-    types = (pa.int64(), pa.int8(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "side", *PLACE, "words"])
+            docs, seals, numbers, ones, twos, ends = columns = [], [], [], [], [], []
+            for doc, seal, number, words in _lines(batch, least_words):
+                one, two = unpack("<qq", xxh3_128_digest(b" ".join(words)))
+                docs.append(doc), seals.append(seal), numbers.append(number)
+                ones.append(one), twos.append(two), ends.append(halves(words))
+            yield _batch([*PLACE, "h1", "h2", "ends"], [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(),
+                                                        pa.list_(pa.int64())], columns)
+
+    return texts.mapInArrow(facts, "doc long, print long, line int, h1 long, h2 long, ends array<long>")
+
+
+def _shared_halves(facts: DataFrame) -> np.ndarray:
+    """Bit set of the halves that different lines share; at most 2 ** SET_BITS bits reach the driver."""
+    shared = facts.select("h1", F.explode("ends").alias("end")).groupBy("end").agg(
+        F.min("h1").alias("a"), F.max("h1").alias("b")).where("a != b")
+    cell = F.col("end").bitwiseAND(F.lit((1 << SET_BITS) - 1))
+    words = shared.select(F.shiftright(cell, 6).alias("word"), F.expr("shiftleft(1L, cast(end & 63 as int))").alias("bit")).groupBy(
+        "word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    found = np.zeros(1 << (SET_BITS - 6), np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
+
+
+def _close_lines(texts: DataFrame, shared: np.ndarray, least_words: int) -> DataFrame:
+    """Lines that may have a partner one edit away: place, words and an ``id`` that grows with the place."""
+    known = texts.sparkSession.sparkContext.broadcast(shared)  # 2 ** SET_BITS bits
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, mask = known.value, (1 << SET_BITS) - 1
+        for batch in batches:
+            columns = [], [], [], []
+            for *place, words in _lines(batch, least_words):
+                if any(bits[(h & mask) >> 6] >> (h & 63) & 1 for h in halves(words)):
+                    for column, value in zip(columns, (*place, b" ".join(words))):
+                        column.append(value)
+            yield _batch([*PLACE, "words"], [pa.int64(), pa.int64(), pa.int32(), pa.binary()], columns)
 
+    found = texts.mapInArrow(close, "doc long, print long, line int, words binary")
+    ordered = found.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
+    return settle(ordered.withColumn("id", F.monotonically_increasing_id()))
 
-def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
-    """``doc``, ``print`` and ``lines``: the numbers of the lines to remove from each text.
 
-    ``texts`` has ``doc`` (long), ``print`` (a hash of the text) and ``text``.
-    """
-    facts = texts.mapInArrow(_line_facts(least_words), "doc long, print long, line int, h1 long, h2 long, ends array<long>")
-    place = F.struct(*PLACE)
-    distinct = facts.groupBy("h1", "h2").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.min("ends").alias("ends"))
-    copies = facts.select(*PLACE, "h1", "h2").join(
-        distinct.where("n > 1").select("h1", "h2", "first"), ["h1", "h2"]).where(place > F.col("first")).select(*PLACE)
-
-    ends = distinct.select("first", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("end")
-    candidates = ends.join(shared, "end").select("first.*").distinct().groupBy("doc", "print").agg(
-        F.collect_list("line").alias("numbers"))  # lines of one document
-    found = texts.join(candidates, _same_text(texts, candidates)).select(texts["doc"], texts["print"], "text", "numbers")
-    near = found.mapInArrow(_neighbourhoods, "key long, side byte, doc long, print long, line int, words binary")
-    line = F.struct(*PLACE, "words")
-    of_side = [F.min(F.when(F.col("side") == side, line)).alias(f"side{side}") for side in (0, 1, 2)]
+def _edited_lines(close: DataFrame) -> DataFrame:
+    """Places of the lines that are one edit away from an earlier one."""
+    def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                some = batch.slice(at, 1000)
+                made = [variants(words.split()) for words in some.column(1).to_pylist()]
+                sizes = [len(keys) for keys, _ in made]
+                yield pa.RecordBatch.from_pydict({
+                    "id": np.repeat(some.column(0).to_numpy(), sizes),
+                    "key": np.concatenate([keys for keys, _ in made]),
+                    "side": np.concatenate([sides for _, sides in made]).astype(np.int8)})
+
+    near = close.select("id", "words").mapInArrow(neighbourhoods, "id long, key long, side byte")
+    of_side = [F.min(F.when(F.col("side") == side, F.col("id"))).alias(f"side{side}") for side in (0, 1, 2)]
     earliest = near.groupBy("key").agg(*of_side, F.count(F.lit(1)).alias("n")).where("n > 1")
     partner = F.when(F.col("side") == 0, F.col("side1")).when(F.col("side") == 1, F.col("side0")).otherwise(F.col("side2"))
-    pairs = near.join(earliest, "key").select(*PLACE, "words", partner.alias("partner")).where(
-        F.struct(*[F.col(f"partner.{c}") for c in PLACE]) < place)
+    pairs = near.join(earliest, "key").select("id", partner.alias("partner")).where("partner < id").distinct()
 
     @F.pandas_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([y is not None and x != y and one_edit_apart(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([x != y and one_edit_apart(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
 
-    edited = pairs.where(verified("words", "partner.words")).select(*PLACE)
-    # The copies of a line that goes have gone already: only its first occurrence was left.
-    return copies.unionAll(edited).groupBy("doc", "print").agg(F.collect_set("line").alias("lines"))
+    partners = close.select(F.col("id").alias("partner"), F.col("words").alias("partner_words"))
+    return close.join(pairs, "id").join(partners, "partner").where(verified("words", "partner_words")).select(*PLACE)
 
 
-def _same_text(a: DataFrame, b: DataFrame) -> Column:
-    return a["doc"].eqNullSafe(b["doc"]) & (a["print"] == b["print"])
+def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
+    """``doc``, ``print`` and ``lines``: the numbers of the lines to remove from each text.
+
+    ``texts`` has ``doc`` (long), ``print`` (a hash of the text) and ``text``.
+    """
+    facts, place = settle(_facts(texts, least_words)), F.struct(*PLACE)
+    repeated = facts.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = facts.select(*PLACE, "h1", "h2").join(repeated, ["h1", "h2"]).where(place > F.col("first")).select(*PLACE)
+    edited = _edited_lines(_close_lines(texts, _shared_halves(facts), least_words))
+    return copies.unionAll(edited).groupBy("doc", "print").agg(F.collect_set("line").alias("lines"))  # lines of one text
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = 5, removed: str | None = None) -> DataFrame:

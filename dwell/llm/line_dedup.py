@@ -43,7 +43,8 @@ SET_BITS = 27
 def halves(words: list[bytes]) -> list[int]:
     """Hashes of the first and the last words; two lines one edit apart have one of them in common.
 
-    The number of words is half the line's, or half that of a line one word shorter.
+    The number of words is half the line's, or half that of a line one word
+    shorter.  Hashes of first and last words take turns.
     """
     n = len(words)
     found = []
@@ -53,20 +54,24 @@ def halves(words: list[bytes]) -> list[int]:
     return found
 
 
-def variants(words: list[bytes]) -> tuple[np.ndarray, list[int]]:
+def variants(words: list[bytes], first: bool = True, last: bool = True) -> tuple[np.ndarray, list[int]]:
     """The deletion neighbourhood as keys and their sides.
 
+    ``first`` and ``last`` tell which half another line shares; the missing
+    word then lies outside of it.
+
     Side 0 is the line itself and side 1 a variant that may equal another line;
     side 2 is a variant tied to the place of the missing word.
     """
     line = b" ".join(words) + b" "
-    keys, start = [xxh3_64_digest(line)], 0
+    keys, start, half = [xxh3_64_digest(line)], 0, (len(words) - 2) // 2
     for k, word in enumerate(words):
         end = start + len(word) + 1
-        rest = line[:start] + line[end:]
-        keys += (xxh3_64_digest(rest), xxh3_64_digest(rest, k + 1))
+        if first and k >= half or last and k < len(words) - half:
+            rest = line[:start] + line[end:]
+            keys += (xxh3_64_digest(rest), xxh3_64_digest(rest, k + 1))
         start = end
-    return np.frombuffer(b"".join(keys), "<i8"), [0, *(1, 2) * len(words)]
+    return np.frombuffer(b"".join(keys), "<i8"), [0, *(1, 2) * (len(keys) // 2)]
 
 
 def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
@@ -107,53 +112,78 @@ def _facts(texts: DataFrame, least_words: int) -> DataFrame:
     return texts.mapInArrow(facts, "doc long, print long, line int, h1 long, h2 long, ends array<long>")
 
 
-def _shared_halves(facts: DataFrame) -> np.ndarray:
-    """Bit set of the halves that different lines share; at most 2 ** SET_BITS bits reach the driver."""
-    shared = facts.select("h1", F.explode("ends").alias("end")).groupBy("end").agg(
-        F.min("h1").alias("a"), F.max("h1").alias("b")).where("a != b")
-    cell = F.col("end").bitwiseAND(F.lit((1 << SET_BITS) - 1))
-    words = shared.select(F.shiftright(cell, 6).alias("word"), F.expr("shiftleft(1L, cast(end & 63 as int))").alias("bit")).groupBy(
+def _bit_set(keys: DataFrame, name: str) -> np.ndarray:
+    """Fixed-size bit set of the hashes in column ``name``; at most 2 ** SET_BITS bits reach the driver."""
+    cell = F.shiftright(F.col(name).bitwiseAND(F.lit((1 << SET_BITS) - 1)), 6)
+    words = keys.select(cell.alias("word"), F.expr(f"shiftleft(1L, cast({name} & 63 as int))").alias("bit")).groupBy(
         "word").agg(F.bit_or("bit").alias("bits")).toArrow()
     found = np.zeros(1 << (SET_BITS - 6), np.int64)
     found[words["word"].to_numpy()] = words["bits"].to_numpy()
     return found
 
 
+def _hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key is in a bit set; some that are not count too."""
+    return (bits[(keys & ((1 << SET_BITS) - 1)) >> 6] >> (keys & 63)) & 1 == 1
+
+
+def _shared_halves(facts: DataFrame) -> np.ndarray:
+    """Bit set of the halves that different lines share."""
+    ends = facts.select("h1", F.explode("ends").alias("end"))
+    return _bit_set(ends.groupBy("end").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a != b"), "end")
+
+
 def _close_lines(texts: DataFrame, shared: np.ndarray, least_words: int) -> DataFrame:
     """Lines that may have a partner one edit away: place, words and an ``id`` that grows with the place."""
     known = texts.sparkSession.sparkContext.broadcast(shared)  # 2 ** SET_BITS bits
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, mask = known.value, (1 << SET_BITS) - 1
         for batch in batches:
-            columns = [], [], [], []
+            places, ends, sizes = [], [], []
             for *place, words in _lines(batch, least_words):
-                if any(bits[(h & mask) >> 6] >> (h & 63) & 1 for h in halves(words)):
-                    for column, value in zip(columns, (*place, b" ".join(words))):
+                found = halves(words)
+                ends += found
+                sizes.append(len(found))
+                places.append((*place, b" ".join(words)))
+            hit, columns, at = _hits(known.value, np.array(ends, np.int64)).tolist(), ([], [], [], [], [], []), 0
+            for place, size in zip(places, sizes):
+                first, last = any(hit[at:at + size:2]), any(hit[at + 1:at + size:2])
+                at += size
+                if first or last:
+                    for column, value in zip(columns, (*place, first, last)):
                         column.append(value)
-            yield _batch([*PLACE, "words"], [pa.int64(), pa.int64(), pa.int32(), pa.binary()], columns)
+            yield _batch([*PLACE, "words", "first", "last"],
+                         [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_(), pa.bool_()], columns)
 
-    found = texts.mapInArrow(close, "doc long, print long, line int, words binary")
+    found = texts.mapInArrow(close, "doc long, print long, line int, words binary, first boolean, last boolean")
     ordered = found.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
     return settle(ordered.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _edited_lines(close: DataFrame) -> DataFrame:
-    """Places of the lines that are one edit away from an earlier one."""
-    def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbourhoods(close: DataFrame, only: np.ndarray | None = None) -> DataFrame:
+    """Keys of all variants of the lines, or of those in the bit set ``only``."""
+    wanted = None if only is None else close.sparkSession.sparkContext.broadcast(only)  # 2 ** SET_BITS bits
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                some = batch.slice(at, 1000)
-                made = [variants(words.split()) for words in some.column(1).to_pylist()]
-                sizes = [len(keys) for keys, _ in made]
-                yield pa.RecordBatch.from_pydict({
-                    "id": np.repeat(some.column(0).to_numpy(), sizes),
-                    "key": np.concatenate([keys for keys, _ in made]),
-                    "side": np.concatenate([sides for _, sides in made]).astype(np.int8)})
-
-    near = close.select("id", "words").mapInArrow(neighbourhoods, "id long, key long, side byte")
+                ids, words, first, last = batch.slice(at, 1000).columns
+                made = [variants(w.split(), a, b) for w, a, b in zip(words.to_pylist(), first.to_pylist(), last.to_pylist())]
+                ids = np.repeat(ids.to_numpy(), [len(keys) for keys, _ in made])
+                keys, sides = (np.concatenate(x) for x in zip(*made))
+                if wanted is not None:
+                    hit = _hits(wanted.value, keys)
+                    ids, keys, sides = ids[hit], keys[hit], sides[hit]
+                yield pa.RecordBatch.from_pydict({"id": ids, "key": keys, "side": sides.astype(np.int8)})
+
+    return close.select("id", "words", "first", "last").mapInArrow(emit, "id long, key long, side byte")
+
+
+def _edited_lines(close: DataFrame) -> DataFrame:
+    """Places of the lines that are one edit away from an earlier one."""
     of_side = [F.min(F.when(F.col("side") == side, F.col("id"))).alias(f"side{side}") for side in (0, 1, 2)]
-    earliest = near.groupBy("key").agg(*of_side, F.count(F.lit(1)).alias("n")).where("n > 1")
+    earliest = settle(_neighbourhoods(close).groupBy("key").agg(*of_side, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    near = _neighbourhoods(close, only=_bit_set(earliest.select("key"), "key"))
     partner = F.when(F.col("side") == 0, F.col("side1")).when(F.col("side") == 1, F.col("side0")).otherwise(F.col("side2"))
     pairs = near.join(earliest, "key").select("id", partner.alias("partner")).where("partner < id").distinct()
 

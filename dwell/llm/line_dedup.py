@@ -127,6 +127,17 @@ def _hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(keys & ((1 << SET_BITS) - 1)) >> 6] >> (keys & 63)) & 1 == 1
 
 
+def _likely(rows: DataFrame, name: str, bits: np.ndarray) -> DataFrame:
+    """``rows`` whose hash in column ``name`` is in a bit set, so that the others need not be shuffled."""
+    shared = rows.sparkSession.sparkContext.broadcast(bits)  # 2 ** SET_BITS bits
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_hits(shared.value, batch.column(name).to_numpy())))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def _shared_halves(facts: DataFrame) -> np.ndarray:
     """Bit set of the halves that different lines share."""
     ends = facts.select("h1", F.explode("ends").alias("end"))
@@ -156,7 +167,8 @@ def _close_lines(texts: DataFrame, shared: np.ndarray, least_words: int) -> Data
                          [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_(), pa.bool_()], columns)
 
     found = texts.mapInArrow(close, "doc long, print long, line int, words binary, first boolean, last boolean")
-    ordered = found.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
+    # Settled before it is sorted: dealing out ranges reads its input twice.
+    ordered = settle(found).repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
     return settle(ordered.withColumn("id", F.monotonically_increasing_id()))
 
 
@@ -201,8 +213,10 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
     ``texts`` has ``doc`` (long), ``print`` (a hash of the text) and ``text``.
     """
     facts, place = settle(_facts(texts, least_words)), F.struct(*PLACE)
-    repeated = facts.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = facts.select(*PLACE, "h1", "h2").join(repeated, ["h1", "h2"]).where(place > F.col("first")).select(*PLACE)
+    lines = facts.select(*PLACE, "h1", "h2")
+    repeated = settle(lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    copies = _likely(lines, "h1", _bit_set(repeated, "h1")).join(repeated, ["h1", "h2"]).where(
+        place > F.col("first")).select(*PLACE)
     edited = _edited_lines(_close_lines(texts, _shared_halves(facts), least_words))
     return copies.unionAll(edited).groupBy("doc", "print").agg(F.collect_set("line").alias("lines"))  # lines of one text
 

@@ -82,7 +82,7 @@ def _stars(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
             continue
         free[k], edge = False, [k]
         while edge and free.any():
-            near = free & (np.bitwise_count(values ^ values[edge.pop()]) <= radius)
+            near = free & (np.bitwise_count((values ^ values[edge.pop()]).view(np.uint64)) <= radius)
             found = np.flatnonzero(near)
             free[found] = False
             edge.extend(found)

@@ -77,6 +77,17 @@ def _bands(shingles: Column) -> Column:
     return F.array(*map(smallest, range(BANDS)))
 
 
+def _windows(words: Column, span: int, telling: list[str]) -> Column:
+    """Windows for templates of ``span`` words that have one of the ``telling`` words."""
+    step, some = span // 2, F.array(*map(F.lit, telling))
+
+    def window(start: Column) -> Column:
+        return F.struct(F.lit(span).alias("span"), start.alias("start"), F.slice(words, start + 1, span + step - 1).alias("window"))
+
+    every = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(step)), window)
+    return F.filter(every, lambda w: F.arrays_overlap(w["window"], some))
+
+
 def telling_words(words: list[str], least: float) -> set[str]:
     """Words of a template, the longest first, without which a text cannot contain ``least`` of its shingles."""
     left = {tuple(words[k:k + SHINGLE]) for k in range(len(words) - SHINGLE + 1)}
@@ -110,15 +121,13 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
         telling.setdefault(len(words), set()).update(telling_words(words, least))
 
     can_match = F.col("text").rlike("(?i)" + "|".join(map(re.escape, sorted(set().union(*telling.values())))))
-    words = docs.where(can_match).select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    spans = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("span"), F.lit(n // 2).alias("step"), F.array(*map(F.lit, sorted(some))).alias("telling"))
-        for n, some in sorted(telling.items())]))
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.col("s.step"))).alias("start")
-    window = F.slice("words", F.col("start") + 1, F.col("s.span") + F.col("s.step") - 1)
-    windows = (words.select("*", spans.alias("s")).select("doc_id", "words", "s", starts)
-               .select("doc_id", "s", "start", window.alias("window")).where(F.arrays_overlap("window", "s.telling"))
-               .select("doc_id", "s.span", "start", _shingles(F.col("window")).alias("shingles")).where(F.size("shingles") > 0))
+
+    def telling_windows(words: Column) -> Column:
+        """All windows of a document with a telling word; the others are never made into rows."""
+        return F.flatten(F.array(*[_windows(words, n, sorted(some)) for n, some in sorted(telling.items())]))
+
+    windows = (docs.where(can_match).select("doc_id", F.inline(let(_words(F.col("text")), telling_windows)))
+               .select("doc_id", "span", "start", _shingles(F.col("window")).alias("shingles")).where(F.size("shingles") > 0))
     banded = windows.select("*", F.posexplode(_bands(F.col("shingles"))).alias("band", "value"))
     contained = F.size(F.array_intersect("template", "shingles")) / F.size("template")
     found = banded.join(F.broadcast(templates), ["span", "band", "value"]).select(  # as large as ``notices``

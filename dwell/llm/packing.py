@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         rows, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                for row in packer.add(doc_id.as_py(), encode([text.as_py()])[0] + end):
+                for row in packer.add(doc_id.as_py(), encode(text.as_py()) + end):
                     rows.append(row)
                     held += row[2]
                 if packer.tokens >= BUFFER_TOKENS:

@@ -128,7 +128,7 @@ def write_frames(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
                     store, local = pyarrow.fs.FileSystem.from_uri(path)
                     store.create_dir(posixpath.dirname(local), recursive=True)
                     writer = FrameWriter(store.open_output_stream(local, compression=None))
-                ids = encode([text.as_py()])[0] + end
+                ids = encode(text.as_py()) + end
                 writer.add(doc_id.as_py(), ids)
                 ids_written += len(ids) // 4
         if writer is not None:

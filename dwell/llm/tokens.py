@@ -2,9 +2,10 @@
 
 Merging pairs is the slow part of byte-pair encoding and most words of a
 corpus repeat, so the ids of each word are kept.  This gives the ids of
-the whole text for tokenizers that split at white space before merging:
-texts are cut only in front of a single space between two words and
-around runs of white space, where such tokenizers always cut.
+the whole text for tokenizers that split at white space and between letters
+and punctuation before merging: texts are cut only in front of a single
+space between two words, around runs of white space, and between a Latin
+letter and ASCII punctuation, where such tokenizers always cut.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from collections.abc import Iterator
 
 #: Characters with the Unicode property White_Space.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Latin letters but U+0130, whose lower case ends in a combining mark.
+LETTER = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u012f\\u0131-\\u024f"
+WORDS = re.compile(f" ?[{LETTER}]+(?=[!-/:-@[-`{{-~{SPACE}]|\\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+LATIN_WORD = re.compile(f" ?[{LETTER}]+")
 BETWEEN_WORDS = re.compile(f"[^{SPACE}](?= [^{SPACE}])")
 #: Longest stretch of text, in characters, whose words are held at once.
 STRETCH = 1 << 20
@@ -39,43 +43,61 @@ def _stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+class KnownWords(dict):
+    """The ids of words, as bytes; a word is encoded when it is first asked for.
+
+    At most ``max_words`` are kept; frequent words come early, so later ones
+    are encoded anew each time without much loss.
+    """
+
+    def __init__(self, tokenizer, max_words: int):
+        super().__init__()
+        self.encode, self.merge, self.max_words = tokenizer.encode, tokenizer.model.tokenize, max_words
+        self.written = self._written_letters(tokenizer)
+
+    @staticmethod
+    def _written_letters(tokenizer) -> dict[int, str]:
+        """How the model is given each Latin letter and the space before a word; empty if words do not reach it in one piece."""
+        def pieces(text: str) -> list[str]:
+            text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+            return [] if tokenizer.pre_tokenizer is None else [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        letters = re.findall(f"[{LETTER}]", "".join(map(chr, range(0x250))))
+        written = {ord(letter): "".join(pieces(letter)) for letter in letters}
+        word = "".join(written.values())
+        whole = pieces(" " + "".join(letters))
+        return written | {ord(" "): whole[0].removesuffix(word)} if len(whole) == 1 and whole[0].endswith(word) else {}
+
+    def __missing__(self, word: str) -> bytes:
+        if self.written and LATIN_WORD.fullmatch(word):  # one piece: straight to the merges
+            ids = [token.id for token in self.merge(word.translate(self.written))]
+        else:
+            ids = self.encode(word, add_special_tokens=False).ids
+        found = array("I", ids).tobytes()
+        if len(self) < self.max_words:
+            self[word] = found
+        return found
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    Strings of special tokens in a text count as ordinary text.  At most
-    ``max_words`` words are kept; frequent words come early, so later ones
-    are encoded anew each time without much loss.
+    Strings of special tokens in a text count as ordinary text.  The ids of
+    ``max_words`` words are kept.
     """
 
     def __init__(self, contents: str, max_words: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(contents)
-        self.tokenizer.encode_special_tokens = True
-        self.max_words = max_words
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes."""
-        out = []
-        for text in texts:
-            parts = [self._join(WORDS.findall(part)) for part in _stretches(text)]
-            out.append(parts[0] if len(parts) == 1 else b"".join(parts))
-        return out
+        tokenizer = Tokenizer.from_str(contents)
+        tokenizer.encode_special_tokens = True
+        self.known = KnownWords(tokenizer, max_words)
 
-    def _join(self, words: list[str]) -> bytes:
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as bytes."""
         known = self.known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            new = [word for word in set(words) if word not in known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {word: array("I", one.ids).tobytes() for word, one in zip(new, encoded)}
-        if len(known) + len(found) <= self.max_words:
-            known.update(found)
-            return b"".join([known[word] for word in words])
-        return b"".join([found[word] if word in found else known[word] for word in words])
+        return b"".join([b"".join([known[word] for word in WORDS.findall(part)]) for part in _stretches(text)])
 
 
 _encoders: dict[str, Encoder] = {}

@@ -47,8 +47,8 @@ def test_known_words_give_the_ids_of_whole_texts(name):
     mixed = ["".join(rng.choice([" ", "  ", "\n", "\t", "don't", "Été", "12", "<|endoftext|>", "é", "é", "!?"]) for _ in range(40)) for _ in range(200)]
     texts = ["", " ", *odd_spaces, *mixed]
     encoder = Encoder(contents)
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert list(memoryview(ids).cast("I")) == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in texts:
+        assert list(memoryview(encoder.encode(text)).cast("I")) == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_closest_fill_matches_every_combination():
@@ -74,7 +74,7 @@ def test_packed_pieces_hold_every_id_once(spark, odd, empty):
     encoder = Encoder(contents)
     ids = lambda pieces: b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start))
     for doc_id, text, *_ in extra.collect():
-        assert ids([r for r in rows if r.doc_id == doc_id]) == encoder.encode([text])[0] + b"\1\0\0\0"
+        assert ids([r for r in rows if r.doc_id == doc_id]) == encoder.encode(text) + b"\1\0\0\0"
     sequences = {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append(r)
@@ -95,7 +95,7 @@ def test_token_files_round_trip(spark, odd, empty):
     encoder, start = Encoder(contents), 0
     texts = {doc_id: text or "" for doc_id, text, *_ in ODD}
     for r in rows:
-        assert r.ids == encoder.encode([texts[r.doc_id]])[0] + b"\2\0\0\0" and r.start == start
+        assert r.ids == encoder.encode(texts[r.doc_id]) + b"\2\0\0\0" and r.start == start
         start += len(r.ids) // 4
     token_frames.write_frames(empty, contents, 2, f"{folder}/none")
     assert token_frames.read_frames(spark, f"{folder}/none").count() == 0

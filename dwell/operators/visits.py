@@ -153,20 +153,20 @@ def _with_tail_ends(parts: DataFrame) -> DataFrame:
     """Steps 2 and 3: attach to every tail fact its end from later buckets.
 
     ``parts`` holds aggregated facts; rows of other kinds pass through
-    unchanged (slice facts have no bucket and are ignored by both
-    windows).  Both windows run in descending bucket order so that the
+    unchanged.  Slice facts are dealt by their date, so that only the facts
+    that decide an end meet in the window of a user.  Both windows run in descending bucket order so that the
     rows before a tail are the later buckets; at an equal bucket the tail
     sorts first, which keeps its own bucket's first active and prefix out.
-    The second window's partitioning (user, domain) is satisfied by the
-    first's (user), so the facts are shuffled once.  Adds ``end_us`` and
+    The second window's partitioning adds the domain to the first's, so the facts are shuffled once.  Adds ``end_us`` and
     ``end_reason`` (NULL on rows that are not tails).
     """
     is_tail = F.col("kind") == TAIL
     bucket = F.when(F.col("kind") != SLICE, F.col("unit"))
-    rows = parts.select("*", bucket.alias("bucket"), is_tail.alias("is_tail"))
+    slice_day = F.when(F.col("kind") == SLICE, F.col("unit"))
+    rows = parts.select("*", bucket.alias("bucket"), slice_day.alias("slice_day"), is_tail.alias("is_tail"))
     order = [F.col("bucket").desc_nulls_last(), F.col("is_tail").desc()]
-    by_user = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    by_domain = Window.partitionBy("user_id", "domain").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    by_user = Window.partitionBy("user_id", "slice_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    by_domain = Window.partitionBy("user_id", "slice_day", "domain").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_next = rows.select(
         "*",
         F.last(
@@ -249,11 +249,11 @@ def daily_slice_totals(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     computed as one chain so the event window is evaluated once: every
     kept row emits the day slices of the visit it closes inside its bucket
     and its bucket facts; one hash aggregation combines them map-side; the
-    aggregated facts are shuffled by user (their number per user is
-    bounded by buckets, domains and days, not by events), the tails get
-    their ends, tails are split into days, and the final sum per (user,
-    domain, date) reuses the partitioning by user.  Columns: ``user_id,
-    domain, date, micros, starts``.
+    facts that decide how tails end are shuffled by user (their number per
+    user is bounded by buckets and domains, not by events) and the slices by
+    user and date; the tails get their ends and are split into days.  Rows of
+    one key are still to be summed.  Columns: ``user_id, domain, date,
+    micros, starts``.
     """
     led = _ordered_in_buckets(events, bucket_seconds)
     closed = F.col("active") & F.col("next_ts").isNotNull()

@@ -25,8 +25,9 @@ def test_summary_windows_are_split_by_time_bucket(spark, data_dir):
     event_window = re.search(r"Window \[lag\(id[^\n]*\], \[(user_id#\d+), (bucket#\d+L?)\]", plan)
     assert event_window is not None, plan
     # Shuffles: events by (user, bucket); aggregated facts by their keys;
-    # facts by user for the tail resolution.  The final sum reuses the last.
-    assert plan.count("Exchange hashpartitioning") == 3, plan
+    # facts by user for the tail resolution, slices apart by date; the final sum.
+    assert plan.count("Exchange hashpartitioning") == 4, plan
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+, slice_day#\d+L?, ", plan), plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

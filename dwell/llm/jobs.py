@@ -54,7 +54,7 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without lines that an earlier document or line has, exactly or but for one word."""
+    """All documents without lines that an earlier document or line has, exactly or but for a fifth of the words."""
     found = line_dedup.without_repeated_lines(read(spark, root, "documents").select("doc_id", "text"), removed="removed_lines")
     return found.select("doc_id", "text", "removed_lines", F.size("removed_lines").cast("long").alias("n_removed"))
 

@@ -1,29 +1,34 @@
-"""Removing repeated lines, exact or one edit apart, by deletion neighbourhoods.
+"""Removing repeated lines, exact or edited in up to a fifth of their words.
 
-Edits are counted in words: one word replaced, added or left out.  Lines of
-at least ``least_words`` = 5 words take part, so two lines that count as
-equal share four fifths of their words; shorter ones say too little.
+Edits are counted in words: one word replaced, added or left out.  Two lines
+are close if they are at most a fifth of the longer one's words apart, rounded
+down.  Lines of fewer than ``least_words`` = 5 words say too little for that.
 
 1. Equal lines meet by the hash of their words; the earliest stays.
-2. Two lines one edit apart share the first or the last half of their words.
-   The halves that several lines share go into a bit set of fixed size, and
-   only lines that hit it can have a partner.  A false hit costs some work and
-   changes no result.
-3. These lines emit their deletion neighbourhood: the line itself and every
-   variant with one word left out, as hashed keys.  Lines with the same
-   variant at the same place differ in one word; a line that equals another's
-   variant is that line with a word left out.
-4. For each key only the earliest line is kept as a partner, so groups of any
-   size give one pair per member.  Pairs are verified word by word.
-
-A line goes if an earlier line is equal or one edit away.  "Earlier" follows
-``doc_id`` (nulls first), then a hash of the text, then the place in the text.
+2. Close lines of up to 9 words are one edit apart.  They meet by their
+   deletion neighbourhood: the line itself and every variant with one word left
+   out.  Lines with the same variant at the same place differ in one word; a
+   line that equals another's variant is that line with a word left out.
+3. An edit changes at most three of a line's runs of three words, so longer
+   close lines have two fifths of these runs in common.  Runs that occur more than
+   once go into a bit set of fixed size, and only lines with enough of them
+   can have a partner.  A false hit costs some work and changes no result.
+4. One edit changes only one of several runs side by side, and a line has more
+   of those than edits are allowed: an earlier close line has one of them too.
+   Each line is first held against the earliest line with most of its runs,
+   which settles groups of any size with one pair per member.  Lines that are
+   not close to it are held against all earlier ones with one of their rarest runs.
+
+Pairs are verified word by word.  A line goes if an earlier line is equal or
+close.  "Earlier" follows ``doc_id`` (nulls first), then a hash of the text,
+then the place in the text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from struct import unpack
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -36,52 +41,82 @@ from .tables import free_name, settle
 
 #: Place of a line in the corpus, for "earlier".
 PLACE = ["doc", "print", "line"]
-#: Size of the set of shared halves: 2 ** 27 bits are 16 MB, enough for some ten million halves.
+#: Size of a bit set of hashes: 2 ** 27 bits are 16 MB, enough for some ten million.
 SET_BITS = 27
+#: Words of the shortest line that may be two edits from another, and of a run.
+LONG, RUN = 10, 3
+#: Runs are counted in so many ranges of their hashes, and so many runs at once.
+RANGES, AT_ONCE = 256, 1 << 22
 
 
-def halves(words: list[bytes]) -> list[int]:
-    """Hashes of the first and the last words; two lines one edit apart have one of them in common.
-
-    The number of words is half the line's, or half that of a line one word
-    shorter.  Hashes of first and last words take turns.
-    """
-    n = len(words)
-    found = []
-    for width in {(n - 1) // 2, (n - 2) // 2}:
-        found.append(unpack("<q", xxh3_64_digest(b" ".join(words[:width]), 1))[0])
-        found.append(unpack("<q", xxh3_64_digest(b" ".join(words[-width:]), 2))[0])
-    return found
-
-
-def variants(words: list[bytes], first: bool = True, last: bool = True) -> tuple[np.ndarray, list[int]]:
+def variants(words: list[bytes]) -> tuple[np.ndarray, list[int]]:
     """The deletion neighbourhood as keys and their sides.
 
-    ``first`` and ``last`` tell which half another line shares; the missing
-    word then lies outside of it.
-
     Side 0 is the line itself and side 1 a variant that may equal another line;
     side 2 is a variant tied to the place of the missing word.
     """
     line = b" ".join(words) + b" "
-    keys, start, half = [xxh3_64_digest(line)], 0, (len(words) - 2) // 2
+    keys, start = [xxh3_64_digest(line)], 0
     for k, word in enumerate(words):
         end = start + len(word) + 1
-        if first and k >= half or last and k < len(words) - half:
-            rest = line[:start] + line[end:]
-            keys += (xxh3_64_digest(rest), xxh3_64_digest(rest, k + 1))
+        rest = line[:start] + line[end:]
+        keys += (xxh3_64_digest(rest), xxh3_64_digest(rest, k + 1))
         start = end
-    return np.frombuffer(b"".join(keys), "<i8"), [0, *(1, 2) * (len(keys) // 2)]
+    return np.frombuffer(b"".join(keys), "<i8"), [0, *(1, 2) * len(words)]
+
 
+def edits(a: list[bytes], b: list[bytes]) -> int:
+    """The least number of words to replace, add or leave out to turn ``a`` into ``b``.
 
-def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
-    """Whether two different runs of words differ by one word replaced, added or left out."""
-    if len(a) < len(b):
-        a, b = b, a
-    if len(a) - len(b) > 1:
+    A column of the usual table is held as two numbers with one bit per word of
+    ``a``: where the count rises and where it falls from one word to the next.
+    """
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[bytes, int] = {}
+    for k, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << k
+    full, last, count = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
+    rises, falls = full, 0
+    for word in b:
+        same = places.get(word, 0)
+        level = (((same & rises) + rises) ^ rises) | same | falls
+        up, down = falls | (full & ~(level | rises)), rises & level
+        count += bool(up & last) - bool(down & last)
+        up, down = (up << 1 | 1) & full, (down << 1) & full
+        vertical = same | falls
+        rises, falls = down | (full & ~(vertical | up)), up & vertical
+    return count
+
+
+def close(a: list[bytes], b: list[bytes]) -> bool:
+    """Whether two runs of words are at most a fifth of the longer one's words apart."""
+    most = max(len(a), len(b)) // 5
+    if abs(len(a) - len(b)) > most:
         return False
-    same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
-    return a[same + 1:] == b[same + (len(a) == len(b)):]
+    start = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[start:], b[start:]
+    end = next((k for k, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+    return edits(a[:len(a) - end], b[:len(b) - end]) <= most
+
+
+def runs(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of RUN words, the line of each and its first word's place in the line."""
+    sizes = np.array([len(words) for words in lines], np.int64)
+    word = np.fromiter((crc32(w) for words in lines for w in words), np.uint64, sizes.sum())
+    line, place = np.repeat(np.arange(len(lines)), sizes), np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole = np.flatnonzero(place + RUN <= np.repeat(sizes, sizes))
+    mixed = np.zeros(len(whole), np.uint64)
+    for k in range(RUN):
+        mixed = (mixed ^ word[whole + k]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed.view(np.int64), line[whole], place[whole]
+
+
+def least_shared(size: np.ndarray) -> np.ndarray:
+    """How many runs a line of ``size`` words has at least in common with any close line of LONG words or more, or
+    with any close line if it is that long itself."""
+    return size - (RUN - 1) - RUN * (size // 5) - np.maximum(size % 5 - 2, 0)
 
 
 def _lines(batch: pa.RecordBatch, least_words: int) -> Iterator[tuple[int | None, int, int, list[bytes]]]:
@@ -98,18 +133,17 @@ def _batch(names: list[str], types: list[pa.DataType], columns: list[list]) -> p
 
 
 def _facts(texts: DataFrame, least_words: int) -> DataFrame:
-    """Place, 128-bit hash and halves of every line."""
+    """Place and 128-bit hash of every line."""
     def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, seals, numbers, ones, twos, ends = columns = [], [], [], [], [], []
+            docs, seals, numbers, ones, twos = columns = [], [], [], [], []
             for doc, seal, number, words in _lines(batch, least_words):
                 one, two = unpack("<qq", xxh3_128_digest(b" ".join(words)))
                 docs.append(doc), seals.append(seal), numbers.append(number)
-                ones.append(one), twos.append(two), ends.append(halves(words))
-            yield _batch([*PLACE, "h1", "h2", "ends"], [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(),
-                                                        pa.list_(pa.int64())], columns)
+                ones.append(one), twos.append(two)
+            yield _batch([*PLACE, "h1", "h2"], [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()], columns)
 
-    return texts.mapInArrow(facts, "doc long, print long, line int, h1 long, h2 long, ends array<long>")
+    return texts.mapInArrow(facts, "doc long, print long, line int, h1 long, h2 long")
 
 
 def _bit_set(keys: DataFrame, name: str) -> np.ndarray:
@@ -138,73 +172,140 @@ def _likely(rows: DataFrame, name: str, bits: np.ndarray) -> DataFrame:
     return rows.mapInArrow(keep, rows.schema)
 
 
-def _shared_halves(facts: DataFrame) -> np.ndarray:
-    """Bit set of the halves that different lines share."""
-    ends = facts.select("h1", F.explode("ends").alias("end"))
-    return _bit_set(ends.groupBy("end").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a != b"), "end")
-
+def _shared_runs(texts: DataFrame, least_words: int) -> np.ndarray:
+    """Bit set of the runs of words that occur more than once, by the highest SET_BITS bits of their hashes."""
+    def ranges(found: list[np.ndarray]) -> pa.RecordBatch:
+        values, n = np.unique(np.concatenate(found), return_counts=True)
+        values = np.repeat(values, np.minimum(n, 2))
+        cuts = np.searchsorted(values, np.arange(1, RANGES, dtype=np.uint64) * np.uint64((1 << 32) // RANGES))
+        return pa.RecordBatch.from_pydict({"part": pa.array(range(RANGES), pa.int32()),
+                                           "runs": [x.tobytes() for x in np.split(values, cuts)]})
 
-def _close_lines(texts: DataFrame, shared: np.ndarray, least_words: int) -> DataFrame:
-    """Lines that may have a partner one edit away: place, words and an ``id`` that grows with the place."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                lines = [words for *_, words in _lines(batch.slice(at, 200), max(least_words, LONG - 2))]
+                found.append((runs(lines)[0].view(np.uint64) >> np.uint64(32)).astype(np.uint32))
+                size += len(found[-1])
+                if size >= AT_ONCE:
+                    yield ranges(found)
+                    found, size = [], 0
+        if size:
+            yield ranges(found)
+
+    def repeated(key: tuple, table: pa.Table) -> pa.Table:
+        values = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in table["runs"].to_pylist()]))
+        bits = np.zeros((1 << SET_BITS) // RANGES, bool)
+        bits[(values[1:][values[1:] == values[:-1]] >> (32 - SET_BITS)) & (len(bits) - 1)] = True
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    counted = texts.mapInArrow(count, "part int, runs binary").groupBy("part").applyInArrow(repeated, "part int, bits binary")
+    out = np.zeros((RANGES, (1 << SET_BITS) // RANGES // 8), np.uint8)
+    for row in counted.toArrow().to_pylist():  # 2 ** SET_BITS bits
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def _is_shared(shared: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys.view(np.uint64) >> np.uint64(64 - SET_BITS)
+    return (shared[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _candidates(texts: DataFrame, shared: np.ndarray, least_words: int) -> DataFrame:
+    """Different lines that may have a close one: first place, words, their number ``size`` and an ``id`` that grows with the place."""
     known = texts.sparkSession.sparkContext.broadcast(shared)  # 2 ** SET_BITS bits
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, ends, sizes = [], [], []
-            for *place, words in _lines(batch, least_words):
-                found = halves(words)
-                ends += found
-                sizes.append(len(found))
-                places.append((*place, b" ".join(words)))
-            hit, columns, at = _hits(known.value, np.array(ends, np.int64)).tolist(), ([], [], [], [], [], []), 0
-            for place, size in zip(places, sizes):
-                first, last = any(hit[at:at + size:2]), any(hit[at + 1:at + size:2])
-                at += size
-                if first or last:
-                    for column, value in zip(columns, (*place, first, last)):
-                        column.append(value)
-            yield _batch([*PLACE, "words", "first", "last"],
-                         [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_(), pa.bool_()], columns)
-
-    found = texts.mapInArrow(close, "doc long, print long, line int, words binary, first boolean, last boolean")
+            for at in range(0, len(batch), 200):
+                rows = list(_lines(batch.slice(at, 200), least_words))
+                keys, line, _ = runs([words for *_, words in rows])
+                hits = np.bincount(line[_is_shared(known.value, keys)], minlength=len(rows))
+                size = np.array([len(words) for *_, words in rows], np.int64)
+                kept = np.flatnonzero((size < LONG) | (hits >= least_shared(size)))
+                columns = [[rows[k][j] for k in kept] for j in range(3)]
+                yield _batch([*PLACE, "words", "size"], [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()],
+                             [*columns, [b" ".join(rows[k][3]) for k in kept], size[kept]])
+
+    found = texts.mapInArrow(likely, "doc long, print long, line int, words binary, size int")
+    first = found.groupBy("words", "size").agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*", "words", "size")
     # Settled before it is sorted: dealing out ranges reads its input twice.
-    ordered = settle(found).repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
+    ordered = settle(first).repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
     return settle(ordered.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _neighbourhoods(close: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """Keys of all variants of the lines, or of those in the bit set ``only``."""
-    wanted = None if only is None else close.sparkSession.sparkContext.broadcast(only)  # 2 ** SET_BITS bits
+def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``id`` of lines that are close to their ``partner`` in one of the pairs."""
+    @F.pandas_udf("boolean")
+    def is_close(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([close(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
+
+    partners = lines.select(F.col("id").alias("partner"), F.col("words").alias("partner_words"))
+    return lines.select("id", "words").join(pairs, "id").join(partners, "partner").where(
+        is_close("words", "partner_words")).select("id").distinct()
+
 
+def _edited_short(lines: DataFrame) -> DataFrame:
+    """The ``id`` of lines of fewer than LONG words that are one edit away from an earlier one."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                ids, words, first, last = batch.slice(at, 1000).columns
-                made = [variants(w.split(), a, b) for w, a, b in zip(words.to_pylist(), first.to_pylist(), last.to_pylist())]
-                ids = np.repeat(ids.to_numpy(), [len(keys) for keys, _ in made])
+            if len(batch):
+                made = [variants(w.split()) for w in batch.column(1).to_pylist()]
                 keys, sides = (np.concatenate(x) for x in zip(*made))
-                if wanted is not None:
-                    hit = _hits(wanted.value, keys)
-                    ids, keys, sides = ids[hit], keys[hit], sides[hit]
-                yield pa.RecordBatch.from_pydict({"id": ids, "key": keys, "side": sides.astype(np.int8)})
-
-    return close.select("id", "words", "first", "last").mapInArrow(emit, "id long, key long, side byte")
+                yield pa.RecordBatch.from_pydict({"id": np.repeat(batch.column(0).to_numpy(), [len(k) for k, _ in made]),
+                                                  "key": keys, "side": sides.astype(np.int8)})
 
-
-def _edited_lines(close: DataFrame) -> DataFrame:
-    """Places of the lines that are one edit away from an earlier one."""
+    short = lines.where(F.col("size") < LONG)
+    near = settle(short.select("id", "words").mapInArrow(emit, "id long, key long, side byte"))
     of_side = [F.min(F.when(F.col("side") == side, F.col("id"))).alias(f"side{side}") for side in (0, 1, 2)]
-    earliest = settle(_neighbourhoods(close).groupBy("key").agg(*of_side, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    near = _neighbourhoods(close, only=_bit_set(earliest.select("key"), "key"))
+    earliest = near.groupBy("key").agg(*of_side, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     partner = F.when(F.col("side") == 0, F.col("side1")).when(F.col("side") == 1, F.col("side0")).otherwise(F.col("side2"))
-    pairs = near.join(earliest, "key").select("id", partner.alias("partner")).where("partner < id").distinct()
+    return _verified(short, near.join(earliest, "key").select("id", partner.alias("partner")).where("partner < id").distinct())
 
-    @F.pandas_udf("boolean")
-    def verified(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([x != y and one_edit_apart(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
 
-    partners = close.select(F.col("id").alias("partner"), F.col("words").alias("partner_words"))
-    return close.join(pairs, "id").join(partners, "partner").where(verified("words", "partner_words")).select(*PLACE)
+def _runs_of(lines: DataFrame, shared: np.ndarray, apart: bool) -> DataFrame:
+    """Shared runs of the lines with their places: all, or with ``apart`` those side by side."""
+    known = lines.sparkSession.sparkContext.broadcast(shared)  # 2 ** SET_BITS bits
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                ids, words, size = batch.slice(at, 1000).columns
+                keys, line, place = runs([w.split() for w in words.to_pylist()])
+                size = size.to_numpy()[line]
+                kept = _is_shared(known.value, keys)
+                if apart:  # lines of 8 words have too few side by side
+                    kept &= (place % RUN == 0) | (size < RUN * RUN)
+                yield pa.RecordBatch.from_pydict({"id": ids.to_numpy()[line[kept]], "key": keys[kept],
+                                                  "place": place[kept].astype(np.int32), "size": size[kept]})
+
+    return lines.where(F.col("size") >= LONG - 2).select("id", "words", "size").mapInArrow(
+        emit, "id long, key long, place int, size int")
+
+
+def _edited_long(lines: DataFrame, shared: np.ndarray) -> DataFrame:
+    """The ``id`` of lines that are close to an earlier one, where one of the two has LONG words or more."""
+    every = _runs_of(lines, shared, apart=False)
+    earliest = every.groupBy("key").agg(F.min("id").alias("partner"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = settle(_runs_of(lines, shared, apart=True).join(earliest, "key"))
+    votes = own.where("partner < id").groupBy("id", "partner").agg(F.count(F.lit(1)).alias("votes"))
+    likeliest = votes.groupBy("id").agg(F.max(F.struct("votes", (-F.col("partner")).alias("partner"))).alias("best"))
+    found = settle(_verified(lines, likeliest.select("id", (-F.col("best.partner")).alias("partner"))))
+
+    # One run more than there can be edits is enough, so the most frequent ones of a line are spared.
+    open_runs = own.where("partner < id").join(found, "id", "left_anti").groupBy("id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "key", "place"))).alias("rare"))  # runs of one line
+    spared = F.when(F.col("size") < RUN * RUN, 0).otherwise(F.expr(f"size div {RUN} - size div 4 - 1"))
+    enough = F.greatest(F.size("rare") - spared, F.lit(0)).cast("int")
+    wanted = settle(open_runs.select("id", "size", F.inline(F.slice("rare", F.lit(1), enough))))
+    others = _likely(every, "key", _bit_set(wanted.select("key"), "key")).select(
+        "key", F.col("id").alias("partner"), F.col("place").alias("partner_place"), F.col("size").alias("partner_size"))
+    longer = F.greatest("size", "partner_size")
+    pairs = wanted.join(others, "key").where(
+        (F.col("partner") < F.col("id")) & (longer >= LONG) & (F.abs(F.col("size") - F.col("partner_size")) * 5 <= longer)
+        & (F.abs(F.col("place") - F.col("partner_place")) * 5 <= longer)).select("id", "partner").distinct()
+    return found.unionAll(_verified(lines, pairs))
 
 
 def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
@@ -212,12 +313,13 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
 
     ``texts`` has ``doc`` (long), ``print`` (a hash of the text) and ``text``.
     """
-    facts, place = settle(_facts(texts, least_words)), F.struct(*PLACE)
-    lines = facts.select(*PLACE, "h1", "h2")
+    lines, place = settle(_facts(texts, least_words)), F.struct(*PLACE)
     repeated = settle(lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     copies = _likely(lines, "h1", _bit_set(repeated, "h1")).join(repeated, ["h1", "h2"]).where(
         place > F.col("first")).select(*PLACE)
-    edited = _edited_lines(_close_lines(texts, _shared_halves(facts), least_words))
+    shared = _shared_runs(texts, least_words)
+    candidates = _candidates(texts, shared, least_words)
+    edited = candidates.join(_edited_short(candidates).unionAll(_edited_long(candidates, shared)), "id", "left_semi").select(*PLACE)
     return copies.unionAll(edited).groupBy("doc", "print").agg(F.collect_set("line").alias("lines"))  # lines of one text
 
 

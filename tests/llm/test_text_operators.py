@@ -169,6 +169,43 @@ def test_fingerprint_groups_match_all_pairs(spark, odd, empty, monkeypatch):
     assert simhash_groups.near_groups(empty).count() == 0
 
 
+def edits_by_definition(a, b):
+    row = list(range(len(b) + 1))
+    for k, x in enumerate(a, 1):
+        before, row = row, [k]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def are_close(a, b):
+    most = max(len(a), len(b)) // 5
+    return abs(len(a) - len(b)) <= most and edits_by_definition(a, b) <= most
+
+
+def test_edits_match_their_definition():
+    rng = random.Random(12)
+    for _ in range(3000):
+        a, b = (words(rng, rng.randint(0, 12), 4) for _ in range(2))
+        assert line_dedup.edits(a, b) == edits_by_definition(a, b)
+        assert line_dedup.close(a, b) == are_close(a, b)
+
+
+def test_long_lines_with_several_edits_are_removed(spark):
+    rng, docs, seen, expected = random.Random(13), [], [], {}
+    base = [words(rng, n, 300) for n in (8, 9, 10, 11, 12, 15, 16, 20, 25, 40, 100)]
+    for k in range(250):
+        line = list(rng.choice(base))
+        for _ in range(rng.randint(0, len(line) // 4 + 1)):
+            at = rng.randrange(len(line))
+            line[at:at + rng.randint(0, 1)] = words(rng, rng.randint(0, 1), 300)
+        expected[k] = [0] if any(are_close(line, other) for other in seen) else []
+        seen.append(line)
+        docs.append((k, " ".join(line)))
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), removed="removed").collect()
+    assert {r.doc_id: r.removed for r in got} == expected and 50 < sum(map(len, expected.values())) < 240
+
+
 def test_removed_lines_match_all_pairs(spark, odd, empty):
     rng = random.Random(7)
     base, docs, seen, expected = [words(rng, rng.randint(3, 14), 40) for _ in range(30)], [], [], {}
@@ -183,8 +220,7 @@ def test_removed_lines_match_all_pairs(spark, odd, empty):
         expected[k] = []
         for number, line in enumerate(lines):
             if len(line) >= 5:
-                line = [w.encode() for w in line]
-                if any(line == other or line_dedup.one_edit_apart(line, other) for other in seen):
+                if any(are_close(line, other) for other in seen):
                     expected[k].append(number)
                 seen.append(line)
         docs.append((k, "\n".join("  ".join(line) for line in lines), "x", 1, "y"))

@@ -2,7 +2,8 @@
 
 Edits are counted in words: one word replaced, added or left out.  Two lines
 are close if they are at most a fifth of the longer one's words apart, rounded
-down.  Lines of fewer than ``least_words`` = 5 words say too little for that.
+down.  Lines of fewer than ``least_words`` = 5 words say too little for that and
+go only if an earlier line is equal; blank lines always stay.
 
 1. Equal lines meet by the hash of their words; the earliest stays.
 2. Close lines of up to 9 words are one edit apart.  They meet by their
@@ -33,6 +34,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
@@ -132,12 +134,12 @@ def _batch(names: list[str], types: list[pa.DataType], columns: list[list]) -> p
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _facts(texts: DataFrame, least_words: int) -> DataFrame:
-    """Place and 128-bit hash of every line."""
+def _facts(texts: DataFrame) -> DataFrame:
+    """Place and 128-bit hash of every line that is not blank."""
     def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, seals, numbers, ones, twos = columns = [], [], [], [], []
-            for doc, seal, number, words in _lines(batch, least_words):
+            for doc, seal, number, words in _lines(batch, 1):
                 one, two = unpack("<qq", xxh3_128_digest(b" ".join(words)))
                 docs.append(doc), seals.append(seal), numbers.append(number)
                 ones.append(one), twos.append(two)
@@ -212,16 +214,14 @@ def _is_shared(shared: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (shared[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _candidates(texts: DataFrame, shared: np.ndarray, least_words: int) -> DataFrame:
+def _candidates(texts: DataFrame, shared: Broadcast, least_words: int) -> DataFrame:
     """Different lines that may have a close one: first place, words, their number ``size`` and an ``id`` that grows with the place."""
-    known = texts.sparkSession.sparkContext.broadcast(shared)  # 2 ** SET_BITS bits
-
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 rows = list(_lines(batch.slice(at, 200), least_words))
                 keys, line, _ = runs([words for *_, words in rows])
-                hits = np.bincount(line[_is_shared(known.value, keys)], minlength=len(rows))
+                hits = np.bincount(line[_is_shared(shared.value, keys)], minlength=len(rows))
                 size = np.array([len(words) for *_, words in rows], np.int64)
                 kept = np.flatnonzero((size < LONG) | (hits >= least_shared(size)))
                 columns = [[rows[k][j] for k in kept] for j in range(3)]
@@ -264,17 +264,15 @@ def _edited_short(lines: DataFrame) -> DataFrame:
     return _verified(short, near.join(earliest, "key").select("id", partner.alias("partner")).where("partner < id").distinct())
 
 
-def _runs_of(lines: DataFrame, shared: np.ndarray, apart: bool) -> DataFrame:
+def _runs_of(lines: DataFrame, shared: Broadcast, apart: bool) -> DataFrame:
     """Shared runs of the lines with their places: all, or with ``apart`` those side by side."""
-    known = lines.sparkSession.sparkContext.broadcast(shared)  # 2 ** SET_BITS bits
-
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 ids, words, size = batch.slice(at, 1000).columns
                 keys, line, place = runs([w.split() for w in words.to_pylist()])
                 size = size.to_numpy()[line]
-                kept = _is_shared(known.value, keys)
+                kept = _is_shared(shared.value, keys)
                 if apart:  # lines of 8 words have too few side by side
                     kept &= (place % RUN == 0) | (size < RUN * RUN)
                 yield pa.RecordBatch.from_pydict({"id": ids.to_numpy()[line[kept]], "key": keys[kept],
@@ -284,7 +282,7 @@ def _runs_of(lines: DataFrame, shared: np.ndarray, apart: bool) -> DataFrame:
         emit, "id long, key long, place int, size int")
 
 
-def _edited_long(lines: DataFrame, shared: np.ndarray) -> DataFrame:
+def _edited_long(lines: DataFrame, shared: Broadcast) -> DataFrame:
     """The ``id`` of lines that are close to an earlier one, where one of the two has LONG words or more."""
     every = _runs_of(lines, shared, apart=False)
     earliest = every.groupBy("key").agg(F.min("id").alias("partner"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -313,11 +311,11 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
 
     ``texts`` has ``doc`` (long), ``print`` (a hash of the text) and ``text``.
     """
-    lines, place = settle(_facts(texts, least_words)), F.struct(*PLACE)
+    lines, place = settle(_facts(texts)), F.struct(*PLACE)
     repeated = settle(lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     copies = _likely(lines, "h1", _bit_set(repeated, "h1")).join(repeated, ["h1", "h2"]).where(
         place > F.col("first")).select(*PLACE)
-    shared = _shared_runs(texts, least_words)
+    shared = texts.sparkSession.sparkContext.broadcast(_shared_runs(texts, least_words))  # 2 ** SET_BITS bits
     candidates = _candidates(texts, shared, least_words)
     edited = candidates.join(_edited_short(candidates).unionAll(_edited_long(candidates, shared)), "id", "left_semi").select(*PLACE)
     return copies.unionAll(edited).groupBy("doc", "print").agg(F.collect_set("line").alias("lines"))  # lines of one text

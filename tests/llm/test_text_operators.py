@@ -219,10 +219,9 @@ def test_removed_lines_match_all_pairs(spark, odd, empty):
             lines.append(line or ["w"])
         expected[k] = []
         for number, line in enumerate(lines):
-            if len(line) >= 5:
-                if any(are_close(line, other) for other in seen):
-                    expected[k].append(number)
-                seen.append(line)
+            if any(line == other or min(len(line), len(other)) >= 5 and are_close(line, other) for other in seen):
+                expected[k].append(number)
+            seen.append(line)
         docs.append((k, "\n".join("  ".join(line) for line in lines), "x", 1, "y"))
     got = line_dedup.without_repeated_lines(spark.createDataFrame(docs, DOCS), removed="removed").collect()
     assert {r.doc_id: r.removed for r in got} == expected and any(expected.values())
@@ -230,6 +229,13 @@ def test_removed_lines_match_all_pairs(spark, odd, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    unspaced = "今日は天気がいいので公園を散歩しました。"
+    docs = [(1, f"All rights reserved.\n\n{unspaced}"), (2, f"all  rights reserved.\n\n{unspaced}\nNo rights reserved.")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: docs[0][1], 2: "\nNo rights reserved."}
+
+
 def entities_by_definition(text):
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     rules = {

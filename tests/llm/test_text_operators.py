@@ -292,6 +292,10 @@ def test_licence_notices_are_found(spark, odd, empty):
     docs.append((99, "a license is not a notice, and released work under the sun is not either"))
     got = {(r.doc_id, r.license) for r in license_scan.find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert expected <= got and all(k != 99 for k, _ in got)
+    gnu = {(k, name) for k, name in got if "GPL" in name and "or-later" in name}
+    assert gnu == {(k, name) for k, name in expected if "GPL" in name and "or-later" in name}
+    short = spark.createDataFrame([(1, "(c) Someone. All rights reserved."), (2, "all rights are reserved"), (3, "reserved")], "doc_id long, text string")
+    assert [(r.doc_id, r.license) for r in license_scan.find_licenses(short).collect()] == [(1, "All rights reserved")]
     assert license_scan.find_licenses(odd).count() == 0 and license_scan.find_licenses(empty).count() == 0
 
 

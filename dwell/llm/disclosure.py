@@ -96,21 +96,21 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.95, least_support: in
             for text in batch.column(0).to_pylist():
                 found = entities(text)
                 low = lowered(text) if found else ""
-                once = {}
+                once: dict[tuple[str, str], set[int]] = {}
                 for kind, start, end in found:
                     value = f"{kind}:{low[start:end] if kind == 'email' else _digits(text[start:end]) if kind != 'ip' else text[start:end]}"
                     terms, place = _near(text, low, start, end)
-                    once.setdefault((value, ""), place)
-                    for term in terms:
-                        once.setdefault((value, term), place)
-                rows += [(value, term, place) for (value, term), place in once.items()]
-            columns = zip(*rows) if rows else [[], [], []]
+                    for term in ("", *terms):
+                        once.setdefault((value, term), set()).add(place)
+                rows += [(value, term, place, k == 0) for (value, term), places in once.items() for k, place in enumerate(places)]
+            columns = zip(*rows) if rows else [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["entity", "term", "place"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.bool_()))],
+                ["entity", "term", "place", "first"])
 
     texts = docs.where(F.col("text").isNotNull()).select("text")
-    met = texts.mapInArrow(meetings, "entity string, term string, place long")
-    together = met.groupBy("entity", "term", "place").agg(F.count(F.lit(1)).alias("n")).groupBy("entity", "term").agg(
+    met = texts.mapInArrow(meetings, "entity string, term string, place long, first boolean")
+    together = met.groupBy("entity", "term", "place").agg(F.count_if("first").alias("n")).groupBy("entity", "term").agg(
         F.sum("n").alias("documents"), F.count(F.lit(1)).alias("surroundings")).where(F.col("surroundings") >= least_support)
     together = settle(together)
     total = docs.count()

@@ -269,6 +269,13 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert "zanzibarian" not in first.text and "the [email] " in first.text
 
 
+def test_surroundings_in_one_document_count_each(spark):
+    rng = random.Random(14)
+    text = " ".join(f"{' '.join(''.join(rng.choices('abcdefgh', k=6)) for _ in range(12))} zanzibarian the x@y.test {k}" for k in range(6))
+    docs = spark.createDataFrame(list(enumerate([text] + ["the other"] * 40)), "doc_id long, text string")
+    assert {r.term: r.disclosure for r in disclosure.disclosing_terms(docs).collect()} == {"zanzibarian": pytest.approx(1.0)}
+
+
 def test_sketches_estimate_shared_shingles(spark, odd, empty):
     rng = random.Random(10)
     long = words(rng, 4000, 10**6)

@@ -162,7 +162,8 @@ def with_private_spans(docs: DataFrame, terms: DataFrame, name: str = "private")
         else:
             more = free_name(docs, "more")
             docs = settle(docs).withColumn(more, spans).withColumn(name, F.concat(name, more)).drop(more)
-    return docs
+    found = F.filter(name, lambda s: s["kind"] == TERM)  # each pass has its terms in order, all passes together do not
+    return docs.withColumn(name, F.concat(F.filter(name, lambda s: s["kind"] != TERM), F.array_sort(found))) if k else docs
 
 
 def _span_finder(docs: DataFrame, terms: list[str], entities_too: bool) -> F.Column:

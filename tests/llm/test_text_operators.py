@@ -276,6 +276,14 @@ def test_surroundings_in_one_document_count_each(spark):
     assert {r.term: r.disclosure for r in disclosure.disclosing_terms(docs).collect()} == {"zanzibarian": pytest.approx(1.0)}
 
 
+def test_spans_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "delta alpha x@y.test echo beta gamma alpha delta beta echo")], "doc_id long, text string")
+    terms = spark.createDataFrame([(t,) for t in ("alpha", "beta", "gamma", "delta", "echo")], "term string")
+    once = disclosure.with_private_spans(docs, terms).first().private
+    monkeypatch.setattr(disclosure, "PASS_TERMS", 1)
+    assert disclosure.with_private_spans(docs, terms).first().private == once and len(once) == 10
+
+
 def test_sketches_estimate_shared_shingles(spark, odd, empty):
     rng = random.Random(10)
     long = words(rng, 4000, 10**6)

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 CELLS = 1 << 16
 #: Characters of text that are scored at once.
 CHUNK = 1 << 20
-#: Largest number of languages considered in one text, and EM steps per set.
-MOST_LANGUAGES, STEPS = 4, 6
+#: EM steps per set of languages.
+STEPS = 6
 #: A word counts against a language by this log-likelihood at most, so that names and slips weigh little.
 LOWEST = -12.0
 UNKNOWN = "und"
@@ -105,7 +105,7 @@ class LanguageModel:
         rank = np.argsort(np.argsort(-(shares + 1e-6 * np.exp((alone - alone.max(axis=0)) / n_words)), axis=0), axis=0)
         best_value = np.full(len(filled), -np.inf)
         best = np.zeros_like(shares)
-        for size in range(1, min(MOST_LANGUAGES, len(fit)) + 1):
+        for size in range(1, len(fit) + 1):
             some = np.where(rank < size, np.maximum(shares, 1e-3), 0).astype(np.float32)
             some /= some.sum(axis=0)
             if size > 1:

@@ -326,6 +326,12 @@ def test_held_out_accuracy(spark, data_dir):
     assert sum(clean) / len(clean) < 0.02 and sum(toxic) / len(toxic) > 0.5
 
 
+def test_a_text_can_have_any_number_of_languages(spark):
+    samples = {name: f"{a}{b}{a} {b}{a}{b} {a}{a}{b} " * 30 for name, a, b in ("uab", "vcd", "wef", "xgh", "yij", "zkl")}
+    model = language_mix.learn_languages(spark.createDataFrame([(t, n) for n, t in samples.items()], "text string, lang string"))
+    assert {lang for lang, _ in model.mixtures(["".join(samples.values())])[0]} == set(samples)
+
+
 def test_models_and_odd_rows(spark, odd, empty):
     labelled = spark.createDataFrame([("the cat and the dog", "en"), ("le chat et le chien", "fr"), (None, "en"), ("x", None)], "text string, lang string")
     model = language_mix.learn_languages(labelled)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 from . import benchmark_search, disclosure, language_mix, license_scan, line_dedup, packing, simhash_groups, token_frames
-from . import toxic_spans
-from .tables import fold, read
-from .tokens import tokenizer_file
+from . import hard_negatives, source_mix, token_alignment, toxic_spans
+from .tables import fold, read, stored
+from .tokens import piece_model, tokenizer_file
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +88,22 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     token_frames.write_frames(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, folder=folder)
     ids = token_frames.read_frames(spark, folder)
     return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding and each of its five best positives."""
+    return hard_negatives.hard_negatives(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual its pairs of tokens are in the corpus."""
+    align = token_alignment.align_tokens(tokenizer_file("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
+    found = read(spark, root, "documents").select("doc_id", align(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+    sealed = found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    weighed = token_alignment.with_link_weights(stored(sealed, "aligned-tokens"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mixture of all sources takes that weighs them 1, 2 and 3 in turn."""
+    return source_mix.mix_sources(read(spark, root, "documents"), weights=(1, 2, 3), most_repeats=3)

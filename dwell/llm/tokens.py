@@ -35,6 +35,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(name: str, folder: str | None = None) -> bytes:
+    """The contents of a SentencePiece model in ``folder`` (default: $TOKENIZER_DIR), read by the driver."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _stretches(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > STRETCH and (cut := BETWEEN_WORDS.search(text, start + STRETCH)):

@@ -97,8 +97,9 @@ def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document, and how usual its pairs of tokens are in the corpus."""
-    align = token_alignment.align_tokens(tokenizer_file("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
-    found = read(spark, root, "documents").select("doc_id", align(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    found = token_alignment.with_aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model")).select(
+        "doc_id", "tokens.*")
     sealed = found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
     weighed = token_alignment.with_link_weights(stored(sealed, "aligned-tokens"))
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

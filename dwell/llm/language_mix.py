@@ -136,7 +136,7 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """A model from the ``text`` and ``lang`` of all rows; rows without either are passed over.
+    """A model from the ``text`` and ``lang`` of all rows; rows without either are passed over, and so is a table without ``lang``.
 
     What reaches the driver is one count per language and cell, whatever the size of the corpus.
     """
@@ -154,6 +154,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"lang": [language] * len(seen), "cell": seen, "n": total[seen]})
 
+    if "lang" not in labelled.columns:
+        return LanguageModel([], np.zeros((0, CELLS), np.float32))
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     counts = rows.mapInArrow(count, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
     found = counts.toPandas()

@@ -11,8 +11,9 @@ each length it takes.
 
 Every task packs its own documents in one pass with a bounded buffer: no
 shuffle, and no rows to gather again when an executor is lost.  Windows
-that cannot be filled exactly wait for further documents; only when a task
-ends are pieces cut to fill them, so at most one sequence per task is short.
+that cannot be filled exactly wait for further documents; pieces are cut to
+fill them only when the buffer is full or the task ends, so at most one
+sequence per task is short.
 """
 
 from __future__ import annotations
@@ -99,15 +100,15 @@ class Packer:
             offset += len(ids) // 4
         self.next_sequence += 1
 
-    def fill(self, last: bool = False) -> Iterator[tuple]:
-        """Yields the windows that can be filled exactly; at the ``last`` call, everything."""
+    def fill(self, keep: int = 0) -> Iterator[tuple]:
+        """Yields the windows that can be filled exactly, and while more than ``keep`` tokens wait also those that need a piece cut."""
         while self.waiting:
             longest = max(self.waiting)
             counts = {length: len(pieces) for length, pieces in self.waiting.items()}
             counts[longest] -= 1
             taken = closest_fill(counts, self.capacity - longest)
             slack = self.capacity - longest - sum(length * n for length, n in taken.items())
-            if slack and not last:
+            if slack and self.tokens <= keep:
                 return
             pieces = [self._take(longest)] + [self._take(length) for length, n in taken.items() for _ in range(n)]
             if slack and self.waiting:  # no whole piece fits: cut one
@@ -147,12 +148,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
                     rows.append(row)
                     held += row[2]
                 if packer.tokens >= BUFFER_TOKENS:
-                    rows.extend(packer.fill())
-                    held += BUFFER_TOKENS
+                    for row in packer.fill(keep=BUFFER_TOKENS // 2):
+                        rows.append(row)
+                        held += row[2]
                 if held >= BUFFER_TOKENS:
                     yield _batch(rows)
                     rows, held = [], 0
-        rows.extend(packer.fill(last=True))
+        rows.extend(packer.fill())
         yield _batch(rows)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

@@ -23,10 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from .tables import free_name, settle
 from .tokens import LETTER, SPACE, Encoder
@@ -40,7 +42,7 @@ ACROSS = re.compile(f"[^{SPACE}▁][{GAP}▁]|[{LETTER}][!-/:-@[-`{{-~]")
 #: Where a long text may be parted.
 BETWEEN = re.compile(f"[^{SPACE}](?=[{GAP}])")
 #: Characters that are aligned at once, and units that a worker remembers (some 250 bytes each).
-AT_ONCE, REMEMBERED = 1 << 20, 400_000
+AT_ONCE, REMEMBERED = 1 << 20, 350_000
 #: Marks the ids of tokenizer B.
 OF_B = 1 << 31
 #: Pairs of token ids whose counts are broadcast at once (16 bytes each).
@@ -95,7 +97,7 @@ class TokenPairs:
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.encode_a = Encoder(byte_tokenizer, max_words=0).known
+        self.encode_a = Encoder(byte_tokenizer, max_bytes=0).known
         self.pieces = SentencePieceProcessor(model_proto=piece_model + NO_BLANK_ADDED)
         bytes_of, ids = _byte_of_character(), json.loads(byte_tokenizer)["model"]["vocab"]
         a: list[bytes] = [b""] * (max(ids.values()) + 1)
@@ -208,26 +210,39 @@ def _token_pairs(byte_tokenizer: str, piece_model: bytes) -> TokenPairs:
     return _tokens[key]
 
 
-def align_tokens(byte_tokenizer: str, piece_model: bytes) -> Callable[[Column], Column]:
-    """A function of a text column that gives the aligned tokens of each text.
+def _batches(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and number of rows of parts of about ``AT_ONCE`` bytes, one text at least."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    start = 0
+    while start < len(texts):
+        held = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, held + AT_ONCE)))
+        yield start, stop - start
+        start = stop
+
 
-    The result has the numbers of A and B tokens, groups and links (overlapping
-    pairs of tokens), the ``groups`` as text (``a1,a2|b1;a3|b2,b3``), and the
+def with_aligned_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, name: str = "tokens") -> DataFrame:
+    """``docs`` and a column ``name`` with the aligned tokens of each ``text``.
+
+    It has the numbers of A and B tokens, groups and links (overlapping pairs
+    of tokens), the ``groups`` as text (``a1,a2|b1;a3|b2,b3``), and the
     different ``pairs`` of linked ids, A's in the upper 32 bits, with how many
     ``times`` each is linked.  A text is encoded with a blank before it.  Texts
     that are null or empty have no tokens, and neither have those that a
-    tokenizer alters.
+    tokenizer alters.  All rows and other columns stay.
     """
-    files = SparkSession.active().sparkContext.broadcast((byte_tokenizer, piece_model))  # a few MB
+    files = docs.sparkSession.sparkContext.broadcast((byte_tokenizer, piece_model))  # a few MB
 
-    @F.arrow_udf(from_arrow_type(TOKENS))
-    def align(texts: pa.Array) -> pa.Array:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _token_pairs(*files.value)
-        rows = [_aligned(text.as_py(), tokens) or (0, 0, 0, 0, "", (), ()) for text in texts]
-        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), TOKENS)] if rows else [
-            pa.array([], f.type) for f in TOKENS], fields=list(TOKENS))
-
-    return align
+        for batch in batches:
+            for start, size in _batches(batch.column("text")):
+                part = batch.slice(start, size)
+                rows = [_aligned(text.as_py(), tokens) or (0, 0, 0, 0, "", (), ()) for text in part.column("text")]
+                found = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), TOKENS)], fields=list(TOKENS))
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, name])
+
+    return docs.mapInArrow(align, StructType([*docs.schema, StructField(name, from_arrow_type(TOKENS))]))
 
 
 def link_counts(links: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ LATIN_WORD = re.compile(f" ?[{LETTER}]+")
 BETWEEN_WORDS = re.compile(f"[^{SPACE}](?= [^{SPACE}])")
 #: Longest stretch of text, in characters, whose words are held at once.
 STRETCH = 1 << 20
+#: What a kept word takes besides its characters and ids.
+ENTRY_BYTES = 150
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,13 +54,13 @@ def _stretches(text: str) -> Iterator[str]:
 class KnownWords(dict):
     """The ids of words, as bytes; a word is encoded when it is first asked for.
 
-    At most ``max_words`` are kept; frequent words come early, so later ones
-    are encoded anew each time without much loss.
+    They take at most about ``max_bytes``; frequent words come early, so later
+    ones are encoded anew each time without much loss.
     """
 
-    def __init__(self, tokenizer, max_words: int):
+    def __init__(self, tokenizer, max_bytes: int):
         super().__init__()
-        self.encode, self.merge, self.max_words = tokenizer.encode, tokenizer.model.tokenize, max_words
+        self.encode, self.merge, self.free = tokenizer.encode, tokenizer.model.tokenize, max_bytes
         self.written = self._written_letters(tokenizer)
 
     @staticmethod
@@ -80,25 +82,26 @@ class KnownWords(dict):
         else:
             ids = self.encode(word, add_special_tokens=False).ids
         found = array("I", ids).tobytes()
-        if len(self) < self.max_words:
+        if self.free > 0:
             self[word] = found
+            self.free -= len(word) + len(found) + ENTRY_BYTES
         return found
 
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    Strings of special tokens in a text count as ordinary text.  The ids of
-    ``max_words`` words are kept.
+    Strings of special tokens in a text count as ordinary text.  The
+    words of a worker are kept in at most ``max_bytes``.
     """
 
-    def __init__(self, contents: str, max_words: int = 2_000_000):
+    def __init__(self, contents: str, max_bytes: int = 96 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(contents)
         tokenizer.encode_special_tokens = True
-        self.known = KnownWords(tokenizer, max_words)
+        self.known = KnownWords(tokenizer, max_bytes)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as bytes."""

@@ -95,8 +95,7 @@ def test_alignment_matches_byte_ranges(spark, monkeypatch, pairs, at_once):
     for (_, j), n in count.items():
         best[j] = max(best.get(j, 0), n)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    align = token_alignment.align_tokens(byte_tokenizer, model)
-    found = settle(docs.select("doc_id", align(F.col("text")).alias("t")).select("doc_id", "t.*"))
+    found = settle(token_alignment.with_aligned_tokens(docs, byte_tokenizer, model).select("doc_id", "tokens.*"))
     weighed = {r.doc_id: r for r in token_alignment.with_link_weights(found).collect()}
     for k, (links, groups) in enumerate(expected):
         row = weighed[k]

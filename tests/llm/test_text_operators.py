@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import io
+import itertools
 import os
 import random
 import re
@@ -65,6 +66,16 @@ def test_closest_fill_matches_every_combination():
         assert all(0 < n <= counts[x] for x, n in taken.items())
 
 
+def test_waiting_pieces_never_exceed_the_buffer():
+    packer, sizes = packing.Packer(100, 0), []
+    for k in range(5000):  # no two pieces fill a window
+        list(packer.add(k, bytes(4 * 60)))
+        if packer.tokens >= 1000:
+            sizes += [sum(row[2] for row in rows) for _, rows in itertools.groupby(packer.fill(keep=500), key=lambda row: row[5])]
+            assert packer.tokens <= 500
+    assert len(sizes) > 2900 and set(sizes) == {100}
+
+
 def test_packed_pieces_hold_every_id_once(spark, odd, empty):
     contents = tokenizer_file("byte_bpe_50k.json")
     rng = random.Random(3)

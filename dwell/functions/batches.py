@@ -29,21 +29,16 @@ ELEMENT_TYPE = T.StructType(
 MAX_EVENTS_PER_BATCH = 100
 
 
-def json_kind(v: Column) -> Column:
-    """Kind of a VARIANT value; NULL for SQL NULL (a missing member)."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.isNotNull(), F.lit("number"))
-    )
+#: Kinds by the type that ``schema_of_variant`` names; every other type is a number.
+_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
-def _member_text(v: Column, kind: Column) -> Column:
-    return F.when(kind != "null", v.cast("string"))
+def json_kind(v: Column) -> Column:
+    """Kind of a VARIANT value; NULL for SQL NULL (a missing member)."""
+    kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    # The schema is looked at once: lambdas do not share repeated expressions.
+    kind = F.try_element_at(kinds, F.substring_index(F.schema_of_variant(v), "<", 1))
+    return F.when(v.isNotNull(), F.coalesce(kind, F.lit("number")))
 
 
 def _whole(before: str, body: Column, after: str) -> Column:
@@ -60,23 +55,28 @@ def body_data(body: Column) -> Column:
     return F.try_variant_get(F.when(alone, F.try_parse_json(_whole('{"body":', body, "}"))), "$.body.data", "array<variant>")
 
 
+#: Makes ``from_json`` refuse what JSON does not allow, as ``try_parse_json`` does.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def body_data_with_repeats(body: Column) -> Column:
     """The ``data`` array of a body that repeats members, which a VARIANT cannot hold; NULL when it cannot be read.
 
-    Only the known members are read; of a repeated one the last counts.
+    Each element is a struct of the known members, of which the last counts if
+    one is repeated; an element that is no object is NULL.
     """
-    members = ", ".join(f"{m}: variant" for m in EVENT_MEMBERS)
-    data = f"struct<data: array<struct<{members}>>>"
-    alone = F.from_json(_whole("[", body, "]"), f"array<{data}>")
-    return F.when(F.size(alone) == 1, F.from_json(_whole('{"body":', body, "}"), f"struct<body: {data}>")["body"]["data"])
+    data = "struct<data: array<string>>"  # elements as JSON text
+    members = f"struct<{', '.join(f'{m}: variant' for m in EVENT_MEMBERS)}>"
+    alone = F.from_json(_whole("[", body, "]"), f"array<{data}>", STRICT)
+    elements = F.when(F.size(alone) == 1, F.from_json(_whole('{"body":', body, "}"), f"struct<body: {data}>", STRICT)["body"]["data"])
+    return F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, members, STRICT)))
 
 
 def _decoded(member: Callable[[str], Column]) -> Column:
     """Struct of member texts and kinds, given how to get a member as VARIANT."""
     fields = []
     for name in EVENT_MEMBERS:
-        kind = json_kind(member(name))
-        fields += [_member_text(member(name), kind).alias(name), kind.alias(f"{name}_kind")]
+        fields += [member(name).cast("string").alias(name), json_kind(member(name)).alias(f"{name}_kind")]
     return F.struct(*fields)
 
 
@@ -93,6 +93,32 @@ def decode_events(body: Column) -> Column:
     )
 
 
+# Up to the next number: other characters, and whole strings.  The number itself follows.
+_NEXT_NUMBER = r'\G((?:[^"0-9\-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+_NUMBER_MEMBER = r'"\s*:\s*-?[0-9]'
+
+
+def numbers_as_strings(body: Column) -> Column:
+    """The body with every number turned into a string that begins with ``#``; NULL if no member is a number."""
+    return F.when(body.rlike(_NUMBER_MEMBER), F.regexp_replace(body, _NEXT_NUMBER, '$1"#$2"'))
+
+
+def with_written_numbers(events: Column, quoted: Column) -> Column:
+    """Decoded ``events`` with numbers as the body writes them (``1.50e3`` instead of ``1500.0``).
+
+    ``quoted`` holds the events decoded from ``numbers_as_strings``, NULL if there are none.
+    """
+    def as_written(e: Column, q: Column) -> Column:
+        fields = []
+        for name in EVENT_MEMBERS:
+            kind = e[f"{name}_kind"]
+            number = F.when(kind == "number", F.substring(q[name], 2, 1 << 30))
+            fields += [F.coalesce(number, e[name]).alias(name), kind.alias(f"{name}_kind")]
+        return F.when(e.isNotNull(), F.struct(*fields))
+
+    return F.when(quoted.isNull(), events).otherwise(F.zip_with(events, quoted, as_written))
+
+
 def event_count(body: Column) -> Column:
     """Number of elements of ``data``, NULL unless the body is one JSON object with a data array."""
     return F.coalesce(F.array_size(body_data(body)), F.array_size(body_data_with_repeats(body)))

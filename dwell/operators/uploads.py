@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.batches import MAX_EVENTS_PER_BATCH, decode_events, event_count
+from ..functions.batches import MAX_EVENTS_PER_BATCH, decode_events, event_count, numbers_as_strings, with_written_numbers
 from ..functions.calendar import MICROS_PER_SECOND, floor_div, utc_date
 from ..functions.domains import MAX_DOMAIN_LENGTH, valid_domain_by_pattern
 from ..functions.identity import DEFAULT_ANONYMOUS_SALT, anonymous_user_id, canonical_user_id, header_is_uuid4
@@ -47,11 +47,14 @@ def distinct_batches(batches: DataFrame) -> DataFrame:
 
 def parse_batches(batches: DataFrame) -> DataFrame:
     """Decode each body; ``parsed`` is false when there is no data array."""
-    events = decode_events(F.col("body"))
-    return batches.select(
+    quoted = batches.select("*", numbers_as_strings(F.col("body")).alias("quoted"))
+    decoded = quoted.select(
         "batch_id", "user_header", "received_at",
-        events.isNotNull().alias("parsed"),
-        events.alias("events"),
+        decode_events(F.col("body")).alias("events"), decode_events(F.col("quoted")).alias("quoted"))
+    return decoded.select(
+        "batch_id", "user_header", "received_at",
+        F.col("events").isNotNull().alias("parsed"),
+        with_written_numbers(F.col("events"), F.col("quoted")).alias("events"),
     )
 
 

@@ -51,6 +51,13 @@ ENVELOPES = [
     (23, U, body(event(domain="  HTTPS://WWW.Example.com/x ", ts="2025-04-05T13:00:00+03:00"),
                  {**event(), "extra": {"nested": [1, 2]}}), {}),
     (24, U, body(event(" inactive")), {"event": ("VALIDATION_ERROR", 0)}),
+    # Not JSON, though lenient parsers take it.
+    (25, U, body(event()).replace('"', "'"), {"body": ("VALIDATION_ERROR", None)}),
+    (26, U, '{"data": [{"event": "active", "domain": "a.test", "timestamp": NaN}]}', {"body": ("VALIDATION_ERROR", None)}),
+    (27, U, '{"data": [{"event": "active", "domain": "a.test", "timestamp": +INF}]}', {"body": ("VALIDATION_ERROR", None)}),
+    # A repeated member beside an element that is no object.
+    (28, U, '{"x": 1, "x": 2, "data": [{"event": "active", "domain": "a.test", "timestamp": 1743847200}, 5]}', {
+        "event": ("VALIDATION_ERROR", 1), "domain": ("VALIDATION_ERROR", 1), "timestamp": ("VALIDATION_ERROR", 1)}),
 ]
 
 
@@ -128,3 +135,13 @@ def test_bodies_are_read_as_one_whole_value(spark):
     validated = uploads.validated_batches(batches)
     assert {(r.batch_id, r.field) for r in uploads.rejected_batches(validated).collect()} == {(k, "body") for k in range(2, 7)}
     assert [r.id for r in uploads.flatten_events(validated).collect()] == [100]
+
+
+def test_numbers_come_back_as_written(spark):
+    numbers = ["1.50e9", "-0.0", "1E+2", "12345678901234567890.10"]
+    elements = ", ".join(f'{{"event": "\\" 7", "domain": "#1 -2", "timestamp": {n}}}' for n in numbers)
+    rows = [(1, None, f'{{"data": [{elements}, 8]}}', RECEIVED), (2, None, f'{{"x": 1, "x": 2, "data": [9, {elements}]}}', RECEIVED)]
+    parsed = uploads.parse_batches(spark.createDataFrame(rows, SCHEMAS[BATCHES])).orderBy("batch_id").collect()
+    for row, other in zip(parsed, (-1, 0)):
+        assert row.events.pop(other) is None
+        assert [tuple(e) for e in row.events] == [('" 7', "string", "#1 -2", "string", n, "number") for n in numbers]

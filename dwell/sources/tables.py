@@ -9,6 +9,7 @@ UTC date column so that date filters prune whole folders.
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,6 +22,9 @@ SUMMARIES = "daily_domain_summaries"
 BATCHES = "event_batches"
 REJECTIONS = "rejected_batches"
 INVALID_EVENTS = "invalid_events"
+SUMMARISED_FILES = "summarised_files"
+ISSUED_REPORTS = "issued_reports"
+ERASURES = "erasures"
 
 SCHEMAS: dict[str, T.StructType] = {
     USERS: T.StructType([
@@ -100,6 +104,27 @@ def write_dated(rows: DataFrame, path: str, mode: str, *order: str) -> None:
     rows.repartitionByRange(*order).write.mode(mode).partitionBy(order[0]).parquet(path)
 
 
+def replace_dates(rows: DataFrame, dates: DataFrame, path: str, *order: str) -> None:
+    """Replace the partitions of ``dates`` (one column) in the table at ``path`` by ``rows``.
+
+    The table is partitioned by ``order[0]``.  Both inputs must be fixed, since
+    they are usually read from that table.  Partitions that get no rows are
+    left with an empty file.  Running it again with the same rows is harmless.
+    """
+    day, spark = order[0], rows.sparkSession
+    if not rows.isEmpty():
+        rows.repartitionByRange(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+    emptied = dates.toDF(day).join(rows.select(day).distinct(), day, "left_anti")
+    nothing = spark.createDataFrame([], rows.drop(day).schema)
+    for row in emptied.collect():  # calendar days
+        nothing.coalesce(1).write.mode("overwrite").parquet(posixpath.join(path, f"{day}={row[0]}"))
+
+
+def data_files(table: DataFrame) -> list[str]:
+    """The files that ``table`` is read from, as Spark has listed them."""
+    return [unquote(name) for name in table.inputFiles()]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, checked through the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.calendar import week_start
+from ..session import fixed
 
 DEFAULT_WEEKS = 4
 
@@ -39,17 +40,18 @@ def _week_number(col):
 
 
 def habit_profile(summary: DataFrame, weeks: int = DEFAULT_WEEKS) -> DataFrame:
-    per_week = summary.groupBy("user_id", "domain", week_start(F.col("date")).alias("week_start")).agg(
+    per_week = fixed(summary.groupBy("user_id", "domain", week_start(F.col("date")).alias("week_start")).agg(
         F.sum("total_seconds").alias("seconds"),
         F.sum("active_count").alias("visits"),
-    ).withColumn("week_no", _week_number(F.col("week_start")))
+    ).withColumn("week_no", _week_number(F.col("week_start"))))
     user_week = Window.partitionBy("user_id", "week_start")
-    user = Window.partitionBy("user_id")
     history = Window.partitionBy("user_id", "domain").orderBy("week_no").rangeBetween(-int(weeks), -1)
-    profiled = per_week.select(
+    # A user's first week comes from an aggregation: their whole history is never brought into one task.
+    first_week = per_week.groupBy("user_id").agg(F.min("week_no").alias("first_week"))
+    profiled = per_week.join(first_week, "user_id").select(
         "*",
         F.sum("seconds").over(user_week).alias("user_week_seconds"),
-        (F.col("week_no") - F.min("week_no").over(user)).alias("week_index"),
+        (F.col("week_no") - F.col("first_week")).alias("week_index"),
         F.coalesce(F.sum("seconds").over(history), F.lit(0)).alias("earlier_seconds"),
     )
     divisor = F.least(F.lit(int(weeks)), F.col("week_index"))

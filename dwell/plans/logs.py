@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import event_log as log_ops
-from ..operators import visit_stats
+from ..operators import sessions, visit_stats
 from ..operators.ingest import with_event_date
 from ..operators.summary import SUMMARY_COLUMNS, visits_of_log
 from ..operators.visits import SLICE_COLUMNS, VISIT_COLUMNS, split_by_day as split_visits
@@ -92,3 +92,14 @@ def normalize_event_log(spark: SparkSession, root: str, out: str | None = None)
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     """Seconds and visits per user, domain and UTC hour of day, over the whole log."""
     return visit_stats.hourly_profile(visits_of_log(common.events(spark, root)))
+
+
+def browsing_sessions(spark: SparkSession, root: str, gap_seconds: int = sessions.DEFAULT_GAP_SECONDS,
+                      max_visit_seconds: int = 3600) -> DataFrame:
+    """Each user's sittings across all domains, parted by breaks of more than ``gap_seconds``."""
+    return sessions.browsing_sessions(visits_of_log(common.events(spark, root), max_visit_seconds), gap_seconds)
+
+
+def domain_switches(spark: SparkSession, root: str) -> DataFrame:
+    """How often users go from one domain straight to another, per pair of domains and week."""
+    return sessions.domain_switches(visits_of_log(common.events(spark, root)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..operators import cohorts
 from ..operators import habits as habit_ops
 from ..operators import reports as ops
 from ..operators.summary import SUMMARY_COLUMNS
@@ -100,6 +101,17 @@ def suggestions(spark: SparkSession, root: str, weeks: int = habit_ops.DEFAULT_W
     return habit_ops.suggestions(habit_ops.habit_profile(common.summary(spark, root), weeks), thresholds)
 
 
+def peer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each registered user's weekly time per category beside that of the other registered users."""
+    return cohorts.peer_comparison(common.summary(spark, root), common.users(spark, root), common.mapping(spark, root),
+                                   common.categories(spark, root))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who registered in a week, how many are active in that and each later week."""
+    return cohorts.user_retention(common.summary(spark, root), common.users(spark, root))
+
+
 def weekly_digest(spark: SparkSession, root: str) -> DataFrame:
     """One row per user and week: totals, top domain, top category, suggestions fired.
 

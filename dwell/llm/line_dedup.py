@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from .tables import free_name, settle
+from .tables import free_name, stored
 
 #: Place of a line in the corpus, for "earlier".
 PLACE = ["doc", "print", "line"]
@@ -49,6 +49,8 @@ SET_BITS = 27
 LONG, RUN = 10, 3
 #: Runs are counted in so many ranges of their hashes, and so many runs at once.
 RANGES, AT_ONCE = 256, 1 << 22
+#: Names the folders of intermediate tables.
+PURPOSE = "repeated-lines"
 
 
 def variants(words: list[bytes]) -> tuple[np.ndarray, list[int]]:
@@ -174,6 +176,16 @@ def _likely(rows: DataFrame, name: str, bits: np.ndarray) -> DataFrame:
     return rows.mapInArrow(keep, rows.schema)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as differences, all lowest bytes first: the others are mostly zero, which a shuffle compresses."""
+    return np.diff(values, prepend=values[:1] * 0).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    differences = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(differences, dtype=np.uint32)
+
+
 def _shared_runs(texts: DataFrame, least_words: int) -> np.ndarray:
     """Bit set of the runs of words that occur more than once, by the highest SET_BITS bits of their hashes."""
     def ranges(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -181,7 +193,7 @@ def _shared_runs(texts: DataFrame, least_words: int) -> np.ndarray:
         values = np.repeat(values, np.minimum(n, 2))
         cuts = np.searchsorted(values, np.arange(1, RANGES, dtype=np.uint64) * np.uint64((1 << 32) // RANGES))
         return pa.RecordBatch.from_pydict({"part": pa.array(range(RANGES), pa.int32()),
-                                           "runs": [x.tobytes() for x in np.split(values, cuts)]})
+                                           "runs": [_packed(x) for x in np.split(values, cuts)]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -197,7 +209,7 @@ def _shared_runs(texts: DataFrame, least_words: int) -> np.ndarray:
             yield ranges(found)
 
     def repeated(key: tuple, table: pa.Table) -> pa.Table:
-        values = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in table["runs"].to_pylist()]))
+        values = np.sort(np.concatenate([_unpacked(x) for x in table["runs"].to_pylist()]))
         bits = np.zeros((1 << SET_BITS) // RANGES, bool)
         bits[(values[1:][values[1:] == values[:-1]] >> (32 - SET_BITS)) & (len(bits) - 1)] = True
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
@@ -231,8 +243,8 @@ def _candidates(texts: DataFrame, shared: Broadcast, least_words: int) -> DataFr
     found = texts.mapInArrow(likely, "doc long, print long, line int, words binary, size int")
     first = found.groupBy("words", "size").agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*", "words", "size")
     # Settled before it is sorted: dealing out ranges reads its input twice.
-    ordered = settle(first).repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
-    return settle(ordered.withColumn("id", F.monotonically_increasing_id()))
+    ordered = stored(first, PURPOSE).repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
+    return stored(ordered.withColumn("id", F.monotonically_increasing_id()), PURPOSE)
 
 
 def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -257,7 +269,7 @@ def _edited_short(lines: DataFrame) -> DataFrame:
                                                   "key": keys, "side": sides.astype(np.int8)})
 
     short = lines.where(F.col("size") < LONG)
-    near = settle(short.select("id", "words").mapInArrow(emit, "id long, key long, side byte"))
+    near = stored(short.select("id", "words").mapInArrow(emit, "id long, key long, side byte"), PURPOSE)
     of_side = [F.min(F.when(F.col("side") == side, F.col("id"))).alias(f"side{side}") for side in (0, 1, 2)]
     earliest = near.groupBy("key").agg(*of_side, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     partner = F.when(F.col("side") == 0, F.col("side1")).when(F.col("side") == 1, F.col("side0")).otherwise(F.col("side2"))
@@ -286,17 +298,17 @@ def _edited_long(lines: DataFrame, shared: Broadcast) -> DataFrame:
     """The ``id`` of lines that are close to an earlier one, where one of the two has LONG words or more."""
     every = _runs_of(lines, shared, apart=False)
     earliest = every.groupBy("key").agg(F.min("id").alias("partner"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    own = settle(_runs_of(lines, shared, apart=True).join(earliest, "key"))
+    own = stored(_runs_of(lines, shared, apart=True).join(earliest, "key"), PURPOSE)
     votes = own.where("partner < id").groupBy("id", "partner").agg(F.count(F.lit(1)).alias("votes"))
     likeliest = votes.groupBy("id").agg(F.max(F.struct("votes", (-F.col("partner")).alias("partner"))).alias("best"))
-    found = settle(_verified(lines, likeliest.select("id", (-F.col("best.partner")).alias("partner"))))
+    found = stored(_verified(lines, likeliest.select("id", (-F.col("best.partner")).alias("partner"))), PURPOSE)
 
     # One run more than there can be edits is enough, so the most frequent ones of a line are spared.
     open_runs = own.where("partner < id").join(found, "id", "left_anti").groupBy("id", "size").agg(
         F.array_sort(F.collect_list(F.struct("n", "key", "place"))).alias("rare"))  # runs of one line
     spared = F.when(F.col("size") < RUN * RUN, 0).otherwise(F.expr(f"size div {RUN} - size div 4 - 1"))
     enough = F.greatest(F.size("rare") - spared, F.lit(0)).cast("int")
-    wanted = settle(open_runs.select("id", "size", F.inline(F.slice("rare", F.lit(1), enough))))
+    wanted = stored(open_runs.select("id", "size", F.inline(F.slice("rare", F.lit(1), enough))), PURPOSE)
     others = _likely(every, "key", _bit_set(wanted.select("key"), "key")).select(
         "key", F.col("id").alias("partner"), F.col("place").alias("partner_place"), F.col("size").alias("partner_size"))
     longer = F.greatest("size", "partner_size")
@@ -311,8 +323,8 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
 
     ``texts`` has ``doc`` (long), ``print`` (a hash of the text) and ``text``.
     """
-    lines, place = settle(_facts(texts)), F.struct(*PLACE)
-    repeated = settle(lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    lines, place = stored(_facts(texts), PURPOSE), F.struct(*PLACE)
+    repeated = stored(lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), PURPOSE)
     copies = _likely(lines, "h1", _bit_set(repeated, "h1")).join(repeated, ["h1", "h2"]).where(
         place > F.col("first")).select(*PLACE)
     shared = texts.sparkSession.sparkContext.broadcast(_shared_runs(texts, least_words))  # 2 ** SET_BITS bits

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from .tokens import encoder
 
-#: Tokens that a task gathers before it fills windows (16 MB of ids).
-BUFFER_TOKENS = 1 << 22
+#: Tokens that a task gathers before it fills windows (8 MB of ids).
+BUFFER_TOKENS = 1 << 21
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),

@@ -95,7 +95,7 @@ class Encoder:
     words of a worker are kept in at most ``max_bytes``.
     """
 
-    def __init__(self, contents: str, max_bytes: int = 96 << 20):
+    def __init__(self, contents: str, max_bytes: int = 40 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         from tokenizers import Tokenizer
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Trigrams are counted in this many hashed cells.
 CELLS = 1 << 16
 #: Characters of text that are scored at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 #: EM steps per set of languages.
 STEPS = 6
 #: A word counts against a language by this log-likelihood at most, so that names and slips weigh little.

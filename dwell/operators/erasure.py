@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import fixed
-from ..sources import tables
+from ..sources import runs, tables
 from .summary_store import STORED_COLUMNS, files_to_summarise, read_summaries, record_summarised
 
 RECEIPTS = "user_id string, deleted_at timestamp, events long, summary_rows long, first_event timestamp, last_event timestamp"
@@ -49,26 +49,10 @@ def without_users(table: DataFrame, gone: DataFrame, path: str, day: str, *order
     tables.replace_dates(kept, dates, path, day, *order)
 
 
-def _unfinished(spark: SparkSession, folder: str) -> str | None:
-    """The folder of a run whose receipts are complete but which has not finished."""
-    if not tables.table_exists(spark, posixpath.join(folder, "planned")):
-        return None
-    planned, done = (posixpath.join(folder, mark) for mark in ("planned", "done"))
-    runs = spark.read.schema("run string").parquet(planned)
-    if tables.table_exists(spark, done):
-        runs = runs.join(spark.read.schema("run string").parquet(done), "run", "left_anti")
-    row = runs.first()
-    return row and row.run
-
-
-def _mark(spark: SparkSession, folder: str, mark: str, run: str) -> None:
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(posixpath.join(folder, mark))
-
-
 def erase_deleted_users(spark: SparkSession, store: str) -> DataFrame:
     """Erase what ``store`` holds about soft-deleted users; returns one receipt per user.
 
-    Their events and summary rows go, whatever their domain or date.  Their
+    Their events, archived ones too, and summary rows go, whatever their domain or date.  Their
     users rows stay, so that a later upload does not register them anew, but
     lose email and password.  Nothing changes for other users.
     """
@@ -76,25 +60,26 @@ def erase_deleted_users(spark: SparkSession, store: str) -> DataFrame:
     events_path, users_path, summaries_path = (tables.table_path(store, t) for t in (tables.EVENTS, tables.USERS, tables.SUMMARIES))
     events = spark.read.schema(T.StructType([*tables.SCHEMAS[tables.EVENTS], T.StructField("event_date", T.DateType())])).parquet(events_path)
     summaries = read_summaries(spark, summaries_path).select(*STORED_COLUMNS)
-    run = _unfinished(spark, folder)
+    run = runs.unfinished(spark, folder)
     if run is None:
         run = uuid.uuid4().hex
         users = tables.read_stored(spark, store, tables.USERS)
         deleted = fixed(users.where(F.col("deleted_at").isNotNull()).select(F.col("id").alias("user_id"), "deleted_at"))
-        receipts(deleted, events, summaries).write.parquet(posixpath.join(folder, run, "receipts"))
+        receipts(deleted, runs.whole_log(spark, store), summaries).write.parquet(posixpath.join(folder, run, "receipts"))
         cleared = {c: F.when(F.col("deleted_at").isNull(), F.col(c)) for c in ("email", "password")}
         users.withColumns(cleared).write.parquet(posixpath.join(folder, run, "users"))
-        _mark(spark, folder, "planned", run)
+        runs.mark(spark, folder, "planned", run)
     given = spark.read.schema(RECEIPTS).parquet(posixpath.join(folder, run, "receipts"))
     gone = fixed(given.select("user_id"))
     covered = not files_to_summarise(spark, store, events)
     without_users(summaries, gone, summaries_path, "date", "user_id")
-    without_users(events, gone, events_path, "event_date", "id")
+    for path in [events_path, *runs.archives(spark, store)]:
+        without_users(spark.read.schema(events.schema).parquet(path), gone, path, "event_date", "id")
     if covered:  # the summaries of the events that are left are as good as before
         record_summarised(spark, store, tables.data_files(tables.read_stored(spark, store, tables.EVENTS)), "overwrite")
     users = spark.read.schema(tables.SCHEMAS[tables.USERS]).parquet(posixpath.join(folder, run, "users"))
     if tables.table_exists(spark, users_path):  # with those who came after an unfinished run
         users = users.unionByName(tables.read_stored(spark, store, tables.USERS).join(users.select("id"), "id", "left_anti"))
     fixed(users).write.mode("overwrite").parquet(users_path)
-    _mark(spark, folder, "done", run)
+    runs.mark(spark, folder, "done", run)
     return given

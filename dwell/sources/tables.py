@@ -25,6 +25,7 @@ INVALID_EVENTS = "invalid_events"
 SUMMARISED_FILES = "summarised_files"
 ISSUED_REPORTS = "issued_reports"
 ERASURES = "erasures"
+ARCHIVES = "event_archives"
 
 SCHEMAS: dict[str, T.StructType] = {
     USERS: T.StructType([

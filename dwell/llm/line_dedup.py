@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from .tables import free_name, stored
+from .tables import free_name, quoted, stored
 
 #: Place of a line in the corpus, for "earlier".
 PLACE = ["doc", "print", "line"]
@@ -340,15 +340,15 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5, removed: str |
     Null and empty texts stay as they are.  Rows that repeat a ``doc_id`` and text
     count as one document, so a line that occurs in them only stays in each.
     """
-    doc, seal, lines = (free_name(docs, n) for n in ("doc", "print", "lines"))
+    doc, seal, lines, gone_doc, gone_seal = (free_name(docs, n) for n in ("doc", "print", "lines", "gone_doc", "gone_print"))
     keyed = docs.withColumns({doc: F.col("doc_id").cast("long"), seal: F.xxhash64("text")})
     texts = keyed.where(F.col("text").isNotNull()).select(F.col(doc).alias("doc"), F.col(seal).alias("print"), "text")
     gone = repeated_lines(texts, least_words).select(
-        F.col("doc").alias("gone_doc"), F.col("print").alias("gone_print"), F.array_sort("lines").alias(lines))
-    joined = keyed.join(gone, keyed[doc].eqNullSafe(gone["gone_doc"]) & (keyed[seal] == gone["gone_print"]), "left")
+        F.col("doc").alias(gone_doc), F.col("print").alias(gone_seal), F.array_sort("lines").alias(lines))
+    joined = keyed.join(gone, keyed[doc].eqNullSafe(gone[gone_doc]) & (keyed[seal] == gone[gone_seal]), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains(F.col(lines), k))
     text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    columns = [text.alias(c) if c == "text" else F.col(quoted(c)) for c in docs.columns]
     if removed:
         columns.append(F.coalesce(F.col(lines), F.array().cast("array<int>")).alias(removed))
     return joined.select(*columns)

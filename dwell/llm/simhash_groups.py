@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import smallest_reachable
-from .tables import settle
+from .tables import free_name, quoted, settle
 
 BITS = 64
 #: Most fingerprints of a bucket in one block; two blocks are compared at a time.
@@ -142,6 +142,15 @@ def group_fingerprints(rows: DataFrame, radius: int) -> DataFrame:
         "doc_id", "fingerprint", "component_id")
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` without repeated ones; those with maps or variants, which Spark cannot compare, are compared as JSON."""
+    if not any(kind in rows.schema.simpleString() for kind in ("map<", "variant")):
+        return rows.dropDuplicates()
+    seal = free_name(rows, "seal")
+    whole = F.to_json(F.struct(*[F.col(quoted(c)) for c in rows.columns]), {"ignoreNullFields": "false"})
+    return rows.withColumn(seal, F.sha2(whole, 256)).dropDuplicates([seal]).drop(seal)
+
+
 def one_of_each(docs: DataFrame, radius: int = 4, shingle_words: int = 4) -> DataFrame:
     """``docs`` without near copies: of each group, the document with the smallest ``doc_id`` stays.
 
@@ -151,5 +160,5 @@ def one_of_each(docs: DataFrame, radius: int = 4, shingle_words: int = 4) -> Dat
     """
     groups = near_groups(docs, radius, shingle_words)
     staying = groups.where("doc_id = component_id").select(F.col("doc_id").alias("staying")).distinct()
-    named = docs.join(staying, docs["doc_id"].cast("long") == staying["staying"], "left_semi").dropDuplicates()
-    return named.unionByName(docs.where(docs["doc_id"].isNull()))
+    named = docs.join(staying, docs["doc_id"].cast("long") == staying["staying"], "left_semi")
+    return _without_repeats(named).unionByName(docs.where(docs["doc_id"].isNull()))

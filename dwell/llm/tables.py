@@ -38,6 +38,11 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def quoted(name: str) -> str:
+    """A column's name as ``F.col`` takes it, whatever dots or quotes it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def fold(name: str, parts: int) -> F.Column:
     """Remainder of the CRC-32 of a key's text, for splitting rows into learning and held-out folds."""
     return F.crc32(F.col(name).cast("string").cast("binary")) % parts

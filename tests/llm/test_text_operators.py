@@ -355,3 +355,13 @@ def test_models_and_odd_rows(spark, odd, empty):
     rows = toxic_spans.with_toxicity(spark.createDataFrame([(1, "What a FOOL."), (2, "a friend"), (3, None)], "doc_id int, text string"), toxic).collect()
     assert [(s.start, s.end) for s in rows[0].toxicity.spans] == [(7, 11)] and rows[0].toxicity.score > rows[1].toxicity.score
     assert 0 <= rows[2].toxicity.score <= 1 and toxic_spans.with_toxicity(empty, toxic).count() == 0
+
+
+def test_extra_columns_of_any_name_and_type_are_kept(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(1, text, 7, "x", {"k": 1}), (1, text, 7, "x", {"k": 1}), (2, text, 8, "y", None)],
+                                 "doc_id long, text string, gone_doc int, `a.b` string, `map` map<string, int>")
+    cut = line_dedup.without_repeated_lines(docs)
+    assert cut.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.gone_doc, r["a.b"]) for r in cut.collect()) == [(1, text, 7, "x")] * 2 + [(2, "", 8, "y")]
+    assert [tuple(r) for r in simhash_groups.one_of_each(docs).collect()] == [(1, text, 7, "x", {"k": 1})]

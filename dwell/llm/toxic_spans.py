@@ -121,9 +121,12 @@ def _token_labels(texts: list[list[bytes]], toxic: np.ndarray, least: int = 3, l
             for words, label in zip(texts, toxic)]
 
 
-def fit_toxicity(texts: list[str], toxic: list[int], rounds: int = 12, rate: float = 0.3) -> ToxicityModel:
+def fit_toxicity(texts: list[str], toxic: list[int], rounds: int = 12, rate: float = 0.3,
+                 clean_every: int = 4) -> ToxicityModel:
     """Fits the field to documents and their labels by gradient steps on the likelihood of the token labels.
 
+    Stretches of CHAIN words without a toxic one abound: the field learns from one in
+    ``clean_every`` of them, and from all others.  Document scores are calibrated on all.
     Without both labels among the documents every score is low.
     """
     toxic = np.array(toxic, int)
@@ -137,7 +140,7 @@ def fit_toxicity(texts: list[str], toxic: list[int], rounds: int = 12, rate: flo
     for k, (some, label) in enumerate(zip(words, labels)):
         for start in range(0, len(some), CHAIN):
             part = label[start:start + CHAIN]
-            if part.any() or (start // CHAIN + k) % 4 == 0:  # clean chains abound: every fourth will do
+            if part.any() or (start // CHAIN + k) % clean_every == 0:
                 found = np.full((CHAIN, FEATURES), CELLS)
                 found[:len(part)] = [cells.get(w) or cells.setdefault(w, features(w)) for w in some[start:start + CHAIN]]
                 chains.append(found.astype(np.int32))
@@ -190,16 +193,18 @@ def _calibrate(model: ToxicityModel, tokens: list[np.ndarray], toxic: np.ndarray
     model.scale = scale
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000, longest: int = 20_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000, longest: int = 20_000,
+                   clean_every: int = 4) -> ToxicityModel:
     """A model from at most ``most`` labelled documents (``doc_id``, ``toxic``), none longer than ``longest`` characters.
 
     The sample is fixed by a hash of ``doc_id`` and keeps the ratio of the two labels.
+    ``clean_every`` is that of ``fit_toxicity``.
     """
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(most))
     sample = docs.where(F.length("text") <= longest).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = sample.select("text", "toxic").orderBy("doc_id", "text").toPandas()  # at most ``most`` rows
-    return fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
+    return fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist(), clean_every=clean_every)
 
 
 FOUND = "struct<score: double, spans: array<struct<start: int, end: int, score: double>>>"

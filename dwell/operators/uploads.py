@@ -210,11 +210,13 @@ def validated_batches(batches: DataFrame, salt: str = DEFAULT_ANONYMOUS_SALT) ->
 # for the rows to drop) rather than with a filter.  The optimizer pushes a
 # filter below the projection that decodes and checks the body, where it
 # would decode every body a second time; a generator keeps that work in
-# the one projection.
+# the one projection.  The array must be more than a column: of a bare column
+# the optimizer infers a filter on its size, and pushes that one down too.
 
 def rejected_batches(validated: DataFrame) -> DataFrame:
     """Quarantine rows: one per rejected batch and failing field."""
-    return validated.select("batch_id", "received_at", F.inline("rejections")).select(
+    rejections = F.when(~F.col("accepted"), F.col("rejections"))
+    return validated.select("batch_id", "received_at", F.inline(rejections)).select(
         "batch_id", "pos", "field", "code", "message", "received_at"
     )
 

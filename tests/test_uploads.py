@@ -145,3 +145,13 @@ def test_numbers_come_back_as_written(spark):
     for row, other in zip(parsed, (-1, 0)):
         assert row.events.pop(other) is None
         assert [tuple(e) for e in row.events] == [('" 7', "string", "#1 -2", "string", n, "number") for n in numbers]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_quarantine_checks_each_body_once(spark):
+    """A filter on the rejections would be pushed below the checks and repeat them all."""
+    envelopes = spark.createDataFrame([(1, U, "{}", RECEIVED)], SCHEMAS[BATCHES])
+    assert "Filter" not in _plan(uploads.rejected_batches(uploads.validated_batches(envelopes)))

@@ -155,3 +155,8 @@ def test_quarantine_checks_each_body_once(spark):
     """A filter on the rejections would be pushed below the checks and repeat them all."""
     envelopes = spark.createDataFrame([(1, U, "{}", RECEIVED)], SCHEMAS[BATCHES])
     assert "Filter" not in _plan(uploads.rejected_batches(uploads.validated_batches(envelopes)))
+
+
+def test_counts_of_rejections_check_each_body_once(spark):
+    envelopes = spark.createDataFrame([(1, U, "{}", RECEIVED)], SCHEMAS[BATCHES])
+    assert "Filter" not in _plan(uploads.rejection_counts(uploads.rejected_batches(uploads.validated_batches(envelopes))))

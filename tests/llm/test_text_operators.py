@@ -9,6 +9,7 @@ import os
 import random
 import re
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from dwell.llm import benchmark_search, containment_sketch, disclosure, jobs, language_mix, license_scan, line_dedup
 from dwell.llm import packing, simhash_groups, token_frames, toxic_spans
+from dwell.llm.tables import stored
 from dwell.llm.tokens import Encoder, tokenizer_file
 
 DOCS = "doc_id long, text string, language string, matches int, fingerprint string"
@@ -365,3 +367,16 @@ def test_extra_columns_of_any_name_and_type_are_kept(spark):
     assert cut.columns == docs.columns
     assert sorted((r.doc_id, r.text, r.gone_doc, r["a.b"]) for r in cut.collect()) == [(1, text, 7, "x")] * 2 + [(2, "", 8, "y")]
     assert [tuple(r) for r in simhash_groups.one_of_each(docs).collect()] == [(1, text, 7, "x", {"k": 1})]
+
+
+def test_intermediate_tables_leave_no_shuffle_files(spark):
+    def files():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    before = files()
+    stored(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count(), "test")
+    for _ in range(50):  # they are removed in the background
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before

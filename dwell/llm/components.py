@@ -5,7 +5,8 @@ first the larger neighbours, then the smaller ones, until nothing moves and
 every component is a star around its smallest node.  The number of rounds
 grows with the logarithm of the graph's size.  Neighbours are never
 gathered: a minimum per node is joined back to the links, so a hub with
-very many links is spread over tasks.
+very many links is spread over tasks.  There can be as many minima as nodes,
+so they are merged rather than broadcast, which would pass them through the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from .tables import settle
 def _hang(directed: DataFrame) -> DataFrame:
     """Each (``u``, ``v``) with ``low``, the smallest of ``u`` and its ``v``s."""
     lows = directed.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-    return directed.join(lows, "u")
+    return directed.join(lows.hint("merge"), "u")
 
 
 def _round(links: DataFrame) -> DataFrame:

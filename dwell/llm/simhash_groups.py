@@ -13,6 +13,10 @@ Every pair within the radius therefore meets in at least one of the
 Only distinct fingerprints are compared.  Large buckets are cut into
 blocks that many tasks compare two at a time, and each comparison returns
 a star per group it finds rather than all pairs.
+
+Tables that grow with the documents are merged in joins, not broadcast:
+Spark's estimates of their sizes are far too low, and a broadcast passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -101,7 +105,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket"))
     sizes = keyed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = keyed.join(sizes, ["table", "bucket"]).select(
+    placed = keyed.join(sizes.hint("merge"), ["table", "bucket"]).select(
         "fingerprint", "table", "bucket", blocks.alias("blocks"),
         F.pmod(F.xxhash64("fingerprint"), blocks).cast("int").alias("block"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -135,10 +139,11 @@ def group_fingerprints(rows: DataFrame, radius: int) -> DataFrame:
     rows = settle(rows)
     firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = smallest_reachable(near_links(firsts.select("fingerprint"), radius))
-    merged = firsts.join(roots, firsts["fingerprint"] == roots["node"], "left").select(
+    merged = firsts.join(roots.hint("merge"), firsts["fingerprint"] == roots["node"], "left").select(
         firsts["fingerprint"], "first", F.coalesce("root", firsts["fingerprint"]).alias("root"))
     names = merged.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(merged.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
+    named = merged.join(names.hint("merge"), "root").select("fingerprint", "component_id")
+    return rows.join(named.hint("merge"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
 
@@ -160,5 +165,5 @@ def one_of_each(docs: DataFrame, radius: int = 4, shingle_words: int = 4) -> Dat
     """
     groups = near_groups(docs, radius, shingle_words)
     staying = groups.where("doc_id = component_id").select(F.col("doc_id").alias("staying")).distinct()
-    named = docs.join(staying, docs["doc_id"].cast("long") == staying["staying"], "left_semi")
+    named = docs.join(staying.hint("merge"), docs["doc_id"].cast("long") == staying["staying"], "left_semi")
     return _without_repeats(named).unionByName(docs.where(docs["doc_id"].isNull()))

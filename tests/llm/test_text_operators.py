@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dwell.llm import benchmark_search, containment_sketch, disclosure, jobs, language_mix, license_scan, line_dedup
+from dwell.llm import benchmark_search, components, containment_sketch, disclosure, jobs, language_mix, license_scan, line_dedup
 from dwell.llm import packing, simhash_groups, token_frames, toxic_spans
 from dwell.llm.tables import stored
 from dwell.llm.tokens import Encoder, tokenizer_file
@@ -369,6 +369,14 @@ def test_extra_columns_of_any_name_and_type_are_kept(spark):
     assert [tuple(r) for r in simhash_groups.one_of_each(docs).collect()] == [(1, text, 7, "x", {"k": 1})]
 
 
+def test_growing_tables_do_not_pass_through_the_driver(spark):
+    """However small the estimates of their sizes, the tables that groups are made of are not broadcast."""
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long")
+    for made in (components._round(links), simhash_groups.near_links(prints, 4)):
+        assert "Broadcast" not in made._jdf.queryExecution().executedPlan().toString()
+
+
 def test_intermediate_tables_leave_no_shuffle_files(spark):
     def files():
         return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ..session import fixed
 from ..sources import runs, tables
-from .summary_store import STORED_COLUMNS, files_to_summarise, read_summaries, record_summarised
+from .summary_store import LAYOUT, files_to_summarise, read_by_month, record_summarised
 
 RECEIPTS = "user_id string, deleted_at timestamp, events long, summary_rows long, first_event timestamp, last_event timestamp"
 
@@ -59,7 +59,7 @@ def erase_deleted_users(spark: SparkSession, store: str) -> DataFrame:
     folder = posixpath.join(store, tables.ERASURES)
     events_path, users_path, summaries_path = (tables.table_path(store, t) for t in (tables.EVENTS, tables.USERS, tables.SUMMARIES))
     events = spark.read.schema(T.StructType([*tables.SCHEMAS[tables.EVENTS], T.StructField("event_date", T.DateType())])).parquet(events_path)
-    summaries = read_summaries(spark, summaries_path).select(*STORED_COLUMNS)
+    summaries = read_by_month(spark, summaries_path)
     run = runs.unfinished(spark, folder)
     if run is None:
         run = uuid.uuid4().hex
@@ -72,7 +72,7 @@ def erase_deleted_users(spark: SparkSession, store: str) -> DataFrame:
     given = spark.read.schema(RECEIPTS).parquet(posixpath.join(folder, run, "receipts"))
     gone = fixed(given.select("user_id"))
     covered = not files_to_summarise(spark, store, events)
-    without_users(summaries, gone, summaries_path, "date", "user_id")
+    without_users(summaries, gone, summaries_path, *LAYOUT)
     for path in [events_path, *runs.archives(spark, store)]:
         without_users(spark.read.schema(events.schema).parquet(path), gone, path, "event_date", "id")
     if covered:  # the summaries of the events that are left are as good as before

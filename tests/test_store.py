@@ -241,3 +241,11 @@ def test_visits_stream_emits_closed_visits(spark):
     got = {r.visit_id: r.end_reason for r in spark.sql("SELECT * FROM closed_visits").collect()}
     expected = {v: reason for v, (_, end, reason) in timeline.VISITS.items() if end is not None}
     assert got == expected
+
+
+def test_a_visit_of_years_takes_few_files(spark):
+    path = tables.table_path(new_folder(), tables.SUMMARIES)
+    rows = [(1, "u", "a.test", "active", timeline.ts("2020-01-01 12:00:00")), (2, "u", "a.test", "inactive", timeline.ts("2022-12-31 12:00:00"))]
+    summary_store.rebuild(spark.createDataFrame(rows, SCHEMAS[EVENTS]), path, dt.datetime(2025, 4, 8))
+    stored = summary_store.read_summaries(spark, path)
+    assert stored.count() == 1096 and len(tables.data_files(stored)) < 60

@@ -249,3 +249,24 @@ def test_a_visit_of_years_takes_few_files(spark):
     summary_store.rebuild(spark.createDataFrame(rows, SCHEMAS[EVENTS]), path, dt.datetime(2025, 4, 8))
     stored = summary_store.read_summaries(spark, path)
     assert stored.count() == 1096 and len(tables.data_files(stored)) < 60
+
+
+def test_a_refresh_does_not_gather_the_rows_of_a_date(spark, monkeypatch):
+    plans, fixed = [], summary_store.fixed
+    path = tables.table_path(new_folder(), tables.SUMMARIES)
+    events = spark.createDataFrame(timeline.EVENTS, SCHEMAS[EVENTS])
+    summary_store.rebuild(events, path, dt.datetime(2025, 4, 8))
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return fixed(df)
+
+    monkeypatch.setattr(summary_store, "fixed", recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        summary_store.refresh(spark, events, events.select("user_id").limit(1), path, dt.datetime(2025, 4, 9))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [user_id" in "".join(plans)
+    assert "SortMergeJoin [date" not in "".join(plans) and "SortMergeJoin [month" not in "".join(plans)

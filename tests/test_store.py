@@ -270,3 +270,20 @@ def test_a_refresh_does_not_gather_the_rows_of_a_date(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin [user_id" in "".join(plans)
     assert "SortMergeJoin [date" not in "".join(plans) and "SortMergeJoin [month" not in "".join(plans)
+
+
+def test_visits_stream_keeps_users_in_a_fixed_number_of_groups(spark):
+    work, start = new_folder(), timeline.ts("2025-04-05 10:00:00")
+    source, users = posixpath.join(work, "events"), 400
+    first = [(k, f"user-{k}", "a.test", "active", start) for k in range(users)]
+    then = [(users + k, f"user-{k}", "b.test", "active", start + dt.timedelta(minutes=1)) for k in range(users)]
+    flush = [(2 * users, "user-0", "c.test", "inactive", start + dt.timedelta(days=1))]
+    for rows in (first + then, flush):
+        spark.createDataFrame(rows, SCHEMAS[EVENTS]).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(SCHEMAS[EVENTS]).option("maxFilesPerTrigger", 1).parquet(source)
+    query = closed_visits_stream(stream).writeStream.format("memory").queryName("many_users").option(
+        "checkpointLocation", posixpath.join(work, "checkpoint")).outputMode("append").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.sql("SELECT user_id, visit_id, end_reason FROM many_users")
+    assert rows_of(got, got.columns) == sorted((f"user-{k}", k, "switch") for k in range(users))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 256

@@ -55,8 +55,12 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id: rows sharing an id are copies, equal in every column."""
-    return events.dropDuplicates(["id"])
+    """One row per event id: rows sharing an id are copies, equal in every column.
+
+    Copies are rare, so rows are dealt out by id first: looking for copies
+    before that would sort every input once more and find next to none.
+    """
+    return events.repartition("id").dropDuplicates(["id"])
 
 
 def normalize_domains(events: DataFrame) -> DataFrame:
@@ -70,9 +74,10 @@ def normalize_domains(events: DataFrame) -> DataFrame:
 
 def scrub_to_domains(events: DataFrame) -> DataFrame:
     """Privacy scrub: replace each stored domain value by its bare host."""
-    return distinct_events(events.select(*EVENT_COLUMNS)).select(
+    # Scrubbed first: a host is shorter to shuffle than a full address.
+    return distinct_events(events.select(
         "id", "user_id", scrub_domain(F.col("domain")).alias("domain"), "event_type", "timestamp"
-    )
+    ))
 
 
 def domain_variants(events: DataFrame) -> DataFrame:

@@ -34,3 +34,9 @@ def test_summary_windows_are_split_by_time_bucket(spark, data_dir):
 def test_category_lookup_is_broadcast(spark, data_dir):
     plan = physical_plan(reports.category_report_daily(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_events_are_dealt_out_before_copies_are_dropped(spark, data_dir):
+    plan = physical_plan(logs.scrub_to_domains(spark, os.path.join(data_dir, "sf0.001")))
+    above, below = plan.split("Exchange hashpartitioning")  # one shuffle
+    assert "Aggregate" in above and "Aggregate" not in below, plan

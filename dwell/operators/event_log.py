@@ -19,6 +19,7 @@ from ..functions.domains import (
     valid_domain,
     valid_domain_by_pattern,
 )
+from ..session import fixed
 
 EVENT_TYPES = ("active", "inactive")
 
@@ -124,15 +125,16 @@ def resent_events(events: DataFrame) -> DataFrame:
 def normalize_event_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rewrite the log with normalised domains.
 
+    The log is read once, so the results may replace it.
     Returns ``(normalised, invalid)``: one row per distinct id with a valid
     domain, with ``event_date`` as its UTC date; and the ids and raw
     values of the rows set aside.
     """
-    # The one-pattern form: the validity filter below is pushed under the
-    # projection and evaluates the rule a second time.
-    base = distinct_events(events.select(*EVENT_COLUMNS)).withColumn(
-        "normalized", valid_domain_by_pattern(F.col("domain"))
-    )
+    # Fixed, since both results are made of it.  Raw values are kept of invalid domains only.
+    base = fixed(distinct_events(
+        events.select(*EVENT_COLUMNS, valid_domain_by_pattern(F.col("domain")).alias("normalized"))
+        .withColumn("domain", F.when(F.col("normalized").isNull(), F.col("domain")))
+    ))
     normalised = base.where(F.col("normalized").isNotNull()).select(
         "id",
         "user_id",

@@ -73,10 +73,13 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def fixed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
+    """``df`` computed once and kept in a new folder under the shared checkpoint folder.
 
     Every later step reads the same rows, even when the tables behind them
-    change or an executor is lost.
+    change or an executor is lost.  They are kept as Parquet, which takes a
+    fraction of the space of Spark's own checkpoints.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_folder(df.sparkSession, "fixed")
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

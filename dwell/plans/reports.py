@@ -11,7 +11,7 @@ from ..operators import cohorts
 from ..operators import habits as habit_ops
 from ..operators import reports as ops
 from ..operators.summary import SUMMARY_COLUMNS
-from ..session import checkpoint_root
+from ..session import fixed
 from . import common
 
 
@@ -117,11 +117,10 @@ def weekly_digest(spark: SparkSession, root: str) -> DataFrame:
 
     Four reductions read the summary, each needing different columns, so
     the optimizer would prune four different plans and build the visits
-    four times; the summary is checkpointed once (to the shared
+    four times; the summary is fixed once (under the shared
     ``spark.checkpoint.dir``) and the reductions read it.
     """
-    checkpoint_root(spark)
-    summary = common.summary(spark, root).checkpoint(eager=True)
+    summary = fixed(common.summary(spark, root))
     weekly = ops.weekly_report(summary)
     top_domain = ops.top_domains(summary, "week", 1).select(
         "user_id", "week_start", F.col("domain").alias("top_domain")

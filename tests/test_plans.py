@@ -3,6 +3,14 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
+from dwell.operators.audits import audit_unique_key
+from dwell.operators.event_log import resent_events
+from dwell.operators.ingest import new_users, unseen_events
+from dwell.operators.sessions import domain_switches
+from dwell.operators.summary import daily_domain_summary
+from dwell.operators.visits import build_visits
 from dwell.plans import logs, reports
 
 
@@ -40,3 +48,23 @@ def test_events_are_dealt_out_before_copies_are_dropped(spark, data_dir):
     plan = physical_plan(logs.scrub_to_domains(spark, os.path.join(data_dir, "sf0.001")))
     above, below = plan.split("Exchange hashpartitioning")  # one shuffle
     assert "Aggregate" in above and "Aggregate" not in below, plan
+
+
+def made_up_events(spark):
+    return spark.range(8).select(
+        "id", F.format_string("user %d", F.col("id") % 2).alias("user_id"), F.format_string("site%d.test", "id").alias("domain"),
+        F.when(F.col("id") < 7, "active").otherwise("inactive").alias("event_type"), F.timestamp_seconds("id").alias("timestamp"))
+
+
+def test_events_of_one_user_are_spread_after_a_join_by_user(spark):
+    """Rows joined by user lie together, but a busy user's events must not be put in order by one task."""
+    events = made_up_events(spark)
+    kept = events.join(events.select("user_id").hint("merge"), "user_id", "left_semi")
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+, bucket#", physical_plan(daily_domain_summary(kept)))
+
+
+def test_event_log_is_shuffled_once_for_visits(spark, tmp_path):
+    made_up_events(spark).write.parquet(str(tmp_path / "events"))
+    visits = build_visits(spark.read.parquet(str(tmp_path / "events")))
+    assert len(visits.collect()) == 7
+    assert physical_plan(visits).partition("Initial Plan")[0].count("FileScan") == 1

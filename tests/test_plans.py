@@ -68,3 +68,11 @@ def test_event_log_is_shuffled_once_for_visits(spark, tmp_path):
     visits = build_visits(spark.read.parquet(str(tmp_path / "events")))
     assert len(visits.collect()) == 7
     assert physical_plan(visits).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_stored_ids_and_users_are_not_broadcast(spark):
+    """They grow with the store, and a broadcast passes through the driver."""
+    events = made_up_events(spark)
+    seen = events.select("user_id", F.col("timestamp").alias("received_at"))
+    for rows in (unseen_events(events, events), new_users(seen, events.select(F.col("user_id").alias("id")))):
+        assert "Broadcast" not in physical_plan(rows)

@@ -85,9 +85,11 @@ def domain_switches(visits: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     counted = fixed(facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("switches")))
 
     inside = counted.where("from_domain is not null and to_domain is not null").drop("bucket")
-    later = Window.partitionBy("user_id").orderBy("bucket", F.col("to_domain").isNull()).rowsBetween(1, Window.unboundedFollowing)
+    # Latest first: a frame that ends before the row is carried along, one of all following rows is read anew for each row.
+    later = Window.partitionBy("user_id").orderBy(F.desc("bucket"), F.col("to_domain").isNull().desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     across = counted.where("bucket is not null").withColumn("to_domain", F.when(
-        F.col("from_domain").isNotNull(), F.first("to_domain", ignorenulls=True).over(later))).where("from_domain != to_domain").drop("bucket")
+        F.col("from_domain").isNotNull(), F.last("to_domain", ignorenulls=True).over(later))).where("from_domain != to_domain").drop("bucket")
     pair = ["week_start", "from_domain", "to_domain"]
     per_user = inside.unionByName(across).groupBy("user_id", *pair).agg(F.sum("switches").alias("switches"))
     return per_user.groupBy(*pair).agg(F.sum("switches").alias("switches"), F.count(F.lit(1)).alias("users"))

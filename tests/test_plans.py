@@ -76,3 +76,12 @@ def test_stored_ids_and_users_are_not_broadcast(spark):
     seen = events.select("user_id", F.col("timestamp").alias("received_at"))
     for rows in (unseen_events(events, events), new_users(seen, events.select(F.col("user_id").alias("id")))):
         assert "Broadcast" not in physical_plan(rows)
+
+
+
+def test_next_domain_is_carried_along(spark):
+    """A frame of all following rows is read anew for each row, which is quadratic in a user's buckets."""
+    visits = made_up_events(spark).select(
+        "user_id", F.col("id").alias("visit_id"), "domain", F.col("timestamp").alias("start"),
+        F.col("timestamp").alias("end"), F.lit("switch").alias("end_reason"))
+    assert "unboundedfollowing" not in physical_plan(domain_switches(visits)).lower()

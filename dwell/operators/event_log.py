@@ -10,6 +10,7 @@ by id.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from ..functions.calendar import utc_date
 from ..functions.domains import (
@@ -114,7 +115,10 @@ def resent_events(events: DataFrame) -> DataFrame:
     bounded by the number of times one batch was re-sent.
     """
     keys = ["user_id", "event_type", "timestamp", "domain"]
-    per_id = events.select(*keys, "id").dropDuplicates([*keys, "id"])
+    # Re-sent events are rare: the others are sorted out first, so that their contents need not be gathered in memory.
+    alike = Window.partitionBy(*keys)
+    several = events.select(*keys, "id", (F.min("id").over(alike) != F.max("id").over(alike)).alias("several")).where("several")
+    per_id = several.select(*keys, "id").dropDuplicates([*keys, "id"])
     return (
         per_id.groupBy(*keys)
         .agg(F.count("id").alias("copies"), F.min("id").alias("first_id"), F.array_sort(F.collect_list("id")).alias("ids"))

@@ -78,6 +78,12 @@ def test_stored_ids_and_users_are_not_broadcast(spark):
         assert "Broadcast" not in physical_plan(rows)
 
 
+def test_unique_values_are_not_gathered_ahead_of_the_shuffle(spark):
+    """Nearly all ids and contents are unique: a table of them in memory would save nothing."""
+    events = made_up_events(spark)
+    for rows in (resent_events(events),):
+        assert "Aggregate" not in physical_plan(rows).rpartition("Exchange ")[2]
+
 
 def test_next_domain_is_carried_along(spark):
     """A frame of all following rows is read anew for each row, which is quadratic in a user's buckets."""

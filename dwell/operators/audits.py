@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 
 @dataclass(frozen=True)
@@ -84,14 +85,21 @@ def audit_foreign_key(relation: str, child: DataFrame, child_key: str,
 
 
 def audit_unique_key(table_name: str, table: DataFrame, column: str) -> DataFrame:
-    """Values held by two or more rows; NULLs never collide."""
+    """Values held by two or more rows; NULLs never collide.
+
+    Nearly all values are unique.  They are sorted out first, so that a count
+    per value need not be held in memory, and only the others become text.
+    """
     return (
-        table.select(F.col(column).cast("string").alias("value"))
+        table.select(F.col(column).alias("value"))
         .where(F.col("value").isNotNull())
+        .withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("value")))
+        .where("held > 1")
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
-        .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows")
+        .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+                F.col("value").cast("string").alias("value"), "rows")
     )
 
 

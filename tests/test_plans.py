@@ -81,7 +81,7 @@ def test_stored_ids_and_users_are_not_broadcast(spark):
 def test_unique_values_are_not_gathered_ahead_of_the_shuffle(spark):
     """Nearly all ids and contents are unique: a table of them in memory would save nothing."""
     events = made_up_events(spark)
-    for rows in (resent_events(events),):
+    for rows in (resent_events(events), audit_unique_key("attention_events", events, "timestamp")):
         assert "Aggregate" not in physical_plan(rows).rpartition("Exchange ")[2]
 
 

@@ -219,6 +219,25 @@ def test_long_lines_with_several_edits_are_removed(spark):
     assert {r.doc_id: r.removed for r in got} == expected and 50 < sum(map(len, expected.values())) < 240
 
 
+def test_one_edit_changes_two_bits_of_a_sketch_at_most():
+    rng = random.Random(14)
+    for _ in range(300):
+        a, b = (list(map(str.encode, words(rng, rng.randint(1, 60), rng.choice([2, 20, 500])))) for _ in range(2))
+        b = rng.choice([b, a[:rng.randint(0, len(a))] + b[:3]])
+        one, two = line_dedup.sketches([a, b])
+        assert sum((int(x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(one, two)) + abs(len(a) - len(b)) <= 2 * line_dedup.edits(a, b)
+
+
+@pytest.mark.parametrize("own, removed", [((9, 20), 0), ((1, 4), 300)])
+def test_lines_with_a_common_passage_are_not_all_compared(spark, monkeypatch, own, removed):
+    rng, compared, verified = random.Random(15), [], line_dedup._verified
+    passage = words(rng, 20, 10_000)
+    docs = [(k, " ".join(words(rng, rng.randint(*own), 10_000_000) + passage)) for k in range(400)]
+    monkeypatch.setattr(line_dedup, "_verified", lambda lines, pairs: compared.append(pairs.count()) or verified(lines, pairs))
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), removed="removed")
+    assert got.where(F.size("removed") > 0).count() >= removed and sum(compared) < 10 * len(docs)
+
+
 def test_removed_lines_match_all_pairs(spark, odd, empty):
     rng = random.Random(7)
     base, docs, seen, expected = [words(rng, rng.randint(3, 14), 40) for _ in range(30)], [], [], {}
